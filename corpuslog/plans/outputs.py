@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from corpuslog.operators import outputs as ops
 from corpuslog.operators import weblog as log_ops
+from corpuslog.plans.weblog import CLIENT_REQUEST_COUNTS_DUCKDB
 from corpuslog.sources.tables import access_lines, result_files
 
 
@@ -59,3 +60,34 @@ def ip_totals_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
         "requests", "new_requests"
     )
     return ops.upsert_totals(prior, new)
+
+
+# DuckDB statements of what the output jobs return, over ``result_files``
+# (and ``access_lines``); the tests compare each job with its statement.
+
+_DUCK_OUTPUT_LINES = (
+    "SELECT run_id, any_value(job) AS job, part_file, line_no, any_value(line) AS line "
+    "FROM result_files GROUP BY run_id, part_file, line_no"
+)
+MERGED_RUN_COUNTS_DUCKDB = (
+    "SELECT job, key, sum(v)::BIGINT AS total, count(DISTINCT run_id)::BIGINT AS runs FROM ("
+    "SELECT run_id, job, regexp_extract(line, '^([^\\t]+)\\t([0-9]+)$', 1) AS key, "
+    "TRY_CAST(regexp_extract(line, '^([^\\t]+)\\t([0-9]+)$', 2) AS BIGINT) AS v "
+    f"FROM ({_DUCK_OUTPUT_LINES}) WHERE job IN ('ipcount','ipcount_month','ipcount_octet','wordcount') "
+    "AND regexp_full_match(line, '[^\\t]+\\t[0-9]+')) WHERE v IS NOT NULL GROUP BY job, key"
+)
+OUTPUT_LINES_DUCKDB = (
+    "SELECT run_id, job, TRY_CAST(NULLIF(regexp_extract(part_file, '([0-9]+)$', 1), '') AS INTEGER) AS bucket, "
+    "line_no, key, value, number, number IS NULL AS bad FROM ("
+    "SELECT *, CASE WHEN regexp_full_match(value, '[+-]?[0-9]+(\\.[0-9]+)?') THEN TRY_CAST(value AS DOUBLE) END AS number FROM ("
+    "SELECT run_id, job, part_file, line_no, "
+    "CASE WHEN strpos(line, chr(9)) > 0 THEN substr(line, 1, strpos(line, chr(9)) - 1) ELSE line END AS key, "
+    "CASE WHEN strpos(line, chr(9)) > 0 THEN substr(line, strpos(line, chr(9)) + 1) END AS value "
+    f"FROM ({_DUCK_OUTPUT_LINES})))"
+)
+CLIENT_TOTALS_UPSERT_DUCKDB = (
+    "SELECT ip, coalesce(p, 0)::BIGINT AS prior_requests, coalesce(n, 0)::BIGINT AS new_requests, "
+    "(coalesce(p, 0) + coalesce(n, 0))::BIGINT AS total_requests FROM "
+    f"(SELECT key AS ip, total AS p FROM ({MERGED_RUN_COUNTS_DUCKDB}) WHERE job = 'ipcount') a FULL OUTER JOIN "
+    f"(SELECT ip, requests AS n FROM ({CLIENT_REQUEST_COUNTS_DUCKDB})) b USING (ip)"
+)

@@ -139,3 +139,79 @@ def top_words_from_table(spark: SparkSession, table: str, path: str) -> DataFram
     create_text_table(spark, table, path)
     spark.table(table).select("line").createOrReplaceTempView("corpus_text")
     return spark.sql(TOP_WORDS_SQL).select("word", F.col("freq"))
+
+
+# DuckDB statements of what the corpus jobs return, over the stored table
+# ``corpus_lines``; the tests compare each job with its statement.
+
+_DUCK_WS = r"'[ \t\n\v\f\r]+'"
+_DUCK_TOKENS = (
+    "SELECT corpus, member, line_no, CAST(generate_subscripts(t, 1) AS INTEGER) AS word_no, unnest(t) AS word "
+    f"FROM (SELECT corpus, member, line_no, list_filter(regexp_split_to_array(line, {_DUCK_WS}), lambda x: x <> '') AS t "
+    "FROM corpus_lines)"
+)
+_DUCK_TOKENS_LOWER = _DUCK_TOKENS.replace("regexp_split_to_array(line,", "regexp_split_to_array(lower(line),")
+_DUCK_ALPHA = f"SELECT * FROM ({_DUCK_TOKENS_LOWER}) WHERE regexp_full_match(word, '[a-z]+')"
+_DUCK_LETTERS = (
+    "SELECT corpus, member, line_no, word_no, w AS word, substr(w, 1, 1) AS letter, CAST(length(w) AS INTEGER) AS length "
+    f"FROM (SELECT *, regexp_replace(word, '[^A-Za-z]', '', 'g') AS w FROM ({_DUCK_TOKENS})) WHERE w <> ''"
+)
+_DUCK_LETTERS_FOLDED = (
+    "SELECT corpus, member, line_no, word_no, w AS word, substr(w, 1, 1) AS letter, CAST(length(w) AS INTEGER) AS length "
+    f"FROM (SELECT *, lower(regexp_replace(word, '[^A-Za-z]', '', 'g')) AS w FROM ({_DUCK_TOKENS})) WHERE w <> ''"
+)
+
+TOKEN_ROWS_DUCKDB = f"SELECT member, line_no, word_no, word FROM ({_DUCK_TOKENS})"
+ALPHA_WORD_ROWS_DUCKDB = f"SELECT member, line_no, word_no, word FROM ({_DUCK_ALPHA})"
+LETTER_WORD_ROWS_DUCKDB = f"SELECT member, line_no, word_no, word, letter, length FROM ({_DUCK_LETTERS})"
+TOKEN_COUNTS_DUCKDB = f"SELECT word, count(*)::BIGINT AS count FROM ({_DUCK_TOKENS}) GROUP BY word"
+TOKEN_COUNTS_BY_CORPUS_DUCKDB = (
+    f"SELECT corpus, word, count(*)::BIGINT AS count FROM ({_DUCK_TOKENS}) GROUP BY corpus, word"
+)
+TOP_TOKEN_COUNTS_DUCKDB = f"{TOKEN_COUNTS_DUCKDB} ORDER BY count DESC, word LIMIT 20"
+MEAN_WORD_LENGTH_DUCKDB = (
+    f"SELECT letter, avg(length)::DOUBLE AS avg_length FROM ({_DUCK_LETTERS}) GROUP BY letter"
+)
+MEAN_WORD_LENGTH_FOLDED_DUCKDB = (
+    f"SELECT letter, avg(length)::DOUBLE AS avg_length FROM ({_DUCK_LETTERS_FOLDED}) GROUP BY letter"
+)
+MEAN_WORD_LENGTH_BY_CORPUS_DUCKDB = (
+    "SELECT corpus, letter, avg(length)::DOUBLE AS avg_length "
+    f"FROM ({_DUCK_LETTERS_FOLDED}) GROUP BY corpus, letter"
+)
+TOP_ALPHA_WORDS_DUCKDB = (
+    f"SELECT word, count(*)::BIGINT AS freq FROM ({_DUCK_ALPHA}) GROUP BY word ORDER BY freq DESC, word LIMIT 20"
+)
+TOP_ALPHA_WORDS_BY_CORPUS_DUCKDB = (
+    "SELECT corpus, CAST(rank AS INTEGER) AS rank, word, freq FROM ("
+    "SELECT corpus, word, freq, row_number() OVER (PARTITION BY corpus ORDER BY freq DESC, word) AS rank "
+    f"FROM (SELECT corpus, word, count(*)::BIGINT AS freq FROM ({_DUCK_ALPHA}) GROUP BY corpus, word)) WHERE rank <= 20"
+)
+VOCABULARY_BY_CORPUS_DUCKDB = (
+    "SELECT l.corpus, l.lines, l.tokens, coalesce(w.alpha_words, 0)::BIGINT AS alpha_words, "
+    "coalesce(w.vocabulary, 0)::BIGINT AS vocabulary FROM "
+    "(SELECT corpus, count(*)::BIGINT AS lines, "
+    f"sum(len(list_filter(regexp_split_to_array(line, {_DUCK_WS}), lambda x: x <> '')))::BIGINT AS tokens "
+    "FROM corpus_lines GROUP BY corpus) l LEFT JOIN "
+    "(SELECT corpus, count(*)::BIGINT AS alpha_words, count(DISTINCT word)::BIGINT AS vocabulary "
+    f"FROM ({_DUCK_ALPHA}) GROUP BY corpus) w USING (corpus)"
+)
+WORD_LENGTH_HISTOGRAM_DUCKDB = (
+    f"SELECT corpus, length, count(*)::BIGINT AS words FROM ({_DUCK_LETTERS}) GROUP BY corpus, length"
+)
+INITIAL_LETTER_COUNTS_DUCKDB = (
+    "SELECT letter, count(*)::BIGINT AS words, count(DISTINCT word)::BIGINT AS distinct_words, "
+    f"avg(length)::DOUBLE AS avg_length FROM ({_DUCK_LETTERS_FOLDED}) GROUP BY letter"
+)
+MEMBER_STATS_DUCKDB = (
+    "SELECT member, any_value(corpus) AS corpus, count(*)::BIGINT AS lines, "
+    "count(*) FILTER (WHERE n = 0)::BIGINT AS blank_lines, sum(n)::BIGINT AS tokens, "
+    "sum(length(line))::BIGINT AS chars, max(line_no)::BIGINT AS max_line_no FROM ("
+    f"SELECT *, len(list_filter(regexp_split_to_array(line, {_DUCK_WS}), lambda x: x <> '')) AS n FROM corpus_lines) "
+    "GROUP BY member"
+)
+WORDS_IN_ONE_CORPUS_DUCKDB = (
+    "SELECT word, any_value(corpus) AS corpus, any_value(freq)::BIGINT AS freq FROM ("
+    f"SELECT corpus, word, count(*) AS freq FROM ({_DUCK_ALPHA}) GROUP BY corpus, word) "
+    "GROUP BY word HAVING count(*) = 1"
+)

@@ -285,3 +285,184 @@ def store_parsed_log(spark: SparkSession, lines: DataFrame, table_path: str) ->
     stored = spark.read.parquet(table_path)
     stored.createOrReplaceTempView("access_log")
     return stored
+
+
+# DuckDB statements of what the log jobs return, over the stored table
+# ``access_lines``; the tests compare each job with its statement.
+
+_WS = r"[ \t\n\v\f\r]"
+_DUCK_LINES = (
+    "SELECT file_name, byte_offset, any_value(line) AS line FROM access_lines "
+    "GROUP BY file_name, byte_offset"
+)
+_DUCK_TRIMMED = (
+    "SELECT file_name, byte_offset, line, "
+    r"regexp_replace(line, '^[\x00-\x20]+|[\x00-\x20]+$', '', 'g') AS t "
+    f"FROM ({_DUCK_LINES})"
+)
+_DUCK_CLIENTS = (
+    f"SELECT file_name, byte_offset, regexp_extract(t, '^[^ \\t\\n\\v\\f\\r]*', 0) AS ip "
+    f"FROM ({_DUCK_TRIMMED}) WHERE t <> ''"
+)
+_DUCK_MONTHS = (
+    "SELECT file_name, byte_offset, ip, month FROM ("
+    "SELECT file_name, byte_offset, regexp_extract(t, '^[^ \\t\\n\\v\\f\\r]*', 0) AS ip, "
+    f"str_split(replace(replace(regexp_split_to_array(t, '{_WS}+')[4], '[', ''), ']', ''), '/')[2] AS month "
+    f"FROM ({_DUCK_TRIMMED}) WHERE len(regexp_split_to_array(t, '{_WS}+')) >= 4) "
+    "WHERE month IN ('Jan','Feb','Mar','Apr','May','Jun','Jul','Aug','Sep','Oct','Nov','Dec')"
+)
+_NW = r"[^ \t\n\v\f\r]"
+_DUCK_PATTERN = (
+    f'({_NW}+) ({_NW}+) ({_NW}+) \\[([^\\]]+)\\] "([^"]+)" ([0-9]{{3}}) ({_NW}+) "([^"]*)" "([^"]*)"'
+)
+
+
+def _duck_group(i: int) -> str:
+    return f"CASE WHEN m THEN regexp_extract(line, '{_DUCK_PATTERN}', {i}) END"
+
+
+_DUCK_PARSED = (
+    "SELECT file_name, byte_offset, "
+    f"{_duck_group(1)} AS ip, {_duck_group(2)} AS ident, {_duck_group(3)} AS \"user\", "
+    f"{_duck_group(4)} AS request_time, {_duck_group(5)} AS request, "
+    f"CAST({_duck_group(6)} AS INTEGER) AS status, "
+    f"CASE WHEN {_duck_group(7)} ~ '^[+-]?[0-9]+$' THEN TRY_CAST({_duck_group(7)} AS INTEGER) END AS bytes, "
+    f"{_duck_group(8)} AS referer, {_duck_group(9)} AS agent "
+    f"FROM (SELECT *, regexp_full_match(line, '{_DUCK_PATTERN}') AS m FROM ({_DUCK_LINES}))"
+)
+
+CLIENT_REQUEST_COUNTS_DUCKDB = (
+    f"SELECT ip, count(*)::BIGINT AS requests FROM ({_DUCK_CLIENTS}) GROUP BY ip"
+)
+CLIENT_MONTH_COUNTS_DUCKDB = (
+    "SELECT ip, month, count(*)::BIGINT AS requests, "
+    "CAST(list_position(['Jan','Feb','Mar','Apr','May','Jun','Jul','Aug','Sep','Oct','Nov','Dec'], month) - 1 AS INTEGER) AS bucket "
+    f"FROM ({_DUCK_MONTHS}) GROUP BY ip, month"
+)
+CLIENT_OCTET_COUNTS_DUCKDB = (
+    "SELECT ip, requests, CAST(CASE WHEN o IS NOT NULL AND o <= 255 THEN o // 64 ELSE 0 END AS INTEGER) AS bucket FROM ("
+    "SELECT ip, count(*)::BIGINT AS requests, "
+    "TRY_CAST(NULLIF(regexp_extract(ip, '^([0-9]{1,3})\\.', 1), '') AS INTEGER) AS o "
+    f"FROM ({_DUCK_CLIENTS}) GROUP BY ip)"
+)
+CLIENT_FIELDS_DUCKDB = _DUCK_CLIENTS
+CLIENT_MONTHS_DUCKDB = _DUCK_MONTHS
+PARSED_ACCESS_LOG_DUCKDB = _DUCK_PARSED
+TOP_CLIENTS_PARSED_DUCKDB = (
+    f"SELECT ip, count(*)::BIGINT AS requests FROM ({_DUCK_PARSED}) GROUP BY ip "
+    "ORDER BY requests DESC, ip ASC NULLS LAST LIMIT 10"
+)
+TOP_CLIENTS_RAW_DUCKDB = (
+    f"SELECT ip, count(*)::BIGINT AS requests FROM ({_DUCK_CLIENTS}) GROUP BY ip "
+    "ORDER BY requests DESC, ip ASC LIMIT 10"
+)
+STATUS_TOTALS_DUCKDB = (
+    f"SELECT status, count(*)::BIGINT AS total FROM ({_DUCK_PARSED}) GROUP BY status"
+)
+TOP_404_PAIRS_DUCKDB = (
+    f"SELECT ip, request, count(*)::BIGINT AS hits FROM ({_DUCK_PARSED}) WHERE status = 404 "
+    "GROUP BY ip, request ORDER BY hits DESC, ip, request LIMIT 10"
+)
+MONTH_STATUS_COUNTS_DUCKDB = (
+    "SELECT CASE WHEN len(str_split(request_time, '/')) >= 3 THEN str_split(request_time, '/')[2] END AS month, "
+    f"status, count(*)::BIGINT AS requests FROM ({_DUCK_PARSED}) WHERE ip IS NOT NULL GROUP BY ALL"
+)
+CLIENT_ERROR_RATES_DUCKDB = (
+    "SELECT ip, count(*)::BIGINT AS requests, "
+    "count(*) FILTER (WHERE status BETWEEN 400 AND 499)::BIGINT AS client_errors, "
+    "count(*) FILTER (WHERE status BETWEEN 500 AND 599)::BIGINT AS server_errors, "
+    "(count(*) FILTER (WHERE status BETWEEN 400 AND 599))::DOUBLE / count(*) AS error_share "
+    f"FROM ({_DUCK_PARSED}) WHERE ip IS NOT NULL GROUP BY ip"
+)
+CLIENT_BYTES_DUCKDB = (
+    "SELECT ip, count(*)::BIGINT AS requests, coalesce(sum(bytes), 0)::BIGINT AS bytes_total, "
+    "count(*) FILTER (WHERE bytes IS NULL)::BIGINT AS bytes_missing "
+    f"FROM ({_DUCK_PARSED}) WHERE ip IS NOT NULL GROUP BY ip"
+)
+TOP_PATHS_DUCKDB = (
+    "SELECT path, count(*)::BIGINT AS hits FROM (SELECT str_split(request, ' ')[2] AS path "
+    f"FROM ({_DUCK_PARSED}) WHERE ip IS NOT NULL) WHERE path IS NOT NULL "
+    "GROUP BY path ORDER BY hits DESC, path LIMIT 20"
+)
+TOP_MISSING_PATHS_DUCKDB = (
+    "SELECT path, count(*)::BIGINT AS hits, count(DISTINCT ip)::BIGINT AS clients FROM ("
+    f"SELECT str_split(request, ' ')[2] AS path, ip FROM ({_DUCK_PARSED}) WHERE status = 404) "
+    "WHERE path IS NOT NULL GROUP BY path ORDER BY hits DESC, path LIMIT 20"
+)
+TOP_AGENTS_DUCKDB = (
+    f"SELECT agent, count(*)::BIGINT AS requests FROM ({_DUCK_PARSED}) WHERE ip IS NOT NULL "
+    "GROUP BY agent ORDER BY requests DESC, agent LIMIT 20"
+)
+TOP_REFERER_HOSTS_DUCKDB = (
+    "SELECT host, count(*)::BIGINT AS requests FROM ("
+    "SELECT CASE WHEN regexp_matches(referer, '^(?i:https?)://') "
+    "THEN lower(regexp_extract(referer, '^(?i:https?)://([^/?]*)', 1)) END AS host "
+    f"FROM ({_DUCK_PARSED}) WHERE ip IS NOT NULL) WHERE host IS NOT NULL "
+    "GROUP BY host ORDER BY requests DESC, host LIMIT 20"
+)
+HOURLY_TRAFFIC_DUCKDB = (
+    "SELECT hour, count(*)::BIGINT AS requests, coalesce(sum(bytes), 0)::BIGINT AS bytes_total FROM ("
+    "SELECT TRY_CAST(NULLIF(regexp_extract(request_time, '^[^:]*:([0-9]{2})', 1), '') AS INTEGER) AS hour, bytes "
+    f"FROM ({_DUCK_PARSED}) WHERE ip IS NOT NULL) WHERE hour <= 23 GROUP BY hour"
+)
+_DUCK_DAY = (
+    "CASE WHEN regexp_matches(request_time, '^[0-9]{2}/(Jan|Feb|Mar|Apr|May|Jun|Jul|Aug|Sep|Oct|Nov|Dec)/[0-9]{4}') "
+    "THEN TRY_CAST(substr(request_time, 8, 4) || '-' || lpad(CAST(list_position("
+    "['Jan','Feb','Mar','Apr','May','Jun','Jul','Aug','Sep','Oct','Nov','Dec'], substr(request_time, 4, 3)) AS VARCHAR), 2, '0') "
+    "|| '-' || substr(request_time, 1, 2) AS DATE) END"
+)
+DAILY_TRAFFIC_DUCKDB = (
+    "SELECT day, count(*)::BIGINT AS requests, coalesce(sum(bytes), 0)::BIGINT AS bytes_total, "
+    "count(DISTINCT ip)::BIGINT AS clients FROM ("
+    f"SELECT {_DUCK_DAY} AS day, ip, bytes FROM ({_DUCK_PARSED}) WHERE ip IS NOT NULL) "
+    "WHERE day IS NOT NULL GROUP BY day"
+)
+MONTHLY_DISTINCT_CLIENTS_DUCKDB = (
+    "SELECT month, count(DISTINCT ip)::BIGINT AS clients, count(*)::BIGINT AS requests "
+    f"FROM ({_DUCK_MONTHS}) GROUP BY month"
+)
+_DUCK_OCTET = "(25[0-5]|2[0-4][0-9]|[01]?[0-9]?[0-9])"
+SUBNET_COUNTS_DUCKDB = (
+    "SELECT regexp_extract(ip, '^([0-9]{1,3}\\.[0-9]{1,3})\\.', 1) AS prefix, count(*)::BIGINT AS requests, "
+    f"count(DISTINCT ip)::BIGINT AS clients FROM ({_DUCK_CLIENTS}) "
+    f"WHERE regexp_full_match(ip, '{_DUCK_OCTET}\\.{_DUCK_OCTET}\\.{_DUCK_OCTET}\\.{_DUCK_OCTET}') GROUP BY prefix"
+)
+BUCKET_LOAD_DUCKDB = (
+    "SELECT 'month' AS routing, bucket, count(*)::BIGINT AS keys, sum(requests)::BIGINT AS requests "
+    f"FROM ({CLIENT_MONTH_COUNTS_DUCKDB}) GROUP BY bucket UNION ALL "
+    "SELECT 'octet' AS routing, bucket, count(*)::BIGINT AS keys, sum(requests)::BIGINT AS requests "
+    f"FROM ({CLIENT_OCTET_COUNTS_DUCKDB}) GROUP BY bucket"
+)
+PREVIEW_MONTH_BUCKETS_DUCKDB = (
+    "SELECT bucket, ip, month, requests FROM (SELECT *, row_number() OVER "
+    "(PARTITION BY bucket ORDER BY (ip || '|' || month) COLLATE \"binary\") AS pos "
+    f"FROM ({CLIENT_MONTH_COUNTS_DUCKDB})) WHERE pos <= 5"
+)
+_DUCK_CHECKS = (
+    "SELECT l.file_name, l.byte_offset, l.line, l.t = '' AS blank, "
+    "m.file_name IS NULL AS no_month, "
+    f"NOT regexp_full_match(l.line, '{_DUCK_PATTERN}') AS unparsed "
+    f"FROM ({_DUCK_TRIMMED}) l LEFT JOIN ({_DUCK_MONTHS}) m USING (file_name, byte_offset)"
+)
+MALFORMED_LINES_DUCKDB = f"SELECT * FROM ({_DUCK_CHECKS}) WHERE blank OR no_month OR unparsed"
+FILE_QUALITY_DUCKDB = (
+    "SELECT s.file_name, s.stored_rows, c.lines, (s.stored_rows - c.lines)::BIGINT AS repeated_rows, "
+    "c.blank_lines, c.no_month_lines, c.unparsed_lines, s.loaded_at FROM "
+    "(SELECT file_name, count(*)::BIGINT AS stored_rows, max(loaded_at)::TIMESTAMP AS loaded_at "
+    "FROM access_lines GROUP BY file_name) s JOIN "
+    "(SELECT file_name, count(*)::BIGINT AS lines, count(*) FILTER (WHERE blank)::BIGINT AS blank_lines, "
+    "count(*) FILTER (WHERE no_month)::BIGINT AS no_month_lines, "
+    f"count(*) FILTER (WHERE unparsed)::BIGINT AS unparsed_lines FROM ({_DUCK_CHECKS}) GROUP BY file_name) c "
+    "USING (file_name)"
+)
+LATE_LINES_DUCKDB = (
+    "SELECT file_name, byte_offset, request_day, file_day, (file_day - request_day)::INTEGER AS days_late FROM ("
+    f"SELECT file_name, byte_offset, {_DUCK_DAY} AS request_day, "
+    "TRY_STRPTIME(regexp_extract(file_name, 'access_log-([0-9]{8})', 1), '%Y%m%d')::DATE AS file_day "
+    f"FROM ({_DUCK_PARSED}) WHERE ip IS NOT NULL) WHERE request_day < file_day"
+)
+DEDUPED_LINES_DUCKDB = (
+    "SELECT file_name, byte_offset, any_value(line) AS line, max(loaded_at)::TIMESTAMP AS loaded_at, "
+    "count(*)::BIGINT AS copies FROM access_lines GROUP BY file_name, byte_offset"
+)
+STORED_LINES_DUCKDB = "SELECT DISTINCT file_name, byte_offset, line FROM access_lines"
