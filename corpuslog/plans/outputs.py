@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from corpuslog.operators import outputs as ops
 from corpuslog.operators import weblog as log_ops
 from corpuslog.plans.weblog import CLIENT_REQUEST_COUNTS_DUCKDB
-from corpuslog.sources.tables import access_lines, result_files
+from corpuslog.sources.tables import access_lines, distinct_access_lines, result_files
 
 
 def merge_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -56,7 +56,7 @@ def ip_totals_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
         ops.merge_run_counts(result_files(spark, data_dir), ["ipcount"])
         .select(F.col("key").alias("ip"), F.col("total").alias("prior_requests"))
     )
-    new = log_ops.ip_count(access_lines(spark, data_dir)).withColumnRenamed(
+    new = log_ops.ip_count(distinct_access_lines(spark, data_dir)).withColumnRenamed(
         "requests", "new_requests"
     )
     return ops.upsert_totals(prior, new)

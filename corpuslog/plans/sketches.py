@@ -8,12 +8,12 @@ from pyspark.sql import functions as F
 from corpuslog.operators import sketches as ops
 from corpuslog.operators import text as text_ops
 from corpuslog.operators import weblog as log_ops
-from corpuslog.sources.tables import access_lines, corpus_lines
+from corpuslog.sources.tables import corpus_lines, distinct_access_lines
 
 
 def approx_distinct_clients_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
     """Exact requests and estimated distinct clients per month name."""
-    months = log_ops.ip_months(access_lines(spark, data_dir)).dropDuplicates(log_ops.LINE_KEY)
+    months = log_ops.ip_months(distinct_access_lines(spark, data_dir)).dropDuplicates(log_ops.LINE_KEY)
     return ops.approx_distinct_by(months, ["month"], "ip", "clients_estimate", "requests").select(
         "month", "requests", "clients_estimate"
     )
@@ -21,14 +21,14 @@ def approx_distinct_clients_by_month(spark: SparkSession, data_dir: str) -> Data
 
 def approx_top_clients(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clients with at least 1% of all non-blank lines, never one under 0.5%."""
-    ips = log_ops.client_ips(access_lines(spark, data_dir)).dropDuplicates(log_ops.LINE_KEY)
+    ips = log_ops.client_ips(distinct_access_lines(spark, data_dir)).dropDuplicates(log_ops.LINE_KEY)
     return ops.heavy_hitters(ips, "ip", 0.01, 0.005, "ip", "requests_estimate")
 
 
 def approx_bytes_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per status: responses and approximate median, 90th and 99th
     percentile of the response size."""
-    log = log_ops.parsed_log(access_lines(spark, data_dir)).where(
+    log = log_ops.parsed_log(distinct_access_lines(spark, data_dir)).where(
         F.col("status").isNotNull() & F.col("bytes").isNotNull()
     )
     return ops.approx_percentiles(log, "status", "bytes", [0.5, 0.9, 0.99], ["p50", "p90", "p99"])

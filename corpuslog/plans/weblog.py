@@ -15,10 +15,14 @@ from corpuslog.operators.results import preview_buckets as _preview
 from corpuslog.operators.results import top_k
 from corpuslog.sinks.text import packed_key, write_buckets, write_results
 from corpuslog.sources.lines import read_lines
-from corpuslog.sources.tables import access_lines
+from corpuslog.sources.tables import access_lines, distinct_access_lines
 
 
 def _lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    return distinct_access_lines(spark, data_dir)
+
+
+def _stored_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     return access_lines(spark, data_dir)
 
 
@@ -245,7 +249,7 @@ def malformed_log_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def log_quality_by_file(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per stored file: rows, repeats, blank, month-less and unparsed lines."""
-    return ops.file_quality(_lines(spark, data_dir))
+    return ops.file_quality(_stored_rows(spark, data_dir))
 
 
 def late_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -255,7 +259,7 @@ def late_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def dedupe_redelivered_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per stored line with its number of copies."""
-    return ops.dedupe_lines(_lines(spark, data_dir))
+    return ops.dedupe_lines(_stored_rows(spark, data_dir))
 
 
 def write_quarantine(spark: SparkSession, data_dir: str, table_path: str) -> DataFrame:
@@ -270,7 +274,7 @@ def write_deduplicated_store(spark: SparkSession, data_dir: str, table_path: str
     exist), partitioned by file so later jobs can prune by file, and return
     it as read back."""
     (
-        ops.dedupe_lines(_lines(spark, data_dir))
+        ops.dedupe_lines(_stored_rows(spark, data_dir))
         .write.mode("errorifexists")
         .parquet(table_path)
     )

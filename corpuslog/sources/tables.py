@@ -13,14 +13,53 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
 
 
+def spread_narrow_scan(df: DataFrame, keys: list[str]) -> DataFrame:
+    """Hash-partition ``df`` on ``keys`` when its scan has fewer partitions
+    than the cluster has cores.
+
+    A small table stored as one Parquet row group is scanned by one task,
+    which would then do all per-line work alone. Spreading it on the line
+    key lets that work run on every core, and the line-key deduplication
+    that follows reuses the partitioning instead of shuffling again. A large
+    table already scans in many splits and is returned unchanged, so the
+    per-line work stays before the first shuffle.
+    """
+    target = df.sparkSession.sparkContext.defaultParallelism
+    try:
+        narrow = df.rdd.getNumPartitions() < target
+    except Exception:
+        return df
+    return df.repartition(target, *keys) if narrow else df
+
+
 def access_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stored access log lines: ``file_name, byte_offset, line, loaded_at``."""
-    return read_table(spark, data_dir, "access_lines")
+    return spread_narrow_scan(read_table(spark, data_dir, "access_lines"), ["file_name", "byte_offset"])
+
+
+def distinct_access_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stored access log lines for jobs that count each line once.
+
+    When the table scans in fewer splits than there are cores, repeats are
+    removed right after the scan: that shuffle on the line key spreads the
+    rows over all cores before any per-line work, and no per-line filter can
+    be moved ahead of it into the lone scan task. A large table is returned
+    as stored; the jobs then remove repeats after projecting the few columns
+    they need, so the shuffle carries those columns instead of raw lines.
+    Either way the jobs' own repeat removal makes the result the same.
+    """
+    df = read_table(spark, data_dir, "access_lines")
+    target = df.sparkSession.sparkContext.defaultParallelism
+    try:
+        narrow = df.rdd.getNumPartitions() < target
+    except Exception:
+        return df
+    return df.dropDuplicates(["file_name", "byte_offset"]) if narrow else df
 
 
 def corpus_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stored corpus lines: ``corpus, member, line_no, line``."""
-    return read_table(spark, data_dir, "corpus_lines")
+    return spread_narrow_scan(read_table(spark, data_dir, "corpus_lines"), ["member", "line_no"])
 
 
 def corpus_archives(spark: SparkSession, data_dir: str) -> DataFrame:
