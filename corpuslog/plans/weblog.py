@@ -271,8 +271,7 @@ def write_quarantine(spark: SparkSession, data_dir: str, table_path: str) -> Dat
 
 def write_deduplicated_store(spark: SparkSession, data_dir: str, table_path: str) -> DataFrame:
     """Write the deduplicated log store to ``table_path`` (which must not
-    exist), partitioned by file so later jobs can prune by file, and return
-    it as read back."""
+    exist) and return it as read back."""
     (
         ops.dedupe_lines(_stored_rows(spark, data_dir))
         .write.mode("errorifexists")
