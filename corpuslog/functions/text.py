@@ -26,9 +26,15 @@ def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+TOKEN = r"[^ \t\n\x0B\f\r]+"
+
+
 def whitespace_tokens(line: Column | str) -> Column:
-    """Array of the non-empty whitespace-separated tokens of ``line``."""
-    return F.filter(F.split(_col(line), WHITESPACE_RUN), lambda t: t != F.lit(""))
+    """Array of the non-empty whitespace-separated tokens of ``line``.
+
+    Matching the tokens (one compiled pattern per task) is cheaper than
+    splitting on the separators and then dropping empty pieces."""
+    return F.regexp_extract_all(_col(line), F.lit(TOKEN), 0)
 
 
 def token_count(line: Column | str) -> Column:

@@ -63,6 +63,14 @@ def first_field(trimmed_line: Column | str) -> Column:
     return F.regexp_extract(_col(trimmed_line), "^" + _NOT_WS + "*", 0)
 
 
+# The second '/'-separated piece of the fourth whitespace field of a trimmed
+# line, in one match: three fields and their separators, then the fourth
+# field's first piece, a '/', and the piece after it.
+_MONTH_PIECE = (
+    r"^(?:" + _NOT_WS + r"+[ \t\n\x0B\f\r]+){3}[^ \t\n\x0B\f\r/]*/([^ \t\n\x0B\f\r/]*)"
+)
+
+
 def month_of_line(trimmed_line: Column | str) -> Column:
     """Month abbreviation of the fourth field, or NULL.
 
@@ -71,9 +79,7 @@ def month_of_line(trimmed_line: Column | str) -> Column:
     No time zone is applied, so a line stamped just after midnight on
     1 January in a zone east of UTC still counts for January.
     """
-    fields = F.split(_col(trimmed_line), WHITESPACE_RUN, 5)
-    date_field = F.translate(F.get(fields, 3), "[]", "")
-    piece = F.get(F.split(date_field, "/"), 1)
+    piece = F.translate(F.regexp_extract(_col(trimmed_line), _MONTH_PIECE, 1), "[]", "")
     return F.when(piece.isin(MONTHS), piece)
 
 
