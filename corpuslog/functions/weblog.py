@@ -12,7 +12,7 @@ Three readers of a log line coexist and deliberately disagree:
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from corpuslog.functions.text import WHITESPACE_RUN
@@ -117,6 +117,14 @@ def access_log_matches(line: Column | str) -> Column:
     return _col(line).rlike(ACCESS_LOG_PATTERN)
 
 
+def _typed(name: str, raw: Column) -> Column:
+    if name == "status":
+        return raw.cast("int")
+    if name == "bytes":
+        return F.when(raw.rlike(r"^[+-]?[0-9]+$"), raw.try_cast("int"))
+    return raw
+
+
 def access_log_field(line: Column | str, name: str) -> Column:
     """One parsed field of the line, NULL when the line does not match.
 
@@ -125,20 +133,63 @@ def access_log_field(line: Column | str, name: str) -> Column:
     """
     c = _col(line)
     names = [n for n, _ in ACCESS_LOG_FIELDS]
-    group = names.index(name) + 1
-    raw = F.when(access_log_matches(c), F.regexp_extract(c, ACCESS_LOG_PATTERN, group))
-    if name == "status":
-        return raw.cast("int")
-    if name == "bytes":
-        return F.when(raw.rlike(r"^[+-]?[0-9]+$"), raw.try_cast("int"))
-    return raw
+    raw = F.when(access_log_matches(c), F.regexp_extract(c, ACCESS_LOG_PATTERN, names.index(name) + 1))
+    return _typed(name, raw)
 
 
 def access_log_columns(line: Column | str) -> list[Column]:
-    """The nine parsed fields, aliased, in their table order."""
+    """The nine parsed fields as column expressions, aliased, in table order.
+
+    Each field runs the pattern once; ``with_access_log_fields`` cuts all
+    nine from one match and is the faster way to parse a whole table."""
     return [access_log_field(line, n).alias(n) for n, _ in ACCESS_LOG_FIELDS]
 
 
+def with_access_log_fields(df: DataFrame, col: str, keep: list[str]) -> DataFrame:
+    """``keep`` columns plus the nine parsed fields of ``col``.
+
+    The whole-line pattern runs once. When it matches, every field ends at a
+    character the field cannot hold - a space, ``]`` or ``"`` - so the fields
+    are cut at the positions of those characters, found left to right. The
+    positions are computed in successive projections so that each is found
+    once per line."""
+    line = F.col(col)
+    head = F.split(line, " ", 4)
+    step = df.select(
+        *keep,
+        access_log_matches(line).alias("_ok"),
+        F.get(head, 0).alias("_ip"),
+        F.get(head, 1).alias("_ident"),
+        F.get(head, 2).alias("_user"),
+        F.get(head, 3).alias("_rest"),
+    )
+    rest = F.col("_rest")
+    step = step.withColumn("_p1", F.instr(rest, "]"))
+    step = step.withColumn("_p2", F.expr("locate('\"', _rest, _p1 + 3)"))
+    step = step.withColumn("_p3", F.expr("locate(' ', _rest, _p2 + 6)"))
+    step = step.withColumn("_p4", F.expr("locate('\"', _rest, _p3 + 2)"))
+    p1, p2, p3, p4 = (F.col(f"_p{i}") for i in range(1, 5))
+
+    def cut(start: Column, end: Column) -> Column:
+        return F.substring(rest, start, end - start)
+
+    raw = {
+        "ip": F.col("_ip"),
+        "ident": F.col("_ident"),
+        "user": F.col("_user"),
+        "request_time": cut(F.lit(2), p1),
+        "request": cut(p1 + 3, p2),
+        "status": F.substring(rest, p2 + 2, F.lit(3)),
+        "bytes": cut(p2 + 6, p3),
+        "referer": cut(p3 + 2, p4),
+        "agent": cut(p4 + 3, F.length(rest)),
+    }
+    ok = F.col("_ok")
+    return step.select(
+        *keep, *[_typed(n, F.when(ok, raw[n])).alias(n) for n, _ in ACCESS_LOG_FIELDS]
+    )
+
+
 def request_month(request_time: Column | str) -> Column:
     """Text between the first and second ``/`` of the request time, as
     written; NULL when there are fewer than two ``/``."""

@@ -54,7 +54,7 @@ def parse_access_log(df: DataFrame, col: str = "line", keep: Sequence[str] = LIN
     """The nine Combined Log Format fields of every line: ``(*keep, ip,
     ident, user, request_time, request, status, bytes, referer, agent)``.
     A line that does not match as a whole gives NULL in all nine."""
-    return df.select(*keep, *W.access_log_columns(col))
+    return W.with_access_log_fields(df, col, list(keep))
 
 
 def log_lines(access_lines: DataFrame) -> DataFrame:

@@ -112,3 +112,32 @@ def test_referer_host_and_path(spark):
     got = [(x.h, x.p) for x in df.select(W.referer_host("r").alias("h"),
                                          W.request_path("q").alias("p")).collect()]
     assert got == [("www.example.org", "/p?q=1"), (None, None), (None, None)]
+
+
+def test_field_cuts_equal_pattern_groups(spark):
+    # Made-up lines whose fields hold the characters other fields end at.
+    lines = [
+        'a"b [x "q" [01/Jan/2013:00:00:00 +0000] "GET /] HTTP/1.1" 200 1"2 "" ""',
+        '1.1.1.1 - - [a"b c] "GET [x] HTTP/1.1" 404 - "http://h/p" "agent ] [ x"',
+        '1.1.1.1 - - [t] "r" 999 +5 "" "a"',
+        '1.1.1.1 - - [t] "r" 200 5 "" "a" ',
+        '1.1.1.1 - - [t] "" 200 5 "" "a"',
+        '1.1.1.1  - - [t] "r" 200 5 "" "a"',
+        '1.1.1.1 - - [t] "r" 20 5 "" "a"',
+        '1.1.1.1 - - [] "r" 200 5 "" "a"',
+        '1.1.1.1 - - [é ü] "GET /ö HTTP/1.1" 200 -2147483648 "ß" "日本"',
+        '1.1.1.1 - - [t] "r" 200 2147483648 "" "a"',
+        "",
+    ]
+    df = spark.createDataFrame([(l,) for l in lines], "line string")
+    cut = ops.parse_access_log(df, keep=["line"]).collect()
+    by_pattern = df.select("line", *W.access_log_columns("line")).collect()
+    assert sorted(map(tuple, cut), key=repr) == sorted(map(tuple, by_pattern), key=repr)
+    parsed = {r.line: r for r in cut}
+    assert parsed[lines[0]].user == '"q"' and parsed[lines[0]].bytes is None
+    assert parsed[lines[0]].request == "GET /] HTTP/1.1"
+    assert parsed[lines[1]].request_time == 'a"b c' and parsed[lines[1]].agent == "agent ] [ x"
+    assert parsed[lines[2]].bytes == 5 and parsed[lines[8]].bytes == -2147483648
+    assert parsed[lines[9]].status == 200 and parsed[lines[9]].bytes is None
+    for i in (3, 4, 5, 6, 7, 10):
+        assert parsed[lines[i]].ip is None
