@@ -205,28 +205,22 @@ def request_hour(request_time: Column | str) -> Column:
     return F.when(hour <= 23, hour)
 
 
-def _month_number(mon: Column) -> Column:
-    return F.array_position(F.array(*[F.lit(x) for x in MONTHS]), mon)
-
-
-_DATE_PREFIX = r"^([0-9]{2})/(" + "|".join(MONTHS) + r")/([0-9]{4})"
+_DATE_PREFIX = r"^[0-9]{2}/(" + "|".join(MONTHS) + r")/[0-9]{4}"
 
 
 def request_day(request_time: Column | str) -> Column:
     """Calendar date read from the start of the request time as
-    ``dd/Mon/yyyy``, local as written; NULL unless it is a real date."""
+    ``dd/Mon/yyyy``, local as written; NULL unless it is a real date.
+
+    The month must be spelled exactly (the date parser alone would accept
+    any case), and an impossible date such as 31 February gives NULL."""
     rt = _col(request_time)
-    ok = rt.rlike(_DATE_PREFIX)
-    day = F.regexp_extract(rt, _DATE_PREFIX, 1)
-    mon = F.regexp_extract(rt, _DATE_PREFIX, 2)
-    year = F.regexp_extract(rt, _DATE_PREFIX, 3)
-    iso = F.format_string("%s-%02d-%s", year, _month_number(mon), day)
-    return F.when(ok, F.try_to_date(iso, "yyyy-MM-dd"))
+    return F.when(rt.rlike(_DATE_PREFIX), F.try_to_date(F.substring(rt, 1, 11), "dd/MMM/yyyy"))
 
 
+# dd/Mon/yyyy:HH:MM:SS followed by a space and a +hhmm or -hhmm zone, exactly.
 _INSTANT = (
-    r"^([0-9]{2})/(" + "|".join(MONTHS) + r")/([0-9]{4}):([0-9]{2}):([0-9]{2}):([0-9]{2})"
-    r" ([+-])([0-9]{2})([0-9]{2})\z"
+    r"^[0-9]{2}/(" + "|".join(MONTHS) + r")/[0-9]{4}:[0-9]{2}:[0-9]{2}:[0-9]{2} [+-][0-9]{4}\z"
 )
 
 
@@ -235,23 +229,22 @@ def request_epoch_seconds(request_time: Column | str) -> Column:
     ``dd/Mon/yyyy:HH:MM:SS`` minus its ``+hhmm``/``-hhmm`` offset.
 
     NULL unless the text has exactly that shape and forms a real local time.
-    Computed arithmetically, so the session time zone plays no part.
+    The text is fixed-width once it matches, so the parts are cut by
+    position; the arithmetic leaves the session time zone out of play.
     """
     rt = _col(request_time)
 
-    def g(i: int) -> Column:
-        return F.regexp_extract(rt, _INSTANT, i)
+    def part(start: int, length: int) -> Column:
+        return F.substring(rt, start, length).try_cast("int")
 
-    date = F.try_to_date(
-        F.format_string("%s-%02d-%s", g(3), _month_number(g(2)), g(1)), "yyyy-MM-dd"
-    )
-    hh, mi, ss = g(4).try_cast("int"), g(5).try_cast("int"), g(6).try_cast("int")
-    zone = (g(8).try_cast("int") * 3600 + g(9).try_cast("int") * 60) * F.when(
-        g(7) == "-", F.lit(-1)
+    date = F.try_to_date(F.substring(rt, 1, 11), "dd/MMM/yyyy")
+    hh, mi, ss = part(13, 2), part(16, 2), part(19, 2)
+    offset = (part(23, 2) * 3600 + part(25, 2) * 60) * F.when(
+        F.substring(rt, 22, 1) == "-", F.lit(-1)
     ).otherwise(F.lit(1))
     local = F.unix_date(date).cast("long") * 86400 + hh * 3600 + mi * 60 + ss
     valid = rt.rlike(_INSTANT) & (hh <= 23) & (mi <= 59) & (ss <= 59) & date.isNotNull()
-    return F.when(valid, local - zone)
+    return F.when(valid, local - offset)
 
 
 def request_path(request: Column | str) -> Column:

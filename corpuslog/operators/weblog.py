@@ -22,12 +22,21 @@ from corpuslog.operators.results import top_k
 LINE_KEY = ["file_name", "byte_offset"]
 
 
-def distinct_lines(df: DataFrame, *cols: Column | str) -> DataFrame:
-    """One row per stored line ``(file_name, byte_offset)`` with ``cols``.
-
-    Rows sharing the key are copies, so which copy survives does not matter.
+def once_per_line(df: DataFrame) -> DataFrame:
+    """``df`` with each stored line once.
+
+    ``df`` holds the line key and columns computed from the stored row alone.
+    Stored copies of a line are equal in every column, so their rows here are
+    equal too, and dropping equal rows drops exactly the repeats. Spark does
+    that with hash aggregation, first inside each partition and then after a
+    shuffle that carries only these columns - no sort of the raw lines.
     """
-    return df.select(*LINE_KEY, *cols).dropDuplicates(LINE_KEY)
+    return df.distinct()
+
+
+def distinct_lines(df: DataFrame, *cols: Column | str) -> DataFrame:
+    """One row per stored line ``(file_name, byte_offset)`` with ``cols``."""
+    return once_per_line(df.select(*LINE_KEY, *cols))
 
 
 def client_ips(df: DataFrame, col: str = "line", keep: Sequence[str] = LINE_KEY) -> DataFrame:
@@ -57,6 +66,12 @@ def parse_access_log(df: DataFrame, col: str = "line", keep: Sequence[str] = LIN
     return W.with_access_log_fields(df, col, list(keep))
 
 
+def _once(log: DataFrame, *cols: Column | str) -> DataFrame:
+    # Report inputs are parsed rows that may repeat: project what the report
+    # needs, then drop the repeats, so the shuffle carries only those fields.
+    return once_per_line(log.select(*LINE_KEY, *cols)).drop(*LINE_KEY)
+
+
 def log_lines(access_lines: DataFrame) -> DataFrame:
     """Distinct stored lines: ``(file_name, byte_offset, line)``."""
     return distinct_lines(access_lines, "line")
@@ -65,23 +80,23 @@ def log_lines(access_lines: DataFrame) -> DataFrame:
 def parsed_log(access_lines: DataFrame) -> DataFrame:
     """The parsed access log, one row per distinct stored line.
 
-    The line is parsed before repeats are removed: parsing is a per-row
-    projection, so only the parsed fields cross the shuffle, not raw text.
+    The line is parsed before repeats are removed, so only parsed fields
+    cross the shuffle, and repeats are removed by key: a query over this
+    table that uses a few fields computes and shuffles only those.
     """
-    parsed = parse_access_log(access_lines)
-    return parsed.dropDuplicates(LINE_KEY)
+    return parse_access_log(access_lines).dropDuplicates(LINE_KEY)
 
 
 def ip_count(access_lines: DataFrame) -> DataFrame:
     """Requests per client field over distinct non-blank lines: ``(ip, requests)``."""
-    ips = client_ips(access_lines).dropDuplicates(LINE_KEY)
+    ips = once_per_line(client_ips(access_lines))
     return ips.groupBy("ip").agg(F.count("*").alias("requests"))
 
 
 def ip_month_count(access_lines: DataFrame, buckets: int = 12) -> DataFrame:
     """Requests per client and month name, with the month's output bucket:
     ``(ip, month, requests, bucket)``. Years merge."""
-    rows = ip_months(access_lines).dropDuplicates(LINE_KEY)
+    rows = once_per_line(ip_months(access_lines))
     return (
         rows.groupBy("ip", "month")
         .agg(F.count("*").alias("requests"))
@@ -94,23 +109,27 @@ def ip_octet_count(access_lines: DataFrame) -> DataFrame:
     return ip_count(access_lines).withColumn("bucket", W.octet_bucket("ip"))
 
 
+# The reports below take parsed rows with the line key; stored repeats may be
+# present and are counted once.
+
+
 def top_ips(log: DataFrame, k: int = 10) -> DataFrame:
     """The ``k`` busiest clients of the parsed log; unparsed lines form one
     NULL client: ``(ip, requests)``."""
-    counts = log.groupBy("ip").agg(F.count("*").alias("requests"))
+    counts = _once(log, "ip").groupBy("ip").agg(F.count("*").alias("requests"))
     return top_k(counts, "requests", k, ["ip"])
 
 
 def status_distribution(log: DataFrame) -> DataFrame:
     """Requests per status, NULL for unparsed lines, largest first."""
-    counts = log.groupBy("status").agg(F.count("*").alias("total"))
+    counts = _once(log, "status").groupBy("status").agg(F.count("*").alias("total"))
     return counts.orderBy(F.col("total").desc(), F.col("status").asc_nulls_last())
 
 
 def top_errors(log: DataFrame, status: int = 404, k: int = 10) -> DataFrame:
     """The ``k`` most frequent ``(ip, request)`` pairs answered with ``status``."""
     counts = (
-        log.where(F.col("status") == status)
+        _once(log.where(F.col("status") == status), "ip", "request")
         .groupBy("ip", "request")
         .agg(F.count("*").alias("hits"))
     )
@@ -120,8 +139,8 @@ def top_errors(log: DataFrame, status: int = 404, k: int = 10) -> DataFrame:
 def requests_by_month_status(log: DataFrame) -> DataFrame:
     """Requests per month name (as written in the request time) and status."""
     return (
-        log.where(F.col("ip").isNotNull())
-        .groupBy(W.request_month("request_time").alias("month"), "status")
+        _once(log.where(F.col("ip").isNotNull()), W.request_month("request_time").alias("month"), "status")
+        .groupBy("month", "status")
         .agg(F.count("*").alias("requests"))
     )
 
@@ -130,7 +149,7 @@ def client_error_rates(log: DataFrame) -> DataFrame:
     """Per client: requests, 4xx and 5xx answers and their combined share."""
     s = F.col("status")
     counts = (
-        log.where(F.col("ip").isNotNull())
+        _once(log.where(F.col("ip").isNotNull()), "ip", "status")
         .groupBy("ip")
         .agg(
             F.count("*").alias("requests"),
@@ -151,7 +170,7 @@ def _bytes_total() -> Column:
 def bytes_by_client(log: DataFrame) -> DataFrame:
     """Per client: requests, bytes served and responses without a byte count."""
     return (
-        log.where(F.col("ip").isNotNull())
+        _once(log.where(F.col("ip").isNotNull()), "ip", "bytes")
         .groupBy("ip")
         .agg(
             F.count("*").alias("requests"),
@@ -164,8 +183,7 @@ def bytes_by_client(log: DataFrame) -> DataFrame:
 def top_paths(log: DataFrame, k: int = 20) -> DataFrame:
     """The ``k`` most requested paths: ``(path, hits)``."""
     counts = (
-        log.where(F.col("ip").isNotNull())
-        .select(W.request_path("request").alias("path"))
+        _once(log.where(F.col("ip").isNotNull()), W.request_path("request").alias("path"))
         .where(F.col("path").isNotNull())
         .groupBy("path")
         .agg(F.count("*").alias("hits"))
@@ -177,8 +195,7 @@ def top_missing_paths(log: DataFrame, status: int = 404, k: int = 20) -> DataFra
     """The ``k`` most requested paths answered with ``status``, with the
     number of distinct clients asking for each: ``(path, hits, clients)``."""
     per_client = (
-        log.where(F.col("status") == status)
-        .select(W.request_path("request").alias("path"), "ip")
+        _once(log.where(F.col("status") == status), W.request_path("request").alias("path"), "ip")
         .where(F.col("path").isNotNull())
         .groupBy("path", "ip")
         .agg(F.count("*").alias("n"))
@@ -192,7 +209,7 @@ def top_missing_paths(log: DataFrame, status: int = 404, k: int = 20) -> DataFra
 def top_agents(log: DataFrame, k: int = 20) -> DataFrame:
     """The ``k`` most frequent user agent strings: ``(agent, requests)``."""
     counts = (
-        log.where(F.col("ip").isNotNull())
+        _once(log.where(F.col("ip").isNotNull()), "agent")
         .groupBy("agent")
         .agg(F.count("*").alias("requests"))
     )
@@ -202,8 +219,7 @@ def top_agents(log: DataFrame, k: int = 20) -> DataFrame:
 def top_referer_hosts(log: DataFrame, k: int = 20) -> DataFrame:
     """The ``k`` hosts that refer the most requests: ``(host, requests)``."""
     counts = (
-        log.where(F.col("ip").isNotNull())
-        .select(W.referer_host("referer").alias("host"))
+        _once(log.where(F.col("ip").isNotNull()), W.referer_host("referer").alias("host"))
         .where(F.col("host").isNotNull())
         .groupBy("host")
         .agg(F.count("*").alias("requests"))
@@ -214,8 +230,7 @@ def top_referer_hosts(log: DataFrame, k: int = 20) -> DataFrame:
 def hourly_traffic(log: DataFrame) -> DataFrame:
     """Requests and bytes per local hour of day as written."""
     return (
-        log.where(F.col("ip").isNotNull())
-        .select(W.request_hour("request_time").alias("hour"), "bytes")
+        _once(log.where(F.col("ip").isNotNull()), W.request_hour("request_time").alias("hour"), "bytes")
         .where(F.col("hour").isNotNull())
         .groupBy("hour")
         .agg(F.count("*").alias("requests"), _bytes_total().alias("bytes_total"))
@@ -225,8 +240,7 @@ def hourly_traffic(log: DataFrame) -> DataFrame:
 def daily_traffic(log: DataFrame) -> DataFrame:
     """Requests, bytes and distinct clients per local calendar day as written."""
     per_client = (
-        log.where(F.col("ip").isNotNull())
-        .select(W.request_day("request_time").alias("day"), "ip", "bytes")
+        _once(log.where(F.col("ip").isNotNull()), W.request_day("request_time").alias("day"), "ip", "bytes")
         .where(F.col("day").isNotNull())
         .groupBy("day", "ip")
         .agg(F.count("*").alias("n"), _bytes_total().alias("b"))
@@ -285,9 +299,7 @@ def malformed_lines(lines: DataFrame) -> DataFrame:
     """Distinct lines that at least one reader rejects, with the reasons:
     ``(file_name, byte_offset, line, blank, no_month, unparsed)``."""
     checked = line_checks(lines.select(*LINE_KEY, "line"))
-    return checked.where(F.col("blank") | F.col("no_month") | F.col("unparsed")).dropDuplicates(
-        LINE_KEY
-    )
+    return once_per_line(checked.where(F.col("blank") | F.col("no_month") | F.col("unparsed")))
 
 
 def file_quality(access_lines: DataFrame) -> DataFrame:
@@ -337,10 +349,10 @@ def late_lines(access_lines: DataFrame) -> DataFrame:
         W.request_day("request_time").alias("request_day"),
         W.file_day("file_name").alias("file_day"),
     )
-    return (
-        dated.where(F.col("request_day") < F.col("file_day"))
-        .withColumn("days_late", F.datediff("file_day", "request_day").cast("int"))
-        .dropDuplicates(LINE_KEY)
+    return once_per_line(
+        dated.where(F.col("request_day") < F.col("file_day")).withColumn(
+            "days_late", F.datediff("file_day", "request_day").cast("int")
+        )
     )
 
 

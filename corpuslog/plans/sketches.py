@@ -13,7 +13,7 @@ from corpuslog.sources.tables import corpus_lines, distinct_access_lines
 
 def approx_distinct_clients_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
     """Exact requests and estimated distinct clients per month name."""
-    months = log_ops.ip_months(distinct_access_lines(spark, data_dir)).dropDuplicates(log_ops.LINE_KEY)
+    months = log_ops.once_per_line(log_ops.ip_months(distinct_access_lines(spark, data_dir)))
     return ops.approx_distinct_by(months, ["month"], "ip", "clients_estimate", "requests").select(
         "month", "requests", "clients_estimate"
     )
@@ -21,16 +21,17 @@ def approx_distinct_clients_by_month(spark: SparkSession, data_dir: str) -> Data
 
 def approx_top_clients(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clients with at least 1% of all non-blank lines, never one under 0.5%."""
-    ips = log_ops.client_ips(distinct_access_lines(spark, data_dir)).dropDuplicates(log_ops.LINE_KEY)
+    ips = log_ops.once_per_line(log_ops.client_ips(distinct_access_lines(spark, data_dir)))
     return ops.heavy_hitters(ips, "ip", 0.01, 0.005, "ip", "requests_estimate")
 
 
 def approx_bytes_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per status: responses and approximate median, 90th and 99th
     percentile of the response size."""
-    log = log_ops.parsed_log(distinct_access_lines(spark, data_dir)).where(
+    parsed = log_ops.parse_access_log(distinct_access_lines(spark, data_dir)).where(
         F.col("status").isNotNull() & F.col("bytes").isNotNull()
     )
+    log = log_ops.once_per_line(parsed.select(*log_ops.LINE_KEY, "status", "bytes"))
     return ops.approx_percentiles(log, "status", "bytes", [0.5, 0.9, 0.99], ["p50", "p90", "p99"])
 
 

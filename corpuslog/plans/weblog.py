@@ -66,13 +66,18 @@ def parse_access_log(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _log(spark: SparkSession, data_dir: str) -> DataFrame:
+    # Parsed rows with their line key; the reports drop repeats themselves.
+    return ops.parse_access_log(_lines(spark, data_dir))
+
+
+def _log_table(spark: SparkSession, data_dir: str) -> DataFrame:
     return ops.parsed_log(_lines(spark, data_dir))
 
 
 def top_ips_sql(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten busiest clients of the parsed log, through Spark SQL over the
     ``access_log`` table; unparsed lines form the NULL client."""
-    _log(spark, data_dir).createOrReplaceTempView("access_log")
+    _log_table(spark, data_dir).createOrReplaceTempView("access_log")
     return spark.sql(TOP_IPS_SQL)
 
 
@@ -88,7 +93,7 @@ LIMIT 10
 
 def status_distribution_sql(spark: SparkSession, data_dir: str) -> DataFrame:
     """Requests per status of the parsed log, largest first, through Spark SQL."""
-    _log(spark, data_dir).createOrReplaceTempView("access_log")
+    _log_table(spark, data_dir).createOrReplaceTempView("access_log")
     return spark.sql(STATUS_DISTRIBUTION_SQL)
 
 
@@ -103,7 +108,7 @@ ORDER BY total DESC, status ASC NULLS LAST
 
 def top_404_sql(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten most frequent ``(ip, request)`` pairs answered 404, through SQL."""
-    _log(spark, data_dir).createOrReplaceTempView("access_log")
+    _log_table(spark, data_dir).createOrReplaceTempView("access_log")
     return spark.sql(TOP_404_SQL)
 
 
@@ -165,12 +170,12 @@ def daily_traffic(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def client_ips(spark: SparkSession, data_dir: str) -> DataFrame:
     """Client field of every distinct non-blank line."""
-    return ops.client_ips(_lines(spark, data_dir)).dropDuplicates(ops.LINE_KEY)
+    return ops.once_per_line(ops.client_ips(_lines(spark, data_dir)))
 
 
 def ip_months(spark: SparkSession, data_dir: str) -> DataFrame:
     """Client and month name of every distinct line with a well-formed month."""
-    return ops.ip_months(_lines(spark, data_dir)).dropDuplicates(ops.LINE_KEY)
+    return ops.once_per_line(ops.ip_months(_lines(spark, data_dir)))
 
 
 def distinct_clients_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
