@@ -137,6 +137,17 @@ def access_log_field(line: Column | str, name: str) -> Column:
     return _typed(name, raw)
 
 
+def matched_access_log_columns(line: Column | str) -> list[Column]:
+    """The nine fields of a line already known to match, aliased, in table
+    order. Without the guard, each field costs one pattern evaluation
+    wherever Spark places it, including filters moved next to the scan."""
+    c = _col(line)
+    return [
+        _typed(n, F.regexp_extract(c, ACCESS_LOG_PATTERN, i + 1)).alias(n)
+        for i, (n, _) in enumerate(ACCESS_LOG_FIELDS)
+    ]
+
+
 def access_log_columns(line: Column | str) -> list[Column]:
     """The nine parsed fields as column expressions, aliased, in table order.
 

@@ -65,10 +65,11 @@ def heavy_hitters(
 def approx_percentiles(
     df: DataFrame, by: str, col: str, quantiles: Sequence[float], names: Sequence[str]
 ) -> DataFrame:
-    """Per group: exact count ``responses`` and approximate percentiles of
-    ``col``, each one of the group's own values."""
+    """Per group: ``responses``, the exact count of non-NULL ``col`` values,
+    and approximate percentiles of them, each one of the group's own values.
+    Groups without any value are left out."""
     p = F.percentile_approx(col, list(quantiles), PERCENTILE_ACCURACY)
-    agg = df.groupBy(by).agg(F.count("*").alias("responses"), p.alias("_p"))
-    return agg.select(
+    agg = df.groupBy(by).agg(F.count(col).alias("responses"), p.alias("_p"))
+    return agg.where(F.col("responses") > 0).select(
         by, "responses", *[F.col("_p")[i].alias(n) for i, n in enumerate(names)]
     )

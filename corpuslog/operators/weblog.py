@@ -62,10 +62,47 @@ def ip_months(df: DataFrame, col: str = "line", keep: Sequence[str] = LINE_KEY)
 def parse_access_log(df: DataFrame, col: str = "line", keep: Sequence[str] = LINE_KEY) -> DataFrame:
     """The nine Combined Log Format fields of every line: ``(*keep, ip,
     ident, user, request_time, request, status, bytes, referer, agent)``.
-    A line that does not match as a whole gives NULL in all nine."""
+    A line that does not match as a whole gives NULL in all nine.
+
+    Each field is its own expression (the pattern's group), so a query that
+    uses two fields evaluates two, and a filter on a field that Spark moves
+    next to the scan stays as cheap as the field itself."""
+    return df.select(*keep, *W.access_log_columns(col))
+
+
+def matching_log(df: DataFrame, col: str = "line", keep: Sequence[str] = LINE_KEY) -> DataFrame:
+    """Parsed fields of the lines that match the Combined Log Format only:
+    ``(*keep, ip, ..., agent)``, none NULL except ``bytes``.
+
+    The whole-line match is a filter applied once, next to the scan; the
+    fields are then taken without repeating it."""
+    return df.where(W.access_log_matches(col)).select(*keep, *W.matched_access_log_columns(col))
+
+
+def parse_access_log_table(
+    df: DataFrame, col: str = "line", keep: Sequence[str] = LINE_KEY
+) -> DataFrame:
+    """The same nine fields cut from a single match of the pattern; the
+    faster way when all fields are kept, as in a stored parsed table."""
     return W.with_access_log_fields(df, col, list(keep))
 
 
+def log_lines(access_lines: DataFrame) -> DataFrame:
+    """Distinct stored lines: ``(file_name, byte_offset, line)``."""
+    return distinct_lines(access_lines, "line")
+
+
+def parsed_log(access_lines: DataFrame) -> DataFrame:
+    """The parsed access log, one row per distinct stored line.
+
+    The line is parsed before repeats are removed, so only parsed fields
+    cross the shuffle. Repeats are removed by key, which keeps the fields
+    prunable: a query over this table that uses a few fields computes and
+    shuffles only those, and its filters on fields stay above the removal.
+    """
+    return parse_access_log_table(access_lines).dropDuplicates(LINE_KEY)
+
+
 def _once(log: DataFrame, *cols: Column | str) -> DataFrame:
     # Report inputs are parsed rows that may repeat: project what the report
     # needs, then drop the repeats, so the shuffle carries only those fields.
@@ -110,7 +147,9 @@ def ip_octet_count(access_lines: DataFrame) -> DataFrame:
 
 
 # The reports below take parsed rows with the line key; stored repeats may be
-# present and are counted once.
+# present and are counted once. ``top_ips``, ``status_distribution`` and
+# ``top_errors`` take every line (``parse_access_log``), unparsed ones as
+# NULLs; the other reports take only lines that parse (``matching_log``).
 
 
 def top_ips(log: DataFrame, k: int = 10) -> DataFrame:
@@ -139,7 +178,7 @@ def top_errors(log: DataFrame, status: int = 404, k: int = 10) -> DataFrame:
 def requests_by_month_status(log: DataFrame) -> DataFrame:
     """Requests per month name (as written in the request time) and status."""
     return (
-        _once(log.where(F.col("ip").isNotNull()), W.request_month("request_time").alias("month"), "status")
+        _once(log, W.request_month("request_time").alias("month"), "status")
         .groupBy("month", "status")
         .agg(F.count("*").alias("requests"))
     )
@@ -149,7 +188,7 @@ def client_error_rates(log: DataFrame) -> DataFrame:
     """Per client: requests, 4xx and 5xx answers and their combined share."""
     s = F.col("status")
     counts = (
-        _once(log.where(F.col("ip").isNotNull()), "ip", "status")
+        _once(log, "ip", "status")
         .groupBy("ip")
         .agg(
             F.count("*").alias("requests"),
@@ -170,7 +209,7 @@ def _bytes_total() -> Column:
 def bytes_by_client(log: DataFrame) -> DataFrame:
     """Per client: requests, bytes served and responses without a byte count."""
     return (
-        _once(log.where(F.col("ip").isNotNull()), "ip", "bytes")
+        _once(log, "ip", "bytes")
         .groupBy("ip")
         .agg(
             F.count("*").alias("requests"),
@@ -183,7 +222,7 @@ def bytes_by_client(log: DataFrame) -> DataFrame:
 def top_paths(log: DataFrame, k: int = 20) -> DataFrame:
     """The ``k`` most requested paths: ``(path, hits)``."""
     counts = (
-        _once(log.where(F.col("ip").isNotNull()), W.request_path("request").alias("path"))
+        _once(log, W.request_path("request").alias("path"))
         .where(F.col("path").isNotNull())
         .groupBy("path")
         .agg(F.count("*").alias("hits"))
@@ -209,7 +248,7 @@ def top_missing_paths(log: DataFrame, status: int = 404, k: int = 20) -> DataFra
 def top_agents(log: DataFrame, k: int = 20) -> DataFrame:
     """The ``k`` most frequent user agent strings: ``(agent, requests)``."""
     counts = (
-        _once(log.where(F.col("ip").isNotNull()), "agent")
+        _once(log, "agent")
         .groupBy("agent")
         .agg(F.count("*").alias("requests"))
     )
@@ -219,7 +258,7 @@ def top_agents(log: DataFrame, k: int = 20) -> DataFrame:
 def top_referer_hosts(log: DataFrame, k: int = 20) -> DataFrame:
     """The ``k`` hosts that refer the most requests: ``(host, requests)``."""
     counts = (
-        _once(log.where(F.col("ip").isNotNull()), W.referer_host("referer").alias("host"))
+        _once(log, W.referer_host("referer").alias("host"))
         .where(F.col("host").isNotNull())
         .groupBy("host")
         .agg(F.count("*").alias("requests"))
@@ -230,7 +269,7 @@ def top_referer_hosts(log: DataFrame, k: int = 20) -> DataFrame:
 def hourly_traffic(log: DataFrame) -> DataFrame:
     """Requests and bytes per local hour of day as written."""
     return (
-        _once(log.where(F.col("ip").isNotNull()), W.request_hour("request_time").alias("hour"), "bytes")
+        _once(log, W.request_hour("request_time").alias("hour"), "bytes")
         .where(F.col("hour").isNotNull())
         .groupBy("hour")
         .agg(F.count("*").alias("requests"), _bytes_total().alias("bytes_total"))
@@ -240,7 +279,7 @@ def hourly_traffic(log: DataFrame) -> DataFrame:
 def daily_traffic(log: DataFrame) -> DataFrame:
     """Requests, bytes and distinct clients per local calendar day as written."""
     per_client = (
-        _once(log.where(F.col("ip").isNotNull()), W.request_day("request_time").alias("day"), "ip", "bytes")
+        _once(log, W.request_day("request_time").alias("day"), "ip", "bytes")
         .where(F.col("day").isNotNull())
         .groupBy("day", "ip")
         .agg(F.count("*").alias("n"), _bytes_total().alias("b"))
@@ -343,8 +382,8 @@ def file_quality(access_lines: DataFrame) -> DataFrame:
 def late_lines(access_lines: DataFrame) -> DataFrame:
     """Distinct lines whose request day precedes the day their file covers:
     ``(file_name, byte_offset, request_day, file_day, days_late)``."""
-    log = parse_access_log(access_lines.select(*LINE_KEY, "line"))
-    dated = log.where(F.col("ip").isNotNull()).select(
+    log = matching_log(access_lines.select(*LINE_KEY, "line"))
+    dated = log.select(
         *LINE_KEY,
         W.request_day("request_time").alias("request_day"),
         W.file_day("file_name").alias("file_day"),

@@ -26,11 +26,9 @@ def approx_top_clients(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_bytes_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per status: responses and approximate median, 90th and 99th
-    percentile of the response size."""
-    parsed = log_ops.parse_access_log(distinct_access_lines(spark, data_dir)).where(
-        F.col("status").isNotNull() & F.col("bytes").isNotNull()
-    )
+    """Per status: responses with a byte count, and approximate median, 90th
+    and 99th percentile of the response size."""
+    parsed = log_ops.matching_log(distinct_access_lines(spark, data_dir))
     log = log_ops.once_per_line(parsed.select(*log_ops.LINE_KEY, "status", "bytes"))
     return ops.approx_percentiles(log, "status", "bytes", [0.5, 0.9, 0.99], ["p50", "p90", "p99"])
 

@@ -66,8 +66,9 @@ def parse_access_log(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _log(spark: SparkSession, data_dir: str) -> DataFrame:
-    # Parsed rows with their line key; the reports drop repeats themselves.
-    return ops.parse_access_log(_lines(spark, data_dir))
+    # Parsed rows of the lines that parse, with their line key; the reports
+    # drop repeats themselves.
+    return ops.matching_log(_lines(spark, data_dir))
 
 
 def _log_table(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -162,7 +162,7 @@ def ingest_access_log(spark: SparkSession, source: str, state_dir: str) -> DataF
     table."""
     _use_rocksdb(spark)
     lines = _distinct_log_lines(line_stream(spark, source, ACCESS_LINES_SCHEMA, 1))
-    parsed = lines.select(*log_ops.LINE_KEY, "line", *W.access_log_columns("line"))
+    parsed = log_ops.parse_access_log_table(lines, keep=[*log_ops.LINE_KEY, "line"])
     store, quarantine = f"{state_dir}/access_log", f"{state_dir}/quarantine"
 
     def write(batch: DataFrame, batch_id: int) -> None:
