@@ -61,8 +61,9 @@ def top_clients_raw(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def parse_access_log(spark: SparkSession, data_dir: str) -> DataFrame:
     """The parsed access log, one row per distinct line, keyed by
-    ``(file_name, byte_offset)``."""
-    return ops.parsed_log(_lines(spark, data_dir))
+    ``(file_name, byte_offset)``. All fields are kept, so repeats are
+    dropped as equal rows, by hash aggregation."""
+    return ops.once_per_line(ops.parse_access_log_table(_lines(spark, data_dir)))
 
 
 def _log(spark: SparkSession, data_dir: str) -> DataFrame:
