@@ -39,6 +39,10 @@ ACCESS_LINES_SCHEMA = (
 CORPUS_LINES_SCHEMA = "corpus string, member string, line_no bigint, line string"
 BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
 
+# Landing files taken into one micro-batch: bounds a batch's size while
+# keeping the fixed cost per batch (state commit, sink write) small.
+FILES_PER_BATCH = 64
+
 
 def _use_rocksdb(spark: SparkSession) -> None:
     if spark.conf.get(STATE_STORE_CONF, _DEFAULT_PROVIDER) == _DEFAULT_PROVIDER:
@@ -93,20 +97,24 @@ def _distinct_log_lines(stream: DataFrame) -> DataFrame:
     return stream.dropDuplicates(log_ops.LINE_KEY)
 
 
-def count_clients(spark: SparkSession, source: str, state_dir: str) -> DataFrame:
+def count_clients(
+    spark: SparkSession, source: str, state_dir: str, files_per_batch: int = FILES_PER_BATCH
+) -> DataFrame:
     """Keep per-client request counts over log line files landing in
     ``source``; returns the current counts ``(ip, requests)``."""
     _use_rocksdb(spark)
-    lines = _distinct_log_lines(line_stream(spark, source, ACCESS_LINES_SCHEMA, 1))
+    lines = _distinct_log_lines(line_stream(spark, source, ACCESS_LINES_SCHEMA, files_per_batch))
     counts = log_ops.client_ips(lines).groupBy("ip").agg(F.count("*").alias("requests"))
     _run(counts, state_dir, _batch_writer(f"{state_dir}/updates"), "update")
     return latest_totals(spark, f"{state_dir}/updates", ["ip"], ["requests"])
 
 
-def count_month_status(spark: SparkSession, source: str, state_dir: str) -> DataFrame:
+def count_month_status(
+    spark: SparkSession, source: str, state_dir: str, files_per_batch: int = FILES_PER_BATCH
+) -> DataFrame:
     """Keep requests per month name and status over fully parsed lines."""
     _use_rocksdb(spark)
-    lines = _distinct_log_lines(line_stream(spark, source, ACCESS_LINES_SCHEMA, 1))
+    lines = _distinct_log_lines(line_stream(spark, source, ACCESS_LINES_SCHEMA, files_per_batch))
     parsed = log_ops.parse_access_log(lines)
     counts = (
         parsed.where(F.col("ip").isNotNull())
@@ -117,10 +125,12 @@ def count_month_status(spark: SparkSession, source: str, state_dir: str) -> Data
     return latest_totals(spark, f"{state_dir}/updates", ["month", "status"], ["requests"])
 
 
-def count_words(spark: SparkSession, source: str, state_dir: str) -> DataFrame:
+def count_words(
+    spark: SparkSession, source: str, state_dir: str, files_per_batch: int = FILES_PER_BATCH
+) -> DataFrame:
     """Keep whitespace token counts over corpus line files landing in ``source``."""
     _use_rocksdb(spark)
-    lines = line_stream(spark, source, CORPUS_LINES_SCHEMA, 1)
+    lines = line_stream(spark, source, CORPUS_LINES_SCHEMA, files_per_batch)
     counts = text_ops.word_count(lines)
     _run(counts, state_dir, _batch_writer(f"{state_dir}/updates"), "update")
     return latest_totals(spark, f"{state_dir}/updates", ["word"], ["count"])
@@ -130,14 +140,16 @@ def count_words(spark: SparkSession, source: str, state_dir: str) -> DataFrame:
 ON_TIME_SECONDS = 48 * 3600
 
 
-def daily_requests_on_time(spark: SparkSession, source: str, state_dir: str) -> DataFrame:
+def daily_requests_on_time(
+    spark: SparkSession, source: str, state_dir: str, files_per_batch: int = FILES_PER_BATCH
+) -> DataFrame:
     """Requests per UTC day of the request instant, split into lines stored
     at most 48 hours after their request (``requests``) and later ones
     (``late``). Lateness is judged per line from its own load stamp, so the
     result does not depend on the order or batching in which lines arrive;
     the only state kept per day is two counters."""
     _use_rocksdb(spark)
-    lines = _distinct_log_lines(line_stream(spark, source, ACCESS_LINES_SCHEMA, 1))
+    lines = _distinct_log_lines(line_stream(spark, source, ACCESS_LINES_SCHEMA, files_per_batch))
     parsed = log_ops.parse_access_log(lines, keep=[*log_ops.LINE_KEY, "loaded_at"])
     epoch = W.request_epoch_seconds("request_time")
     timed = parsed.where(F.col("ip").isNotNull()).select(
@@ -155,13 +167,15 @@ def daily_requests_on_time(spark: SparkSession, source: str, state_dir: str) ->
     return latest_totals(spark, f"{state_dir}/updates", ["day"], ["requests", "late"])
 
 
-def ingest_access_log(spark: SparkSession, source: str, state_dir: str) -> DataFrame:
+def ingest_access_log(
+    spark: SparkSession, source: str, state_dir: str, files_per_batch: int = FILES_PER_BATCH
+) -> DataFrame:
     """Parse arriving log lines into the stored access log table
     ``<state_dir>/access_log``; lines that do not parse are also written,
     with their raw text, to ``<state_dir>/quarantine``. Returns the stored
     table."""
     _use_rocksdb(spark)
-    lines = _distinct_log_lines(line_stream(spark, source, ACCESS_LINES_SCHEMA, 1))
+    lines = _distinct_log_lines(line_stream(spark, source, ACCESS_LINES_SCHEMA, files_per_batch))
     parsed = log_ops.parse_access_log_table(lines, keep=[*log_ops.LINE_KEY, "line"])
     store, quarantine = f"{state_dir}/access_log", f"{state_dir}/quarantine"
 
@@ -203,3 +217,29 @@ def ingest_archives(spark: SparkSession, source: str, state_dir: str) -> DataFra
 
     _run(files, state_dir, write)
     return spark.read.parquet(table).drop("batch_id")
+
+
+# DuckDB statement of the final result of ``daily_requests_on_time`` over
+# the stored table ``access_lines``, for the tests.
+_MONTH_LIST = "['Jan','Feb','Mar','Apr','May','Jun','Jul','Aug','Sep','Oct','Nov','Dec']"
+DAILY_ON_TIME_DUCKDB = (
+    "WITH l AS (SELECT file_name, byte_offset, any_value(line) AS line, any_value(loaded_at) AS loaded_at "
+    "FROM access_lines GROUP BY file_name, byte_offset), "
+    "p AS (SELECT loaded_at, regexp_extract(line, "
+    r"""'([^ \t\n\v\f\r]+) ([^ \t\n\v\f\r]+) ([^ \t\n\v\f\r]+) \[([^\]]+)\] "([^"]+)" ([0-9]{3}) ([^ \t\n\v\f\r]+) "([^"]*)" "([^"]*)"', 4) AS rt """
+    "FROM l WHERE regexp_full_match(line, "
+    r"""'([^ \t\n\v\f\r]+) ([^ \t\n\v\f\r]+) ([^ \t\n\v\f\r]+) \[([^\]]+)\] "([^"]+)" ([0-9]{3}) ([^ \t\n\v\f\r]+) "([^"]*)" "([^"]*)"')), """
+    "t AS (SELECT loaded_at, rt, TRY_CAST(substr(rt, 8, 4) || '-' || lpad(CAST(list_position("
+    f"{_MONTH_LIST}, substr(rt, 4, 3)) AS VARCHAR), 2, '0') || '-' || substr(rt, 1, 2) AS DATE) AS d, "
+    "CAST(substr(rt, 13, 2) AS INTEGER) AS hh, CAST(substr(rt, 16, 2) AS INTEGER) AS mi, "
+    "CAST(substr(rt, 19, 2) AS INTEGER) AS ss, "
+    "(CAST(substr(rt, 23, 2) AS INTEGER) * 3600 + CAST(substr(rt, 25, 2) AS INTEGER) * 60) "
+    "* CASE WHEN substr(rt, 22, 1) = '-' THEN -1 ELSE 1 END AS off "
+    "FROM p WHERE regexp_full_match(rt, '[0-9]{2}/(Jan|Feb|Mar|Apr|May|Jun|Jul|Aug|Sep|Oct|Nov|Dec)/[0-9]{4}:[0-9]{2}:[0-9]{2}:[0-9]{2} [+-][0-9]{4}')), "
+    "e AS (SELECT loaded_at, (d - DATE '1970-01-01') * 86400 + hh * 3600 + mi * 60 + ss - off AS epoch "
+    "FROM t WHERE d IS NOT NULL AND hh <= 23 AND mi <= 59 AND ss <= 59) "
+    "SELECT CAST(DATE '1970-01-01' + CAST(floor(epoch / 86400) AS INTEGER) AS DATE) AS day, "
+    "count(*) FILTER (WHERE loaded_at IS NOT NULL AND epoch_us(loaded_at) - epoch * 1000000 <= 172800000000)::BIGINT AS requests, "
+    "count(*) FILTER (WHERE NOT (loaded_at IS NOT NULL AND epoch_us(loaded_at) - epoch * 1000000 <= 172800000000))::BIGINT AS late "
+    "FROM e GROUP BY 1"
+)

@@ -73,10 +73,10 @@ def test_stream_client_count_resumes_without_double_counting(spark, sf, workdir)
     landing = os.path.join(workdir, "landing")
     state = os.path.join(workdir, "state")
     _landing(spark, first, landing, 3)
-    jobs.count_clients(spark, landing, state)
+    jobs.count_clients(spark, landing, state, files_per_batch=1)
     # More files arrive, repeating some lines already counted; the job resumes.
     _landing(spark, second.unionByName(first.limit(50)), landing, 3)
-    got = {r.ip: r.requests for r in jobs.count_clients(spark, landing, state).collect()}
+    got = {r.ip: r.requests for r in jobs.count_clients(spark, landing, state, files_per_batch=2).collect()}
     exact = {r.ip: r.requests for r in weblog.ip_count_job(spark, sf).collect()}
     assert got == exact
 
