@@ -17,6 +17,7 @@ from __future__ import annotations
 
 import io
 import tarfile
+import uuid
 import zlib
 from collections.abc import Iterator
 
@@ -24,6 +25,8 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from corpuslog.session import path_exists
+
 LINE_SCHEMA = "archive string, member string, line_no long, line string"
 INVENTORY_SCHEMA = "archive string, entry string, kind string, size_bytes long, lines long"
 BATCH_ROWS = 10_000
@@ -170,15 +173,10 @@ def load_archive_folder(spark: SparkSession, folder: str, table_path: str) -> Da
     in a new ``load=<id>`` folder through Spark's commit protocol; a load
     that fails before its commit leaves nothing behind.
     """
-    import uuid
-
     files = read_archive_files(spark, folder)
-    try:
+    if path_exists(spark, table_path):
         loaded = spark.read.parquet(table_path).select(F.col("archive").alias("archive_name"))
         files = files.join(loaded.distinct(), "archive_name", "left_anti")
-    except Exception as err:  # the table does not exist before the first load
-        if "PATH_NOT_FOUND" not in str(err) and "UNABLE_TO_INFER_SCHEMA" not in str(err):
-            raise
     archive_lines(files).write.mode("errorifexists").parquet(
         f"{table_path.rstrip('/')}/load={uuid.uuid4().hex}"
     )

@@ -24,6 +24,8 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from corpuslog.session import path_exists
+
 STORE_SCHEMA = "file_name string, byte_offset bigint, line string"
 BATCH_ROWS = 20_000
 
@@ -84,12 +86,9 @@ def load_log_files(spark: SparkSession, folder: str, store: str) -> DataFrame:
     """Load every ``.gz`` log file under ``folder`` whose name is not yet in
     the store at ``store``, and return the whole store."""
     listing = _listing(spark, folder).dropDuplicates(["file_name"])
-    try:
+    if path_exists(spark, store):
         loaded = spark.read.parquet(store).select("file_name").distinct()
         listing = listing.join(loaded, "file_name", "left_anti")
-    except Exception as err:  # no store before the first load
-        if "PATH_NOT_FOUND" not in str(err) and "UNABLE_TO_INFER_SCHEMA" not in str(err):
-            raise
     # The new paths are part of the listing Spark already holds on the driver.
     new = listing.collect()
     if new:

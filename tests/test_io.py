@@ -124,3 +124,20 @@ def test_gzip_log_loader_offsets_and_reloads(spark, workdir):
                     ("srv/access_log-20130101.gz", 17, "last")]
     again = load_log_files(spark, os.path.join(workdir, "in"), store)
     assert again.count() == 3
+
+
+def test_totals_store_applies_each_file_once(spark, workdir):
+    from corpuslog.plans.totals import apply_log_lines, current_totals
+
+    # Made-up stored log lines from two files.
+    rows = [("a.gz", 0, "1.1.1.1 x"), ("a.gz", 10, "2.2.2.2 y"), ("b.gz", 0, "1.1.1.1 z")]
+    df = spark.createDataFrame(rows, "file_name string, byte_offset long, line string")
+    store = os.path.join(workdir, "totals")
+    apply_log_lines(spark, store, df.where("file_name = 'a.gz'"))
+    apply_log_lines(spark, store, df)
+    apply_log_lines(spark, store, df)
+    got = {r.ip: r.requests for r in current_totals(spark, store).collect()}
+    assert got == {"1.1.1.1": 2, "2.2.2.2": 1}
+    # A version whose applied list never committed is ignored.
+    os.makedirs(os.path.join(store, "v=99", "totals"))
+    assert {r.ip: r.requests for r in current_totals(spark, store).collect()} == got
