@@ -34,6 +34,14 @@ ACCESS_LOG_PATTERN = (
     r"\"([^\"]*)\" \"([^\"]*)\"\z"
 )
 
+# The same, with referer and agent optional: Common Log Format lines parse
+# too, their last two fields NULL.
+COMMON_OR_COMBINED_PATTERN = (
+    r"\A(" + _NOT_WS + r"+) (" + _NOT_WS + r"+) (" + _NOT_WS + r"+) "
+    r"\[([^\]]+)\] \"([^\"]+)\" ([0-9]{3}) (" + _NOT_WS + r"+)"
+    r"(?: \"([^\"]*)\" \"([^\"]*)\")?\z"
+)
+
 # The nine fields of a parsed line, in pattern-group order, with their types.
 ACCESS_LOG_FIELDS = [
     ("ip", "string"),
@@ -112,9 +120,10 @@ _OCTET = r"(25[0-5]|2[0-4][0-9]|[01]?[0-9]?[0-9])"
 _IPV4 = r"^" + r"\.".join([_OCTET] * 4) + r"$"
 
 
-def access_log_matches(line: Column | str) -> Column:
-    """True when the whole line is a Combined Log Format record."""
-    return _col(line).rlike(ACCESS_LOG_PATTERN)
+def access_log_matches(line: Column | str, allow_common: bool = False) -> Column:
+    """True when the whole line is a Combined Log Format record (or, with
+    ``allow_common``, a Common Log Format one)."""
+    return _col(line).rlike(COMMON_OR_COMBINED_PATTERN if allow_common else ACCESS_LOG_PATTERN)
 
 
 def _typed(name: str, raw: Column) -> Column:
@@ -125,16 +134,24 @@ def _typed(name: str, raw: Column) -> Column:
     return raw
 
 
-def access_log_field(line: Column | str, name: str) -> Column:
+def access_log_field(line: Column | str, name: str, allow_common: bool = False) -> Column:
     """One parsed field of the line, NULL when the line does not match.
 
     ``status`` is the three-digit code as INT; ``bytes`` is an INT when its
     text is an optional sign and ASCII digits within the INT range, else NULL.
+    With ``allow_common``, a Common Log Format line parses with NULL
+    ``referer`` and ``agent``.
     """
     c = _col(line)
     names = [n for n, _ in ACCESS_LOG_FIELDS]
-    raw = F.when(access_log_matches(c), F.regexp_extract(c, ACCESS_LOG_PATTERN, names.index(name) + 1))
-    return _typed(name, raw)
+    pattern = COMMON_OR_COMBINED_PATTERN if allow_common else ACCESS_LOG_PATTERN
+    group = names.index(name) + 1
+    raw = F.regexp_extract(c, pattern, group)
+    if allow_common and name in ("referer", "agent"):
+        # An absent optional group and an empty quoted field both extract
+        # as ''; only a full Combined Log Format line has the two fields.
+        raw = F.when(access_log_matches(c), raw)
+    return _typed(name, F.when(access_log_matches(c, allow_common), raw))
 
 
 def matched_access_log_columns(line: Column | str) -> list[Column]:
@@ -148,12 +165,12 @@ def matched_access_log_columns(line: Column | str) -> list[Column]:
     ]
 
 
-def access_log_columns(line: Column | str) -> list[Column]:
+def access_log_columns(line: Column | str, allow_common: bool = False) -> list[Column]:
     """The nine parsed fields as column expressions, aliased, in table order.
 
     Each field runs the pattern once; ``with_access_log_fields`` cuts all
     nine from one match and is the faster way to parse a whole table."""
-    return [access_log_field(line, n).alias(n) for n, _ in ACCESS_LOG_FIELDS]
+    return [access_log_field(line, n, allow_common).alias(n) for n, _ in ACCESS_LOG_FIELDS]
 
 
 def with_access_log_fields(df: DataFrame, col: str, keep: list[str]) -> DataFrame:

@@ -59,15 +59,18 @@ def ip_months(df: DataFrame, col: str = "line", keep: Sequence[str] = LINE_KEY)
     )
 
 
-def parse_access_log(df: DataFrame, col: str = "line", keep: Sequence[str] = LINE_KEY) -> DataFrame:
+def parse_access_log(
+    df: DataFrame, col: str = "line", keep: Sequence[str] = LINE_KEY, allow_common: bool = False
+) -> DataFrame:
     """The nine Combined Log Format fields of every line: ``(*keep, ip,
     ident, user, request_time, request, status, bytes, referer, agent)``.
     A line that does not match as a whole gives NULL in all nine.
 
     Each field is its own expression (the pattern's group), so a query that
     uses two fields evaluates two, and a filter on a field that Spark moves
-    next to the scan stays as cheap as the field itself."""
-    return df.select(*keep, *W.access_log_columns(col))
+    next to the scan stays as cheap as the field itself. ``allow_common``
+    also accepts Common Log Format lines, with NULL referer and agent."""
+    return df.select(*keep, *W.access_log_columns(col, allow_common))
 
 
 def matching_log(df: DataFrame, col: str = "line", keep: Sequence[str] = LINE_KEY) -> DataFrame:

@@ -141,3 +141,18 @@ def test_totals_store_applies_each_file_once(spark, workdir):
     # A version whose applied list never committed is ignored.
     os.makedirs(os.path.join(store, "v=99", "totals"))
     assert {r.ip: r.requests for r in current_totals(spark, store).collect()} == got
+
+
+def test_read_result_text_prunes_buckets(spark, workdir):
+    from corpuslog.sources.results import read_result_text
+
+    df = spark.createDataFrame([("a", 1, 0), ("b", 2, 3), ("c", 3, 3)],
+                               "ip string, requests long, bucket int")
+    out = os.path.join(workdir, "out")
+    write_buckets(df, out, ["ip"], "requests", 4)
+    one = read_result_text(spark, out, bucket=3)
+    assert sorted((r.key, r.value) for r in one.collect()) == [("b", 2), ("c", 3)]
+    plan = one._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters" in plan and "bucket" in plan
+    whole = read_result_text(spark, out)
+    assert whole.count() == 3

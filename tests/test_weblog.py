@@ -141,3 +141,13 @@ def test_field_cuts_equal_pattern_groups(spark):
     assert parsed[lines[9]].status == 200 and parsed[lines[9]].bytes is None
     for i in (3, 4, 5, 6, 7, 10):
         assert parsed[lines[i]].ip is None
+
+
+def test_common_format_lines_parse_when_allowed(spark):
+    df = spark.createDataFrame([("f", 0, LINES[2]), ("f", 1, LINES[1]), ("f", 2, "garbage")],
+                               "file_name string, byte_offset long, line string")
+    got = {r.byte_offset: (r.ip, r.status, r.bytes, r.referer, r.agent)
+           for r in ops.parse_access_log(df, allow_common=True).collect()}
+    assert got == {0: ("10.0.0.10", 200, 1234, None, None),
+                   1: ("10.0.0.1", 404, None, "", "ua"),
+                   2: (None, None, None, None, None)}
