@@ -1,10 +1,17 @@
 """Approximate aggregates with bounded memory: distinct counts, heavy
 hitters and percentiles.
 
-Each is a single Spark aggregate whose per-task state is a fixed-size sketch
-(HyperLogLog++, a frequent-items sketch, a quantile summary); partial
-sketches are merged after the shuffle, so memory does not grow with the data
-and no group is ever gathered whole.
+Each report keeps a fixed-size sketch per task - HyperLogLog for distinct
+counts, a frequent-items sketch for heavy hitters, a KLL quantile sketch for
+percentiles - so memory does not grow with the data and no group is ever
+gathered whole.
+
+The sketches merge in two levels, as a tree: every map task first builds
+one sketch per group, those are merged in ``SKETCH_FAN_IN`` parallel tasks
+keyed by the map task's partition, and only the resulting handful of
+sketches per group meets in a final merge. With a single level, a report
+with few groups (twelve months, one global top list) would send one sketch
+from every map task to a single reducer.
 """
 
 from __future__ import annotations
@@ -12,17 +19,25 @@ from __future__ import annotations
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Relative standard deviation of the distinct-count sketch: 1%, so a 5%
-# error is five standard deviations away.
-DISTINCT_RSD = 0.01
+# First-level merge tasks per group.
+SKETCH_FAN_IN = 64
+# HyperLogLog registers: 2^14, a relative standard error of about 0.8%, so a
+# 5% error is six standard errors away.
+HLL_LG_K = 14
 # Items a frequent-items sketch tracks; its count error is about
 # 3.5 / FREQUENT_ITEMS_TRACKED of all rows.
 FREQUENT_ITEMS_TRACKED = 100_000
-# Quantile summary accuracy: rank error at most n / PERCENTILE_ACCURACY.
-PERCENTILE_ACCURACY = 10_000
+# KLL sketch size: a normalized rank error of about 0.3%.
+KLL_K = 1000
+
+
+def _first_level() -> Column:
+    # Rows of one map task share a partition id, so each task builds a single
+    # sketch per group; the ids spread the first merge over SKETCH_FAN_IN tasks.
+    return (F.spark_partition_id() % F.lit(SKETCH_FAN_IN)).alias("_level")
 
 
 def approx_distinct_by(
@@ -30,9 +45,14 @@ def approx_distinct_by(
 ) -> DataFrame:
     """Per group: exact row count ``rows_name`` and an estimate ``name`` of
     the distinct values of ``col``, as DOUBLE."""
-    return df.groupBy(*by).agg(
-        F.count("*").alias(rows_name),
-        F.approx_count_distinct(col, DISTINCT_RSD).cast("double").alias(name),
+    partial = df.groupBy(*by, _first_level()).agg(
+        F.count("*").alias("_n"), F.hll_sketch_agg(col, HLL_LG_K).alias("_s")
+    )
+    merged = partial.groupBy(*by).agg(
+        F.sum("_n").alias(rows_name), F.hll_union_agg("_s").alias("_s")
+    )
+    return merged.select(
+        *by, rows_name, F.hll_sketch_estimate("_s").cast("double").alias(name)
     )
 
 
@@ -48,12 +68,15 @@ def heavy_hitters(
     """
     k = int(math.ceil(1.0 / may_share)) + 1
     cut = (must_share + may_share) / 2.0
-    summary = df.agg(
+    partial = df.groupBy(_first_level()).agg(
         F.count("*").alias("_n"),
-        F.expr(f"approx_top_k({col}, {k}, {FREQUENT_ITEMS_TRACKED})").alias("_top"),
+        F.expr(f"approx_top_k_accumulate({col}, {FREQUENT_ITEMS_TRACKED})").alias("_s"),
+    )
+    merged = partial.agg(
+        F.sum("_n").alias("_n"), F.expr("approx_top_k_combine(_s)").alias("_s")
     )
     return (
-        summary.select("_n", F.explode("_top").alias("_e"))
+        merged.select("_n", F.explode(F.expr(f"approx_top_k_estimate(_s, {k})")).alias("_e"))
         .where(F.col("_e.count") >= F.col("_n") * F.lit(cut))
         .select(
             F.col("_e.item").alias(name),
@@ -68,8 +91,18 @@ def approx_percentiles(
     """Per group: ``responses``, the exact count of non-NULL ``col`` values,
     and approximate percentiles of them, each one of the group's own values.
     Groups without any value are left out."""
-    p = F.percentile_approx(col, list(quantiles), PERCENTILE_ACCURACY)
-    agg = df.groupBy(by).agg(F.count(col).alias("responses"), p.alias("_p"))
-    return agg.where(F.col("responses") > 0).select(
-        by, "responses", *[F.col("_p")[i].alias(n) for i, n in enumerate(names)]
+    values = F.col(col).cast("long")
+    partial = df.where(F.col(col).isNotNull()).groupBy(by, _first_level()).agg(
+        F.count("*").alias("_n"), F.kll_sketch_agg_bigint(values, KLL_K).alias("_s")
+    )
+    merged = partial.groupBy(by).agg(
+        F.sum("_n").alias("responses"), F.kll_merge_agg_bigint("_s").alias("_s")
+    )
+    return merged.select(
+        by,
+        "responses",
+        *[
+            F.kll_sketch_get_quantile_bigint("_s", F.lit(q)).cast("int").alias(n)
+            for q, n in zip(quantiles, names)
+        ],
     )

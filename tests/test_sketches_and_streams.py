@@ -9,9 +9,9 @@ from corpuslog.plans import sketches, text, weblog
 from corpuslog.streaming import jobs
 
 
-@pytest.fixture(scope="module")
-def sf(data_root):
-    return os.path.join(data_root, "sf0.01")
+@pytest.fixture(scope="module", params=["sf0.01", "odd"])
+def sf(data_root, request):
+    return os.path.join(data_root, request.param)
 
 
 def test_distinct_clients_estimate_within_5_percent(spark, sf):
@@ -95,6 +95,7 @@ def test_stream_ingest_stores_each_line_once(spark, sf, workdir):
     landing = os.path.join(workdir, "landing")
     _landing(spark, lines, landing, 4)
     stored = jobs.ingest_access_log(spark, landing, os.path.join(workdir, "s"))
-    assert stored.count() == stored.select("file_name", "byte_offset").distinct().count() == 18000
+    distinct = lines.select("file_name", "byte_offset").distinct().count()
+    assert stored.count() == stored.select("file_name", "byte_offset").distinct().count() == distinct
     quarantine = spark.read.parquet(os.path.join(workdir, "s", "quarantine"))
     assert quarantine.count() == stored.where(F.col("ip").isNull()).count()
