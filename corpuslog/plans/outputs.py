@@ -91,3 +91,20 @@ CLIENT_TOTALS_UPSERT_DUCKDB = (
     f"(SELECT key AS ip, total AS p FROM ({MERGED_RUN_COUNTS_DUCKDB}) WHERE job = 'ipcount') a FULL OUTER JOIN "
     f"(SELECT ip, requests AS n FROM ({CLIENT_REQUEST_COUNTS_DUCKDB})) b USING (ip)"
 )
+RUN_COMPARISON_DUCKDB = (
+    "WITH runs AS (SELECT DISTINCT run_id FROM result_files WHERE job = 'ipcount' ORDER BY run_id LIMIT 2), "
+    "ab AS (SELECT min(run_id) AS a, max(run_id) AS b FROM runs), "
+    "lines AS (SELECT run_id, part_file, line_no, any_value(line) AS line FROM result_files "
+    "WHERE run_id IN (SELECT run_id FROM runs) GROUP BY run_id, part_file, line_no), "
+    "kv AS (SELECT run_id, part_file, line_no, "
+    "CASE WHEN strpos(line, chr(9)) > 0 THEN substr(line, 1, strpos(line, chr(9)) - 1) ELSE line END AS key, "
+    "CASE WHEN strpos(line, chr(9)) > 0 THEN substr(line, strpos(line, chr(9)) + 1) END AS value FROM lines), "
+    "firsts AS (SELECT run_id, key, value FROM (SELECT *, row_number() OVER "
+    "(PARTITION BY run_id, key ORDER BY part_file, line_no) AS pos FROM kv) WHERE pos = 1), "
+    "a AS (SELECT key, value AS value_a FROM firsts WHERE run_id = (SELECT a FROM ab)), "
+    "b AS (SELECT key, value AS value_b FROM firsts WHERE run_id = (SELECT b FROM ab)) "
+    "SELECT coalesce(a.key, b.key) AS key, value_a, value_b, "
+    "CASE WHEN a.key IS NULL THEN 'only_b' WHEN b.key IS NULL THEN 'only_a' "
+    "WHEN value_a IS NOT DISTINCT FROM value_b THEN 'same' ELSE 'changed' END AS outcome "
+    "FROM a FULL OUTER JOIN b ON a.key = b.key"
+)

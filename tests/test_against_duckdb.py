@@ -58,6 +58,7 @@ CASES = [
     (outputs.merge_counts, outputs.MERGED_RUN_COUNTS_DUCKDB),
     (outputs.read_results, outputs.OUTPUT_LINES_DUCKDB),
     (outputs.ip_totals_upsert, outputs.CLIENT_TOTALS_UPSERT_DUCKDB),
+    (outputs.compare_runs, outputs.RUN_COMPARISON_DUCKDB),
 ]
 
 
