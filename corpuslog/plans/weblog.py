@@ -35,12 +35,12 @@ def ip_count_combiner_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """The client request count formed as partial counts per stored log
     file, then summed per client - the combiner's two steps made explicit.
 
-    Repeats of a line share its file, so each file's partial count can drop
-    them on its own; the rows equal ``ip_count_job`` whatever the split."""
-    ips = ops.client_ips(_lines(spark, data_dir))
-    partial = ips.groupBy("file_name", "ip").agg(
-        F.count_distinct("byte_offset").alias("requests")
-    )
+    Repeats are removed first, on the line key, which spreads evenly; the
+    per-file counts are then combined inside each partition before their
+    shuffle, so even a busy client in a very large file never sends all its
+    lines to one task. The rows equal ``ip_count_job`` whatever the split."""
+    ips = ops.once_per_line(ops.client_ips(_lines(spark, data_dir)))
+    partial = ips.groupBy("file_name", "ip").agg(F.count("*").alias("requests"))
     return partial.groupBy("ip").agg(F.sum("requests").alias("requests"))
 
 
