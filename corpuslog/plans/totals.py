@@ -3,11 +3,12 @@
 The store at ``store`` holds numbered versions ``v=N``; each version has the
 totals (``ip, requests``) and the names of every log file applied so far.
 Applying new log lines writes version N+1 from version N: files already
-applied are skipped, the rest are counted and merged with the totals. The
-list of applied files is written last, and a version counts only once that
-write has committed, so a run that stops half-way leaves the current
-version untouched and a rerun does the same work again - no file is counted
-twice and none is lost.
+applied are skipped, the rest are counted and merged with the totals. Each
+attempt writes its own folder ``v=N/attempt=<id>``, the list of applied
+files last, and an attempt counts only once that write has committed. A run
+that stops half-way leaves the current version as it was, and a rerun does
+the same work again in a new attempt - no file is counted twice, none is
+lost, and nothing is overwritten.
 """
 
 from __future__ import annotations
@@ -17,24 +18,27 @@ from pyspark.sql import functions as F
 
 from corpuslog.operators import outputs as ops
 from corpuslog.operators import weblog as log_ops
-from corpuslog.session import list_names, path_exists
+from corpuslog.session import committed_folders, new_attempt
 
 
-def _versions(spark: SparkSession, store: str) -> list[int]:
-    done = []
-    for name in list_names(spark, store):
-        if name.startswith("v=") and name[2:].isdigit():
-            if path_exists(spark, f"{store}/{name}/applied/_SUCCESS"):
-                done.append(int(name[2:]))
-    return sorted(done)
+def _latest(spark: SparkSession, store: str) -> tuple[int, str] | None:
+    """Number and folder of the newest version with a committed attempt."""
+    best: tuple[int, str] | None = None
+    for applied in committed_folders(spark, f"{store}/v=*/attempt=*/applied"):
+        attempt = applied.rsplit("/", 1)[0]
+        version = attempt.rsplit("/", 2)[-2]
+        number = int(version[2:]) if version[2:].isdigit() else -1
+        if best is None or number > best[0]:
+            best = (number, attempt)
+    return best
 
 
 def current_totals(spark: SparkSession, store: str) -> DataFrame:
     """The latest committed totals ``(ip, requests)``; empty before the first run."""
-    versions = _versions(spark, store)
-    if not versions:
+    latest = _latest(spark, store)
+    if latest is None:
         return spark.createDataFrame([], "ip string, requests bigint")
-    return spark.read.parquet(f"{store}/v={versions[-1]}/totals")
+    return spark.read.parquet(f"{latest[1]}/totals")
 
 
 def apply_log_lines(spark: SparkSession, store: str, lines: DataFrame) -> DataFrame:
@@ -45,10 +49,10 @@ def apply_log_lines(spark: SparkSession, store: str, lines: DataFrame) -> DataFr
     The prior totals are read from the latest committed version, the new
     version is written beside it, and only then does it become current.
     """
-    versions = _versions(spark, store)
+    latest = _latest(spark, store)
     prior = current_totals(spark, store)
-    if versions:
-        applied = spark.read.parquet(f"{store}/v={versions[-1]}/applied")
+    if latest is not None:
+        applied = spark.read.parquet(f"{latest[1]}/applied")
         lines = lines.join(applied, "file_name", "left_anti")
     else:
         applied = spark.createDataFrame([], "file_name string")
@@ -57,11 +61,11 @@ def apply_log_lines(spark: SparkSession, store: str, lines: DataFrame) -> DataFr
         prior.withColumnRenamed("requests", "prior_requests"),
         new.withColumnRenamed("requests", "new_requests"),
     )
-    target = f"{store}/v={(versions[-1] + 1) if versions else 0}"
-    merged.select("ip", F.col("total_requests").alias("requests")).write.mode("overwrite").parquet(
-        f"{target}/totals"
-    )
-    applied.unionByName(lines.select("file_name")).distinct().write.mode("overwrite").parquet(
+    target = f"{store}/v={(latest[0] + 1) if latest else 0}/{new_attempt()}"
+    merged.select("ip", F.col("total_requests").alias("requests")).write.mode(
+        "errorifexists"
+    ).parquet(f"{target}/totals")
+    applied.unionByName(lines.select("file_name")).distinct().write.mode("errorifexists").parquet(
         f"{target}/applied"
     )
     return merged

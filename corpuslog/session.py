@@ -52,3 +52,20 @@ def list_names(spark: SparkSession, path: str) -> list[str]:
     hpath = jvm.org.apache.hadoop.fs.Path(path)
     fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
     return [st.getPath().getName() for st in fs.listStatus(hpath)]
+
+
+def committed_folders(spark: SparkSession, pattern: str) -> list[str]:
+    """Folders matching the glob ``pattern`` whose Spark write committed,
+    that is, that hold a ``_SUCCESS`` marker."""
+    jvm = spark.sparkContext._jvm
+    glob = jvm.org.apache.hadoop.fs.Path(f"{pattern}/_SUCCESS")
+    fs = glob.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    found = fs.globStatus(glob)
+    if found is None:
+        return []
+    return sorted(st.getPath().getParent().toString() for st in found)
+
+
+def new_attempt() -> str:
+    """A fresh folder name for one attempt at writing a batch or version."""
+    return f"attempt={uuid.uuid4().hex}"

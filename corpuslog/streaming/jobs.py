@@ -2,9 +2,11 @@
 
 Sources are folders that new files land in (Parquet line files, or
 ``.tar.gz`` archives). Every job keeps its progress in a checkpoint folder
-below the state folder it is given, and writes each micro-batch's output
-to ``<sink>/batch_id=N`` with overwrite, so a batch replayed after a failure
-replaces its own earlier attempt: output is exactly once across stops.
+below the state folder it is given, and writes each micro-batch's output to
+a new folder ``<sink>/batch_id=N/attempt=<id>``. A batch replayed after a
+failure writes a second attempt with the same rows; readers take one
+committed attempt per batch, so output is exactly once across stops and
+nothing is ever deleted or overwritten.
 
 Stored log lines may arrive more than once. Streaming ``dropDuplicates`` on
 the line key keeps the keys already seen in the state store; the jobs ask
@@ -27,6 +29,7 @@ from pyspark.sql.types import StructType
 from corpuslog.functions import weblog as W
 from corpuslog.operators import text as text_ops
 from corpuslog.operators import weblog as log_ops
+from corpuslog.session import committed_folders, new_attempt
 from corpuslog.sources.archives import archive_lines, corrupt_archives
 
 STATE_STORE_CONF = "spark.sql.streaming.stateStore.providerClass"
@@ -77,16 +80,34 @@ def _run(
     query.awaitTermination()
 
 
+def _write_attempt(batch: DataFrame, sink: str, batch_id: int) -> None:
+    batch.write.mode("errorifexists").parquet(f"{sink}/batch_id={batch_id}/{new_attempt()}")
+
+
 def _batch_writer(sink: str) -> Callable[[DataFrame, int], None]:
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{sink}/batch_id={batch_id}")
+        _write_attempt(batch, sink, batch_id)
 
     return write
 
 
+def read_batches(spark: SparkSession, sink: str) -> DataFrame:
+    """Rows written to ``sink``, one committed attempt per batch, with
+    ``batch_id``."""
+    chosen: dict[str, str] = {}
+    for folder in committed_folders(spark, f"{sink}/batch_id=*/attempt=*"):
+        batch = folder.rsplit("/", 2)[-2]
+        chosen.setdefault(batch, folder)
+    return (
+        spark.read.option("basePath", sink)
+        .parquet(*chosen.values())
+        .drop("attempt")
+    )
+
+
 def latest_totals(spark: SparkSession, sink: str, keys: Sequence[str], values: Sequence[str]) -> DataFrame:
     """Current result of an update-mode job: per key, the row of the newest batch."""
-    updates = spark.read.parquet(sink)
+    updates = read_batches(spark, sink)
     newest = updates.groupBy(*keys).agg(
         F.max_by(F.struct(*values), "batch_id").alias("_v")
     )
@@ -181,14 +202,14 @@ def ingest_access_log(
 
     def write(batch: DataFrame, batch_id: int) -> None:
         batch.persist()
-        batch.drop("line").write.mode("overwrite").parquet(f"{store}/batch_id={batch_id}")
-        batch.where(F.col("ip").isNull()).select(*log_ops.LINE_KEY, "line").write.mode(
-            "overwrite"
-        ).parquet(f"{quarantine}/batch_id={batch_id}")
+        _write_attempt(batch.drop("line"), store, batch_id)
+        _write_attempt(
+            batch.where(F.col("ip").isNull()).select(*log_ops.LINE_KEY, "line"), quarantine, batch_id
+        )
         batch.unpersist()
 
     _run(parsed, state_dir, write)
-    return spark.read.parquet(store).drop("batch_id")
+    return read_batches(spark, store).drop("batch_id")
 
 
 def ingest_archives(spark: SparkSession, source: str, state_dir: str) -> DataFrame:
@@ -211,12 +232,12 @@ def ingest_archives(spark: SparkSession, source: str, state_dir: str) -> DataFra
 
     def write(batch: DataFrame, batch_id: int) -> None:
         batch.persist()
-        archive_lines(batch).write.mode("overwrite").parquet(f"{table}/batch_id={batch_id}")
-        corrupt_archives(batch).write.mode("overwrite").parquet(f"{corrupt}/batch_id={batch_id}")
+        _write_attempt(archive_lines(batch), table, batch_id)
+        _write_attempt(corrupt_archives(batch), corrupt, batch_id)
         batch.unpersist()
 
     _run(files, state_dir, write)
-    return spark.read.parquet(table).drop("batch_id")
+    return read_batches(spark, table).drop("batch_id")
 
 
 # DuckDB statement of the final result of ``daily_requests_on_time`` over

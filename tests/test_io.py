@@ -139,7 +139,7 @@ def test_totals_store_applies_each_file_once(spark, workdir):
     got = {r.ip: r.requests for r in current_totals(spark, store).collect()}
     assert got == {"1.1.1.1": 2, "2.2.2.2": 1}
     # A version whose applied list never committed is ignored.
-    os.makedirs(os.path.join(store, "v=99", "totals"))
+    os.makedirs(os.path.join(store, "v=99", "attempt=x", "totals"))
     assert {r.ip: r.requests for r in current_totals(spark, store).collect()} == got
 
 
