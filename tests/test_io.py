@@ -156,3 +156,22 @@ def test_read_result_text_prunes_buckets(spark, workdir):
     assert "PartitionFilters" in plan and "bucket" in plan
     whole = read_result_text(spark, out)
     assert whole.count() == 3
+
+
+def test_sql_tables_over_raw_files(spark, workdir):
+    from corpuslog.sources.tables import create_log_table
+
+    corpus = os.path.join(workdir, "corpus")
+    os.makedirs(corpus)
+    with open(os.path.join(corpus, "t.txt"), "w") as f:
+        f.write("The cat the\nCAT, dog\n")
+    got = [(r.word, r.freq) for r in text_plans.top_words_from_table(spark, "corpus_t1", corpus).collect()]
+    assert got == [("the", 2), ("cat", 1), ("dog", 1)]
+    logs = os.path.join(workdir, "logs")
+    os.makedirs(logs)
+    # Made-up log lines, one unparsable.
+    with open(os.path.join(logs, "access.log"), "w") as f:
+        f.write('1.1.1.1 - - [01/Jan/2013:00:00:00 +0000] "GET / HTTP/1.1" 404 5 "-" "ua"\nbad line\n')
+    create_log_table(spark, "access_log_t1", logs)
+    rows = spark.sql("SELECT ip, status FROM access_log_t1 ORDER BY ip NULLS LAST").collect()
+    assert [(r.ip, r.status) for r in rows] == [("1.1.1.1", 404), (None, None)]
