@@ -114,8 +114,22 @@ def latest_totals(spark: SparkSession, sink: str, keys: Sequence[str], values: S
     return newest.select(*keys, *[F.col(f"_v.{v}").alias(v) for v in values])
 
 
-def _distinct_log_lines(stream: DataFrame) -> DataFrame:
-    return stream.dropDuplicates(log_ops.LINE_KEY)
+def _distinct_log_lines(stream: DataFrame, redelivery_window: str | None = None) -> DataFrame:
+    """Each stored line once, however often it arrives.
+
+    By default every line key seen is kept in the state store. With
+    ``redelivery_window`` (such as ``"7 days"``), a key is kept only that
+    long after its first arrival - measured on the stream's own clock, so a
+    line's age relative to its request plays no part - which bounds the
+    state for a feed that re-delivers within that window."""
+    if redelivery_window is None:
+        return stream.dropDuplicates(log_ops.LINE_KEY)
+    return (
+        stream.withColumn("_arrival", F.current_timestamp())
+        .withWatermark("_arrival", redelivery_window)
+        .dropDuplicatesWithinWatermark(log_ops.LINE_KEY)
+        .drop("_arrival")
+    )
 
 
 def count_clients(
@@ -159,18 +173,28 @@ def count_words(
 
 # Lines loaded more than this long after their request instant are late.
 ON_TIME_SECONDS = 48 * 3600
+# How long the daily job remembers a line key to drop its re-deliveries.
+REDELIVERY_WINDOW = "7 days"
 
 
 def daily_requests_on_time(
-    spark: SparkSession, source: str, state_dir: str, files_per_batch: int = FILES_PER_BATCH
+    spark: SparkSession,
+    source: str,
+    state_dir: str,
+    files_per_batch: int = FILES_PER_BATCH,
+    redelivery_window: str | None = REDELIVERY_WINDOW,
 ) -> DataFrame:
     """Requests per UTC day of the request instant, split into lines stored
     at most 48 hours after their request (``requests``) and later ones
     (``late``). Lateness is judged per line from its own load stamp, so the
     result does not depend on the order or batching in which lines arrive;
-    the only state kept per day is two counters."""
+    the only state kept per day is two counters. Line keys are remembered
+    for ``redelivery_window`` of stream time (``None`` keeps them all), so
+    memory stays bounded however late lines arrive."""
     _use_rocksdb(spark)
-    lines = _distinct_log_lines(line_stream(spark, source, ACCESS_LINES_SCHEMA, files_per_batch))
+    lines = _distinct_log_lines(
+        line_stream(spark, source, ACCESS_LINES_SCHEMA, files_per_batch), redelivery_window
+    )
     parsed = log_ops.parse_access_log(lines, keep=[*log_ops.LINE_KEY, "loaded_at"])
     epoch = W.request_epoch_seconds("request_time")
     timed = parsed.where(F.col("ip").isNotNull()).select(

@@ -99,3 +99,15 @@ def test_stream_ingest_stores_each_line_once(spark, sf, workdir):
     assert stored.count() == stored.select("file_name", "byte_offset").distinct().count() == distinct
     quarantine = spark.read.parquet(os.path.join(workdir, "s", "quarantine"))
     assert quarantine.count() == stored.where(F.col("ip").isNull()).count()
+
+
+def test_daily_on_time_counts_in_small_batches(spark, sf, workdir):
+    lines = spark.read.parquet(os.path.join(sf, "access_lines.parquet"))
+    landing = os.path.join(workdir, "landing")
+    _landing(spark, lines, landing, 4)
+    small = {r.day: (r.requests, r.late) for r in
+             jobs.daily_requests_on_time(spark, landing, os.path.join(workdir, "a"), files_per_batch=1).collect()}
+    exact = {r.day: (r.requests, r.late) for r in
+             jobs.daily_requests_on_time(spark, landing, os.path.join(workdir, "b"),
+                                         redelivery_window=None).collect()}
+    assert small == exact and sum(r + l for r, l in exact.values()) > 0
