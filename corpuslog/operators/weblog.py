@@ -3,10 +3,10 @@ reports over the parsed log.
 
 Stored log rows may repeat: a file's closing lines are sometimes stored
 twice. A line is identified by ``(file_name, byte_offset)``, and every
-operator here counts each line once. ``distinct_lines`` projects the columns
-a job needs *before* removing repeats, so the shuffle that finds the repeats
-carries only those columns, and Spark removes repeats inside each partition
-before anything crosses the network.
+operator here counts each line once. Jobs project the columns they need
+*before* removing repeats (``once_per_line``), so the shuffle that finds the
+repeats carries only those columns, and Spark removes repeats inside each
+partition before anything crosses the network.
 """
 
 from __future__ import annotations
@@ -112,21 +112,6 @@ def _once(log: DataFrame, *cols: Column | str) -> DataFrame:
     return once_per_line(log.select(*LINE_KEY, *cols)).drop(*LINE_KEY)
 
 
-def log_lines(access_lines: DataFrame) -> DataFrame:
-    """Distinct stored lines: ``(file_name, byte_offset, line)``."""
-    return distinct_lines(access_lines, "line")
-
-
-def parsed_log(access_lines: DataFrame) -> DataFrame:
-    """The parsed access log, one row per distinct stored line.
-
-    The line is parsed before repeats are removed, so only parsed fields
-    cross the shuffle, and repeats are removed by key: a query over this
-    table that uses a few fields computes and shuffles only those.
-    """
-    return parse_access_log(access_lines).dropDuplicates(LINE_KEY)
-
-
 def ip_count(access_lines: DataFrame) -> DataFrame:
     """Requests per client field over distinct non-blank lines: ``(ip, requests)``."""
     ips = once_per_line(client_ips(access_lines))
