@@ -476,3 +476,21 @@ DEDUPED_LINES_DUCKDB = (
     "count(*)::BIGINT AS copies FROM access_lines GROUP BY file_name, byte_offset"
 )
 STORED_LINES_DUCKDB = "SELECT DISTINCT file_name, byte_offset, line FROM access_lines"
+
+
+def status_distribution_common(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Requests per status when Common Log Format lines (no referer and
+    agent) parse as well; lines of neither format stay under NULL. Shows how
+    much of the feed the strict Combined format leaves unparsed."""
+    log = ops.parse_access_log(_lines(spark, data_dir), allow_common=True)
+    return ops.status_distribution(log)
+
+
+_DUCK_COMMON_PATTERN = (
+    f'({_NW}+) ({_NW}+) ({_NW}+) \\[([^\\]]+)\\] "([^"]+)" ([0-9]{{3}}) ({_NW}+)( "([^"]*)" "([^"]*)")?'
+)
+STATUS_TOTALS_COMMON_DUCKDB = (
+    "SELECT CASE WHEN regexp_full_match(line, '" + _DUCK_COMMON_PATTERN + "') "
+    "THEN CAST(regexp_extract(line, '" + _DUCK_COMMON_PATTERN + "', 6) AS INTEGER) END AS status, "
+    f"count(*)::BIGINT AS total FROM ({_DUCK_LINES}) GROUP BY 1"
+)

@@ -19,6 +19,7 @@ CASES = [
     (weblog.top_ips_sql, weblog.TOP_CLIENTS_PARSED_DUCKDB),
     (weblog.status_distribution_sql, weblog.STATUS_TOTALS_DUCKDB),
     (weblog.top_404_sql, weblog.TOP_404_PAIRS_DUCKDB),
+    (weblog.status_distribution_common, weblog.STATUS_TOTALS_COMMON_DUCKDB),
     (weblog.top_clients_raw, weblog.TOP_CLIENTS_RAW_DUCKDB),
     (weblog.requests_by_month_status, weblog.MONTH_STATUS_COUNTS_DUCKDB),
     (weblog.client_error_rates, weblog.CLIENT_ERROR_RATES_DUCKDB),
