@@ -24,13 +24,13 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import IntegerType, StructType
 
 from corpuslog.functions import weblog as W
 from corpuslog.operators import text as text_ops
 from corpuslog.operators import weblog as log_ops
 from corpuslog.session import committed_folders, new_attempt
-from corpuslog.sources.archives import archive_lines, corrupt_archives
+from corpuslog.sources.archives import LINE_SCHEMA, archive_lines, corrupt_archives
 
 STATE_STORE_CONF = "spark.sql.streaming.stateStore.providerClass"
 ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -91,13 +91,16 @@ def _batch_writer(sink: str) -> Callable[[DataFrame, int], None]:
     return write
 
 
-def read_batches(spark: SparkSession, sink: str) -> DataFrame:
+def read_batches(spark: SparkSession, sink: str, schema: StructType) -> DataFrame:
     """Rows written to ``sink``, one committed attempt per batch, with
-    ``batch_id``."""
+    ``batch_id``; empty, with ``schema``, before the first batch."""
     chosen: dict[str, str] = {}
     for folder in committed_folders(spark, f"{sink}/batch_id=*/attempt=*"):
         batch = folder.rsplit("/", 2)[-2]
         chosen.setdefault(batch, folder)
+    if not chosen:
+        empty = StructType(list(schema.fields)).add("batch_id", IntegerType())
+        return spark.createDataFrame([], empty)
     return (
         spark.read.option("basePath", sink)
         .parquet(*chosen.values())
@@ -105,9 +108,12 @@ def read_batches(spark: SparkSession, sink: str) -> DataFrame:
     )
 
 
-def latest_totals(spark: SparkSession, sink: str, keys: Sequence[str], values: Sequence[str]) -> DataFrame:
-    """Current result of an update-mode job: per key, the row of the newest batch."""
-    updates = read_batches(spark, sink)
+def latest_totals(
+    spark: SparkSession, sink: str, keys: Sequence[str], values: Sequence[str], schema: StructType
+) -> DataFrame:
+    """Current result of an update-mode job with output ``schema``: per key,
+    the row of the newest batch."""
+    updates = read_batches(spark, sink, schema)
     newest = updates.groupBy(*keys).agg(
         F.max_by(F.struct(*values), "batch_id").alias("_v")
     )
@@ -141,7 +147,7 @@ def count_clients(
     lines = _distinct_log_lines(line_stream(spark, source, ACCESS_LINES_SCHEMA, files_per_batch))
     counts = log_ops.client_ips(lines).groupBy("ip").agg(F.count("*").alias("requests"))
     _run(counts, state_dir, _batch_writer(f"{state_dir}/updates"), "update")
-    return latest_totals(spark, f"{state_dir}/updates", ["ip"], ["requests"])
+    return latest_totals(spark, f"{state_dir}/updates", ["ip"], ["requests"], counts.schema)
 
 
 def count_month_status(
@@ -157,7 +163,9 @@ def count_month_status(
         .agg(F.count("*").alias("requests"))
     )
     _run(counts, state_dir, _batch_writer(f"{state_dir}/updates"), "update")
-    return latest_totals(spark, f"{state_dir}/updates", ["month", "status"], ["requests"])
+    return latest_totals(
+        spark, f"{state_dir}/updates", ["month", "status"], ["requests"], counts.schema
+    )
 
 
 def count_words(
@@ -168,7 +176,7 @@ def count_words(
     lines = line_stream(spark, source, CORPUS_LINES_SCHEMA, files_per_batch)
     counts = text_ops.word_count(lines)
     _run(counts, state_dir, _batch_writer(f"{state_dir}/updates"), "update")
-    return latest_totals(spark, f"{state_dir}/updates", ["word"], ["count"])
+    return latest_totals(spark, f"{state_dir}/updates", ["word"], ["count"], counts.schema)
 
 
 # Lines loaded more than this long after their request instant are late.
@@ -209,7 +217,9 @@ def daily_requests_on_time(
         F.count(F.when(~on_time, 1)).alias("late"),
     )
     _run(counts, state_dir, _batch_writer(f"{state_dir}/updates"), "update")
-    return latest_totals(spark, f"{state_dir}/updates", ["day"], ["requests", "late"])
+    return latest_totals(
+        spark, f"{state_dir}/updates", ["day"], ["requests", "late"], counts.schema
+    )
 
 
 def ingest_access_log(
@@ -233,7 +243,7 @@ def ingest_access_log(
         batch.unpersist()
 
     _run(parsed, state_dir, write)
-    return read_batches(spark, store).drop("batch_id")
+    return read_batches(spark, store, parsed.drop("line").schema).drop("batch_id")
 
 
 def ingest_archives(spark: SparkSession, source: str, state_dir: str) -> DataFrame:
@@ -261,7 +271,7 @@ def ingest_archives(spark: SparkSession, source: str, state_dir: str) -> DataFra
         batch.unpersist()
 
     _run(files, state_dir, write)
-    return read_batches(spark, table).drop("batch_id")
+    return read_batches(spark, table, StructType.fromDDL(LINE_SCHEMA)).drop("batch_id")
 
 
 # DuckDB statement of the final result of ``daily_requests_on_time`` over

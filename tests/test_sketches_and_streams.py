@@ -111,3 +111,10 @@ def test_daily_on_time_counts_in_small_batches(spark, sf, workdir):
              jobs.daily_requests_on_time(spark, landing, os.path.join(workdir, "b"),
                                          redelivery_window=None).collect()}
     assert small == exact and sum(r + l for r, l in exact.values()) > 0
+
+
+def test_stream_over_an_empty_folder_gives_no_rows(spark, workdir):
+    landing = os.path.join(workdir, "landing")
+    os.makedirs(landing)
+    got = jobs.count_clients(spark, landing, os.path.join(workdir, "s"))
+    assert got.columns == ["ip", "requests"] and got.count() == 0
