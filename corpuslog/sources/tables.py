@@ -54,7 +54,12 @@ def distinct_access_lines(spark: SparkSession, data_dir: str) -> DataFrame:
         narrow = df.rdd.getNumPartitions() < target
     except Exception:
         return df
-    return df.dropDuplicates(["file_name", "byte_offset"]) if narrow else df
+    if not narrow:
+        return df
+    # Hash-spread first, so the single scan task only reads and ships rows;
+    # the repeat removal then runs on every core without another shuffle.
+    keys = ["file_name", "byte_offset"]
+    return df.repartition(target, *keys).dropDuplicates(keys)
 
 
 def corpus_lines(spark: SparkSession, data_dir: str) -> DataFrame:
