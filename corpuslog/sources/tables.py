@@ -68,8 +68,11 @@ def corpus_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def corpus_archives(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Uploaded corpus archives: ``archive_name, archive, uploaded_at``."""
-    return read_table(spark, data_dir, "corpus_archives")
+    """Uploaded corpus archives: ``archive_name, archive, uploaded_at``.
+
+    Archives are unpacked one per Python call, so a table that scans as a
+    single split is spread first and its archives unpack in parallel."""
+    return spread_narrow_scan(read_table(spark, data_dir, "corpus_archives"), ["archive_name"])
 
 
 def result_files(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -19,9 +19,12 @@ def spark():
         .config("spark.sql.session.timeZone", "UTC")
     )
     session = builder.getOrCreate()
-    session.sparkContext.setLogLevel("ERROR")
     if not session.conf.get("spark.checkpoint.dir", None):
-        session.conf.set("spark.checkpoint.dir", tempfile.mkdtemp(prefix="corpuslog-test-"))
+        # The checkpoint folder is fixed when the session starts.
+        session.stop()
+        builder = builder.config("spark.checkpoint.dir", tempfile.mkdtemp(prefix="corpuslog-test-"))
+        session = builder.getOrCreate()
+    session.sparkContext.setLogLevel("ERROR")
     yield session
 
 
