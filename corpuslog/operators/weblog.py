@@ -90,11 +90,6 @@ def parse_access_log_table(
     return W.with_access_log_fields(df, col, list(keep))
 
 
-def log_lines(access_lines: DataFrame) -> DataFrame:
-    """Distinct stored lines: ``(file_name, byte_offset, line)``."""
-    return distinct_lines(access_lines, "line")
-
-
 def parsed_log(access_lines: DataFrame) -> DataFrame:
     """The parsed access log, one row per distinct stored line.
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from corpuslog.functions.weblog import ACCESS_LOG_FIELDS, access_log_columns
+from corpuslog.functions.weblog import access_log_columns
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -106,5 +106,3 @@ def create_log_table(spark: SparkSession, name: str, path: str) -> DataFrame:
     parsed.createOrReplaceTempView(name)
     return parsed
 
-
-ACCESS_LOG_SCHEMA = ", ".join(f"{n} {t}" for n, t in ACCESS_LOG_FIELDS)
