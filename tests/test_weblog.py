@@ -151,3 +151,18 @@ def test_common_format_lines_parse_when_allowed(spark):
     assert got == {0: ("10.0.0.10", 200, 1234, None, None),
                    1: ("10.0.0.1", 404, None, "", "ua"),
                    2: (None, None, None, None, None)}
+
+
+def test_merging_shard_counts_equals_whole_count(spark, data_root):
+    import os
+
+    from corpuslog.operators.results import merge_counts
+
+    lines = spark.read.parquet(os.path.join(data_root, "sf0.01", "access_lines.parquet"))
+    # Shards by file, so every line and its repeats fall in one shard.
+    shards = [lines.where(f"abs(hash(file_name)) % 3 = {i}") for i in range(3)]
+    merged = merge_counts([ops.ip_count(s) for s in shards], ["ip"], "requests")
+    whole = ops.ip_count(lines)
+    assert sorted(map(tuple, merged.collect())) == sorted(map(tuple, whole.collect()))
+    spread = ops.ip_count(lines.repartition(7))
+    assert sorted(map(tuple, spread.collect())) == sorted(map(tuple, whole.collect()))
