@@ -84,7 +84,12 @@ def _listing(spark: SparkSession, folder: str) -> DataFrame:
 
 def load_log_files(spark: SparkSession, folder: str, store: str) -> DataFrame:
     """Load every ``.gz`` log file under ``folder`` whose name is not yet in
-    the store at ``store``, and return the whole store."""
+    the store at ``store``, and return the whole store. A folder that does
+    not exist yet holds nothing to load."""
+    if not path_exists(spark, folder):
+        if not path_exists(spark, store):
+            return spark.createDataFrame([], STORE_SCHEMA)
+        return spark.read.parquet(store).select("file_name", "byte_offset", "line")
     listing = _listing(spark, folder).dropDuplicates(["file_name"])
     if path_exists(spark, store):
         loaded = spark.read.parquet(store).select("file_name").distinct()

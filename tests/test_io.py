@@ -175,3 +175,8 @@ def test_sql_tables_over_raw_files(spark, workdir):
     create_log_table(spark, "access_log_t1", logs)
     rows = spark.sql("SELECT ip, status FROM access_log_t1 ORDER BY ip NULLS LAST").collect()
     assert [(r.ip, r.status) for r in rows] == [("1.1.1.1", 404), (None, None)]
+
+
+def test_gzip_log_loader_with_no_incoming_folder(spark, workdir):
+    got = load_log_files(spark, os.path.join(workdir, "none"), os.path.join(workdir, "store"))
+    assert got.count() == 0 and got.columns == ["file_name", "byte_offset", "line"]
