@@ -75,7 +75,7 @@ def first_field(trimmed_line: Column | str) -> Column:
 # line, in one match: three fields and their separators, then the fourth
 # field's first piece, a '/', and the piece after it.
 _MONTH_PIECE = (
-    r"^(?:" + _NOT_WS + r"+[ \t\n\x0B\f\r]+){3}[^ \t\n\x0B\f\r/]*/([^ \t\n\x0B\f\r/]*)"
+    r"^(?:" + _NOT_WS + r"+" + WHITESPACE_RUN + r"){3}[^ \t\n\x0B\f\r/]*/([^ \t\n\x0B\f\r/]*)"
 )
 
 

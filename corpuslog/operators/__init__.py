@@ -1,0 +1 @@
+"""``DataFrame -> DataFrame`` transforms; none triggers an action."""

@@ -1,0 +1 @@
+"""Structured Streaming versions of the counting and loading jobs."""
