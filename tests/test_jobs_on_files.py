@@ -97,3 +97,28 @@ def test_quarantine_and_deduplicated_store(spark, data_root, workdir):
     raw = spark.read.parquet(os.path.join(sf, "access_lines.parquet"))
     assert store.count() == raw.select("file_name", "byte_offset").distinct().count()
     assert store.agg({"copies": "sum"}).first()[0] == raw.count()
+
+
+def test_plain_gzip_and_archive_give_the_same_lines(spark, workdir):
+    content = "first line\nsecond\tline\n\nlast"
+    plain, packed, archived = (os.path.join(workdir, d) for d in ("plain", "gz", "tar"))
+    for d in (plain, packed, archived):
+        os.makedirs(d)
+    with open(os.path.join(plain, "t.txt"), "w") as f:
+        f.write(content)
+    with gzip.open(os.path.join(packed, "t.txt.gz"), "wt") as f:
+        f.write(content)
+    buf = io.BytesIO()
+    with tarfile.open(fileobj=buf, mode="w:gz") as tar:
+        data = content.encode()
+        info = tarfile.TarInfo("root/t.txt")
+        info.size = len(data)
+        tar.addfile(info, io.BytesIO(data))
+    with open(os.path.join(archived, "t.tar.gz"), "wb") as f:
+        f.write(buf.getvalue())
+    from corpuslog.sources.lines import read_lines
+
+    a = sorted(r.line for r in read_lines(spark, plain).collect())
+    b = sorted(r.line for r in read_lines(spark, packed).collect())
+    c = sorted(r.line for r in read_archives(spark, archived).collect())
+    assert a == b == c == sorted(content.split("\n"))
