@@ -13,23 +13,27 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
 
 
+def _is_narrow(df: DataFrame) -> bool:
+    """Whether ``df`` scans in fewer splits than the cluster has cores."""
+    try:
+        return df.rdd.getNumPartitions() < df.sparkSession.sparkContext.defaultParallelism
+    except Exception:
+        return False
+
+
 def spread_narrow_scan(df: DataFrame, keys: list[str]) -> DataFrame:
-    """Hash-partition ``df`` on ``keys`` when its scan has fewer partitions
-    than the cluster has cores.
+    """Hash-partition ``df`` on ``keys`` when its scan has fewer splits than
+    the cluster has cores.
 
     A small table stored as one Parquet row group is scanned by one task,
-    which would then do all per-line work alone. Spreading it on the line
-    key lets that work run on every core, and the line-key deduplication
-    that follows reuses the partitioning instead of shuffling again. A large
-    table already scans in many splits and is returned unchanged, so the
-    per-line work stays before the first shuffle.
+    which would then do all per-row work alone. Spreading it lets that work
+    run on every core, and a later grouping on the same keys reuses the
+    partitioning. A large table already scans in many splits and is returned
+    unchanged, so its per-row work stays before the first shuffle.
     """
-    target = df.sparkSession.sparkContext.defaultParallelism
-    try:
-        narrow = df.rdd.getNumPartitions() < target
-    except Exception:
+    if not _is_narrow(df):
         return df
-    return df.repartition(target, *keys) if narrow else df
+    return df.repartition(df.sparkSession.sparkContext.defaultParallelism, *keys)
 
 
 def access_lines(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -40,26 +44,20 @@ def access_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 def distinct_access_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stored access log lines for jobs that count each line once.
 
-    When the table scans in fewer splits than there are cores, repeats are
-    removed right after the scan: that shuffle on the line key spreads the
-    rows over all cores before any per-line work, and no per-line filter can
-    be moved ahead of it into the lone scan task. A large table is returned
-    as stored; the jobs then remove repeats after projecting the few columns
-    they need, so the shuffle carries those columns instead of raw lines.
-    Either way the jobs' own repeat removal makes the result the same.
+    When the table scans in fewer splits than there are cores, it is spread
+    on the line key and repeats are removed right away: the lone scan task
+    only reads and ships rows, the removal runs on every core, and no
+    per-line filter can be moved ahead of it into the scan task. A large
+    table is returned as stored; the jobs then remove repeats after
+    projecting the few columns they need, so the shuffle carries those
+    columns instead of raw lines. Either way the jobs' own repeat removal
+    makes the result the same.
     """
     df = read_table(spark, data_dir, "access_lines")
-    target = df.sparkSession.sparkContext.defaultParallelism
-    try:
-        narrow = df.rdd.getNumPartitions() < target
-    except Exception:
-        return df
-    if not narrow:
+    if not _is_narrow(df):
         return df
-    # Hash-spread first, so the single scan task only reads and ships rows;
-    # the repeat removal then runs on every core without another shuffle.
     keys = ["file_name", "byte_offset"]
-    return df.repartition(target, *keys).dropDuplicates(keys)
+    return spread_narrow_scan(df, keys).dropDuplicates(keys)
 
 
 def corpus_lines(spark: SparkSession, data_dir: str) -> DataFrame:
