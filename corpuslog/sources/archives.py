@@ -168,15 +168,30 @@ def load_archive_folder(spark: SparkSession, folder: str, table_path: str) -> Da
     """Append the lines of archives under ``folder`` that are not yet in the
     line table at ``table_path``; returns the names of corrupt archives.
 
-    An archive already in the table is skipped, so loading again, or
-    resuming after a stop, adds each line once. Each call commits its lines
-    in a new ``load=<id>`` folder through Spark's commit protocol; a load
-    that fails before its commit leaves nothing behind.
+    The folder is listed first, without reading any file; only archives not
+    yet in the table are then read. Loading again, or resuming after a stop,
+    adds each line once. Each call commits its lines in a new
+    ``load=<id>`` folder through Spark's commit protocol; a load that fails
+    before its commit leaves nothing behind.
     """
-    files = read_archive_files(spark, folder)
+    listing = (
+        spark.read.format("binaryFile")
+        .option("pathGlobFilter", "*.tar.gz")
+        .option("recursiveFileLookup", "true")
+        .load(folder)
+        .select("path", F.regexp_extract("path", r"([^/]+)$", 1).alias("archive_name"))
+    )
     if path_exists(spark, table_path):
         loaded = spark.read.parquet(table_path).select(F.col("archive").alias("archive_name"))
-        files = files.join(loaded.distinct(), "archive_name", "left_anti")
+        listing = listing.join(loaded.distinct(), "archive_name", "left_anti")
+    # The new paths are part of the listing Spark already holds on the driver.
+    new = [r.path for r in listing.select("path").collect()]
+    if not new:
+        return spark.createDataFrame([], "archive string")
+    files = spark.read.format("binaryFile").load(new).select(
+        F.regexp_extract("path", r"([^/]+)$", 1).alias("archive_name"),
+        F.col("content").alias("archive"),
+    )
     archive_lines(files).write.mode("errorifexists").parquet(
         f"{table_path.rstrip('/')}/load={uuid.uuid4().hex}"
     )

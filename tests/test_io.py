@@ -180,3 +180,21 @@ def test_sql_tables_over_raw_files(spark, workdir):
 def test_gzip_log_loader_with_no_incoming_folder(spark, workdir):
     got = load_log_files(spark, os.path.join(workdir, "none"), os.path.join(workdir, "store"))
     assert got.count() == 0 and got.columns == ["file_name", "byte_offset", "line"]
+
+
+def test_archive_folder_loads_each_archive_once(spark, workdir):
+    from corpuslog.sources.archives import load_archive_folder
+
+    folder = os.path.join(workdir, "in")
+    os.makedirs(folder)
+    good = _tar_gz([("root/a.txt", b"x\ny\n")])
+    with open(os.path.join(folder, "good.tar.gz"), "wb") as f:
+        f.write(good)
+    with open(os.path.join(folder, "bad.tar.gz"), "wb") as f:
+        f.write(good[: len(good) // 2])
+    table = os.path.join(workdir, "lines")
+    corrupt = [r.archive for r in load_archive_folder(spark, folder, table).collect()]
+    assert corrupt == ["bad.tar.gz"]
+    load_archive_folder(spark, folder, table)
+    rows = sorted((r.archive, r.member, r.line_no, r.line) for r in spark.read.parquet(table).collect())
+    assert rows == [("good.tar.gz", "root/a.txt", 1, "x"), ("good.tar.gz", "root/a.txt", 2, "y")]
