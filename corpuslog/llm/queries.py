@@ -9,10 +9,12 @@ from pyspark.sql import functions as F
 
 from corpuslog.llm import (
     byte_repeats,
+    cotraining,
     decontamination,
     language_id,
     mixture,
     passages,
+    pitman_yor,
     quality_votes,
     shingle_join,
     token_counts,
@@ -87,3 +89,23 @@ def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     judged = quality_votes.judge_quality(measured, quality_votes.learn_votes(measured))
     return judged.select("doc_id", *(f"measures.{c}" for c in ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")),
                          "base_failed", "kept", "quality")
+
+
+def text_likelihood(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Log probability of every document under a word model that one document in seven is kept from."""
+    docs = _table(spark, data_dir, "documents").select("doc_id", "text", (~held_out(7, 2)).alias("learn"))
+    found = pitman_yor.score_texts(docs)
+    return found.select("doc_id", (~F.col("learned")).alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
+
+
+#: What is known about a document besides its text.
+PAGE_COLUMNS = ("source", "lang", "n_chars")
+
+
+def learned_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Probability of good quality for every document, from labels of some; one labelled document in five is never learned from."""
+    docs = _table(spark, data_dir, "documents")
+    labels = _table(spark, data_dir, "labels").where(~held_out(5, 3)).select("doc_id", F.col("quality").alias("label"))
+    marked = docs.join(labels, "doc_id", "left")
+    model = cotraining.learn_quality(marked, PAGE_COLUMNS, "label")
+    return cotraining.score_documents(docs, model, PAGE_COLUMNS).withColumn("good", F.col("score") >= 0.5)
