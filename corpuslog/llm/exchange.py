@@ -24,10 +24,11 @@ CHUNK_BYTES = 4 << 20
 RANGE_BYTES = 12 << 20
 
 
-def deal(docs: DataFrame, id_col: str, text_col: str, carry: tuple[str, ...] = ()) -> tuple[DataFrame, int]:
+def deal(docs: DataFrame, id_col: str, text_col: str, carry: tuple[str, ...] = (),
+         chunk_bytes: int = CHUNK_BYTES) -> tuple[DataFrame, int]:
     """(chunk, id, text and, if asked for, a struct of further columns) of every row, and the bytes of all texts."""
     size = docs.agg(F.sum(F.octet_length(text_col))).first()[0] or 0
-    chunks = max(1, math.ceil(size / CHUNK_BYTES))
+    chunks = max(1, math.ceil(size / chunk_bytes))
     return docs.select(
         F.pmod(F.xxhash64(id_col, text_col), F.lit(chunks)).cast("int").alias("chunk"),
         F.col(id_col).cast("long").alias("id"),

@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
+import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -19,6 +20,8 @@ from corpuslog.llm import exchange, textscan
 
 END = np.uint64(0x5851F42D4C957F2D)
 STRENGTH = 1.0
+#: Larger chunks repeat fewer words between them.
+CHUNK_BYTES = 8 << 20
 SWEEPS, KEPT_SWEEPS = 6, 4
 #: Up to this many customers the number of tables is sampled exactly.
 EXACT_CUSTOMERS = 48
@@ -43,15 +46,18 @@ def _learned(table: pa.Table, rows: np.ndarray) -> np.ndarray:
 
 
 def _planes(values: np.ndarray, kind: str) -> bytes:
-    """Numbers with their like bytes together, which the shuffle compresses."""
-    return np.ascontiguousarray(values.astype(kind).view(np.uint8).reshape(len(values), -1).T).tobytes()
+    """Numbers with their like bytes together, compressed: most counts are small."""
+    return _squeeze(np.ascontiguousarray(values.astype(kind).view(np.uint8).reshape(len(values), -1).T))
 
 
 def _values(packed: bytes, kind: str) -> np.ndarray:
-    planes = np.frombuffer(packed, np.uint8).reshape(np.dtype(kind).itemsize, -1)
+    planes = np.frombuffer(_expand(packed), np.uint8).reshape(np.dtype(kind).itemsize, -1)
     return np.ascontiguousarray(planes.T).view(kind).ravel()
 
 
+_squeeze, _expand = zstandard.ZstdCompressor(level=1).compress, zstandard.ZstdDecompressor().decompress
+
+
 class _Pairs:
     """The distinct (context, word) pairs of a chunk, in order, with their learned counts."""
 
@@ -130,14 +136,9 @@ def _context_cuts(pairs: _Pairs, ranges: int) -> np.ndarray:
 
 
 def _send_pairs(ranges: int, totals, table: pa.Table, replies: pa.Table) -> pa.Table:
-    table = _chunk(table)
-    pairs = _Pairs(table)
-    counts, contexts = _corpus_counts(pairs, ranges, replies)
+    pairs = _Pairs(_chunk(table))
+    _, contexts = _corpus_counts(pairs, ranges, replies)
     parent = _parent(contexts, totals)[pairs.inverse]
-    known = pairs.per_token(counts[pairs.inverse])
-    base = np.log10((known + 1) / (totals.tokens + totals.types + 1))
-    add = lambda x: np.bincount(pairs.rows, weights=x, minlength=len(table))
-    memo = np.stack([add(None), add(known > 0), add(base)]).tobytes() + parent.astype(np.float32).tobytes()
     chunk = table["chunk"][0].as_py()
 
     def of_contexts(a: int, b: int) -> bytes:
@@ -145,13 +146,10 @@ def _send_pairs(ranges: int, totals, table: pa.Table, replies: pa.Table) -> pa.T
         sizes = _planes(np.diff(np.append(first, b - a)), "<u4")
         return len(sizes).to_bytes(8, "little") + sizes + exchange.pack(pairs.context[a:b][first])
 
-    sent = _rows(chunk, _context_cuts(pairs, ranges), context=of_contexts,
+    return _rows(chunk, _context_cuts(pairs, ranges), context=of_contexts,
                  words=lambda a, b: (pairs.word[a:b] >> np.uint64(32)).astype("<u4").tobytes(),
-                 counts=lambda a, b: _planes(pairs.counts[a:b], "<u4"),
-                 parent=lambda a, b: np.clip(np.round(-8 * np.log(parent[a:b])), 0, 255).astype(np.uint8).tobytes())
-    kept = pa.table({"chunk": pa.array([chunk], pa.int32()), "range": pa.array([chunk % ranges], pa.int32()), "context": pa.array([None], pa.binary()),
-                     "words": pa.array([memo], pa.binary()), "counts": pa.array([None], pa.binary()), "parent": pa.array([None], pa.binary())})
-    return pa.concat_tables([kept, sent])
+                 seated=lambda a, b: _planes(pairs.counts[a:b], "<u4"),
+                 parent=lambda a, b: _squeeze(np.clip(np.round(-8 * np.log(parent[a:b])), 0, 255).astype(np.uint8)))
 
 
 def stirling(discount: float, size: int = EXACT_CUSTOMERS) -> np.ndarray:
@@ -200,61 +198,61 @@ def sample_tables(group: np.ndarray, customers: np.ndarray, parent: np.ndarray,
 
 def _seat(table: pa.Table) -> pa.Table:
     """Per pair what its own tables add to its probability; per context the share left to the parent."""
-    columns = {c: table[c].to_pylist() for c in ("context", "words", "counts", "parent")}
-    asked = [i for i, c in enumerate(columns["context"]) if c is not None]
-    own, spare = [None] * len(table), [None] * len(table)
-    if asked:
-        contexts, sizes = [], []
-        for i in asked:
-            packed = columns["context"][i]
-            n = int.from_bytes(packed[:8], "little")
-            contexts.append(exchange.unpack(packed[8 + n:]))
-            sizes.append(_values(packed[8:8 + n], "<u4").astype(np.int64))
-        context = np.concatenate([np.repeat(c, n) for c, n in zip(contexts, sizes)])
-        word = np.concatenate([np.frombuffer(columns["words"][i], "<u4") for i in asked])
-        order = np.lexsort((word, context))
-        context, word = context[order], word[order]
-        first = np.flatnonzero(np.append(True, (context[1:] != context[:-1]) | (word[1:] != word[:-1])))
-        counts = np.add.reduceat(np.concatenate([_values(columns["counts"][i], "<u4") for i in asked]).astype(np.int64)[order], first)
-        parent = np.exp(-np.concatenate([np.frombuffer(columns["parent"][i], np.uint8) for i in asked])[order][first] / 8.0)
-        group = np.cumsum(np.append(0, context[first][1:] != context[first][:-1]))
-        ones, twos = np.count_nonzero(counts == 1), np.count_nonzero(counts == 2)
-        discount = min(0.95, max(0.05, (ones + 1) / (ones + 2 * twos + 2)))
-        tables, total = sample_tables(group, counts, parent, discount, int(table["range"][0].as_py()))
-        guests = np.bincount(group, weights=counts)
-        direct = (counts - discount * tables) / (STRENGTH + guests[group])
-        with np.errstate(divide="ignore"):
-            coded = np.where(direct > 0, np.clip(np.round(-1024 * np.log2(direct)), 0, 65534), 65535).astype("<u2")
-        back = np.empty(len(order), dtype="<u2")
-        back[order] = np.repeat(coded, np.diff(np.append(first, len(order))))
-        left = ((STRENGTH + discount * total) / (STRENGTH + guests)).astype(np.float32)
-        names = context[first][np.append(True, group[1:] != group[:-1])]
-        ends = np.cumsum([int(n.sum()) for n in sizes])[:-1]
-        for i, part, asking in zip(asked, np.split(back, ends), contexts):
-            own[i] = _planes(part, "<u2")
-            spare[i] = left[np.searchsorted(names, asking)].tobytes()
-    memo = [w if c is None else None for c, w in zip(columns["context"], columns["words"])]
-    return pa.table({"chunk": table["chunk"], "range": table["range"], "own": pa.array(own, pa.binary()),
-                     "spare": pa.array(spare, pa.binary()), "memo": pa.array(memo, pa.binary())})
-
-
-def _score(ranges: int, table: pa.Table, replies: pa.Table) -> pa.Table:
+    sizes, contexts = [], []
+    for packed in table["context"].to_pylist():
+        n = int.from_bytes(packed[:8], "little")
+        sizes.append(_values(packed[8:8 + n], "<u4").astype(np.int64))
+        contexts.append(exchange.unpack(packed[8 + n:]))
+    context = np.concatenate([np.repeat(c, n) for c, n in zip(contexts, sizes)])
+    word = np.concatenate([np.frombuffer(x, "<u4") for x in table["words"].to_pylist()])
+    order = np.lexsort((word, context))
+    context, word = context[order], word[order]
+    first = np.flatnonzero(np.append(True, (context[1:] != context[:-1]) | (word[1:] != word[:-1])))
+    counts = np.add.reduceat(np.concatenate([_values(x, "<u4") for x in table["seated"].to_pylist()]).astype(np.int64)[order], first)
+    parent = np.exp(np.concatenate([np.frombuffer(_expand(x), np.uint8) for x in table["parent"].to_pylist()])[order][first] / -8.0)
+    group = np.cumsum(np.append(0, context[first][1:] != context[first][:-1]))
+    ones, twos = np.count_nonzero(counts == 1), np.count_nonzero(counts == 2)
+    discount = min(0.95, max(0.05, (ones + 1) / (ones + 2 * twos + 2)))
+    tables, total = sample_tables(group, counts, parent, discount, int(table["range"][0].as_py()))
+    guests = np.bincount(group, weights=counts)
+    own = _code((counts - discount * tables) / (STRENGTH + guests[group]))
+    back = np.empty(len(order), dtype=own.dtype)
+    back[order] = np.repeat(own, np.diff(np.append(first, len(order))))
+    spare = _code((STRENGTH + discount * total) / (STRENGTH + guests))
+    names = context[first][np.append(True, group[1:] != group[:-1])]
+    ends = np.cumsum([int(n.sum()) for n in sizes])[:-1]
+    return pa.table({"chunk": table["chunk"], "range": table["range"],
+                     "own": pa.array([_planes(x, "<u2") for x in np.split(back, ends)], pa.binary()),
+                     "spare": pa.array([_planes(spare[np.searchsorted(names, asked)], "<u2") for asked in contexts], pa.binary())})
+
+
+def _code(share: np.ndarray) -> np.ndarray:
+    """Shares up to 1 in two bytes, to within 0.04 %."""
+    with np.errstate(divide="ignore"):
+        return np.where(share > 0, np.clip(np.round(-1024 * np.log2(share)), 0, 65534), 65535).astype("<u2")
+
+
+def _decode(code: np.ndarray) -> np.ndarray:
+    return np.where(code < 65535, np.exp2(code / -1024.0), 0)
+
+
+def _score(ranges: int, totals, table: pa.Table, replies: pa.Table) -> pa.Table:
     table = _chunk(table)
     pairs = _Pairs(table)
-    memo = replies.filter(replies["memo"].is_valid())["memo"][0].as_py()
-    n_tokens, n_known, base = np.frombuffer(memo, np.float64, 3 * len(table)).reshape(3, -1)
-    probability = np.frombuffer(memo, np.float32, offset=24 * len(table)).astype(np.float64)
+    counts, contexts = _corpus_counts(pairs, ranges, replies.filter(replies["counts"].is_valid()))
+    probability = _parent(contexts, totals)[pairs.inverse]
     cuts = _context_cuts(pairs, ranges)
-    for part, own, spare in zip(*(replies[c].to_pylist() for c in ("range", "own", "spare"))):
-        if own is not None:
-            a, b = cuts[part], cuts[part + 1]
-            coded = _values(own, "<u2")
-            first = exchange.runs(pairs.context[a:b])
-            left = np.repeat(np.frombuffer(spare, np.float32), np.diff(np.append(first, b - a)))
-            probability[a:b] = left * probability[a:b] + np.where(coded < 65535, np.exp2(coded / -1024.0), 0)
-    score = np.bincount(pairs.rows, weights=pairs.per_token(np.log10(probability)), minlength=len(table))
-    return pa.table({"doc_id": table["id"], "learned": table["learn"], "n_tokens": n_tokens.astype(np.int64),
-                     "n_known": n_known.astype(np.int64), "base_score": base, "score": score})
+    seated = replies.filter(replies["own"].is_valid())
+    for part, own, spare in zip(*(seated[c].to_pylist() for c in ("range", "own", "spare"))):
+        a, b = cuts[part], cuts[part + 1]
+        first = exchange.runs(pairs.context[a:b])
+        left = np.repeat(_decode(_values(spare, "<u2")), np.diff(np.append(first, b - a)))
+        probability[a:b] = left * probability[a:b] + _decode(_values(own, "<u2"))
+    known = pairs.per_token(counts[pairs.inverse])
+    add = lambda x: np.bincount(pairs.rows, weights=x, minlength=len(table))
+    return pa.table({"doc_id": table["id"], "learned": table["learn"], "n_tokens": add(None).astype(np.int64),
+                     "n_known": add(known > 0).astype(np.int64), "base_score": add(np.log10((known + 1) / (totals.tokens + totals.types + 1))),
+                     "score": add(pairs.per_token(np.log10(probability)))})
 
 
 def score_texts(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", learn_col: str = "learn") -> DataFrame:
@@ -269,7 +267,7 @@ def score_texts(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
     perplexity is ``10 ** (-score / n_tokens)``. Repeated rows count each time
     they are learned. Other columns are ignored.
     """
-    texts, size = exchange.deal(docs, id_col, text_col, (learn_col,))
+    texts, size = exchange.deal(docs, id_col, text_col, (learn_col,), CHUNK_BYTES)
     texts = texts.select("chunk", "id", "text", F.coalesce(F.col("carried").getField(learn_col), F.lit(False)).alias("learn"),
                          F.xxhash64("id", "text").alias("member"))
     ranges = exchange.ranges(size)
@@ -280,9 +278,10 @@ def score_texts(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
     totals = words.agg(*(F.coalesce(F.sum(c), F.lit(0)).alias(c) for c in ("tokens", "types", "tables"))).first()
     seated = (by_chunk.cogroup(words.groupBy("chunk"))
               .applyInArrow(lambda t, replies: _send_pairs(ranges, totals, t, replies),
-                            "chunk int, range int, context binary, words binary, counts binary, parent binary")
-              .groupBy("range").applyInArrow(lambda t: _seat(t), "chunk int, range int, own binary, spare binary, memo binary"))
-    return (by_chunk.cogroup(seated.groupBy("chunk"))
-            .applyInArrow(lambda t, replies: _score(ranges, t, replies),
+                            "chunk int, range int, context binary, words binary, seated binary, parent binary")
+              .groupBy("range").applyInArrow(lambda t: _seat(t), "chunk int, range int, own binary, spare binary"))
+    replies = words.select("chunk", "range", "counts", "contexts").unionByName(seated, allowMissingColumns=True)
+    return (by_chunk.cogroup(replies.groupBy("chunk"))
+            .applyInArrow(lambda t, replies: _score(ranges, totals, t, replies),
                           "doc_id long, learned boolean, n_tokens long, n_known long, base_score double, score double")
             .withColumn("train_tokens", F.lit(totals.tokens).cast("long")))
