@@ -6,9 +6,9 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # A count line: a non-empty key without TAB, one TAB, then ASCII digits only.
-COUNT_LINE = r"^([^\t]+)\t([0-9]+)$"
+COUNT_LINE = r"^([^\t]+)\t([0-9]+)\z"
 # A numeric value: optional sign, digits, optional point followed by digits.
-NUMBER_TEXT = r"^[+-]?[0-9]+(\.[0-9]+)?$"
+NUMBER_TEXT = r"^[+-]?[0-9]+(\.[0-9]+)?\z"
 
 
 def _col(c: Column | str) -> Column:
@@ -48,7 +48,7 @@ def count_line_value(line: Column | str) -> Column:
 
 def part_number(part_file: Column | str) -> Column:
     """Bucket number of an output file name: ``part-r-00003`` is 3."""
-    digits = F.regexp_extract(_col(part_file), r"([0-9]+)$", 1)
+    digits = F.regexp_extract(_col(part_file), r"([0-9]+)\z", 1)
     return F.when(digits != "", digits.try_cast("int"))
 
 

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 # The six whitespace characters that separate tokens: space, TAB, LF, VT, FF, CR.
 WHITESPACE_RUN = r"[ \t\n\x0B\f\r]+"
 NON_ASCII_LETTER = r"[^A-Za-z]"
-ALPHA_WORD = r"^[a-z]+$"
+ALPHA_WORD = r"^[a-z]+\z"
 
 
 def _col(c: Column | str) -> Column:

@@ -117,7 +117,7 @@ def ipv4_prefix16(ip: Column | str) -> Column:
 
 # One to three ASCII digits with a value of at most 255.
 _OCTET = r"(25[0-5]|2[0-4][0-9]|[01]?[0-9]?[0-9])"
-_IPV4 = r"^" + r"\.".join([_OCTET] * 4) + r"$"
+_IPV4 = r"^" + r"\.".join([_OCTET] * 4) + r"\z"
 
 
 def access_log_matches(line: Column | str, allow_common: bool = False) -> Column:
@@ -130,7 +130,7 @@ def _typed(name: str, raw: Column) -> Column:
     if name == "status":
         return raw.cast("int")
     if name == "bytes":
-        return F.when(raw.rlike(r"^[+-]?[0-9]+$"), raw.try_cast("int"))
+        return F.when(raw.rlike(r"^[+-]?[0-9]+\z"), raw.try_cast("int"))
     return raw
 
 

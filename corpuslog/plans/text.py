@@ -8,7 +8,6 @@ whose text output ``run_*`` writes; the others are reports on the corpus.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from corpuslog.operators import text as ops
 from corpuslog.operators.results import top_k
@@ -49,19 +48,15 @@ def top_words_raw(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def top_words_sql(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 20 most frequent lower-cased alphabetic words, through Spark SQL
-    over a one-column table of the lines."""
-    corpus_lines(spark, data_dir).select("line").createOrReplaceTempView("corpus_text")
+    over a table of those words."""
+    ops.alpha_words(corpus_lines(spark, data_dir).select("line")).createOrReplaceTempView("corpus_words")
     return spark.sql(TOP_WORDS_SQL)
 
 
-# The word frequency report over a one-column text table, in Spark SQL.
-TOP_WORDS_SQL = r"""
-SELECT word, count(*) AS freq
-FROM (SELECT explode(split(lower(line), '[ \\t\\n\\x0B\\f\\r]+')) AS word FROM corpus_text) w
-WHERE word REGEXP '^[a-z]+$'
-GROUP BY word
-ORDER BY freq DESC, word ASC
-LIMIT 20
+# A vocabulary ranked by use; equally frequent words come in byte order.
+TOP_WORDS_SQL = """
+WITH vocabulary AS (SELECT word, count(1) AS freq FROM corpus_words GROUP BY ALL)
+SELECT word, freq FROM vocabulary ORDER BY freq DESC, word LIMIT 20
 """
 
 
@@ -137,8 +132,8 @@ def top_words_from_table(spark: SparkSession, table: str, path: str) -> DataFram
     """The SQL word frequency report over text files at ``path``, registered
     as the one-column table ``table`` if no such table exists yet."""
     create_text_table(spark, table, path)
-    spark.table(table).select("line").createOrReplaceTempView("corpus_text")
-    return spark.sql(TOP_WORDS_SQL).select("word", F.col("freq"))
+    ops.alpha_words(spark.table(table).select("line")).createOrReplaceTempView("corpus_words")
+    return spark.sql(TOP_WORDS_SQL)
 
 
 # DuckDB statements of what the corpus jobs return, over the stored table

@@ -15,11 +15,11 @@ from corpuslog.operators.results import preview_buckets as _preview
 from corpuslog.operators.results import top_k
 from corpuslog.sinks.text import packed_key, write_buckets, write_results
 from corpuslog.sources.lines import read_lines
-from corpuslog.sources.tables import access_lines, distinct_access_lines
+from corpuslog.sources.tables import access_lines
 
 
 def _lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    return distinct_access_lines(spark, data_dir)
+    return access_lines(spark, data_dir)
 
 
 def _stored_rows(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -109,20 +109,9 @@ ORDER BY total DESC, status ASC NULLS LAST
 
 
 def top_404_sql(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The ten most frequent ``(ip, request)`` pairs answered 404, through SQL."""
-    _log_table(spark, data_dir).createOrReplaceTempView("access_log")
-    return spark.sql(TOP_404_SQL)
-
-
-# Most frequent client and request pairs among 404 answers.
-TOP_404_SQL = """
-SELECT ip, request, count(*) AS hits
-FROM access_log
-WHERE status = 404
-GROUP BY ip, request
-ORDER BY hits DESC, ip ASC, request ASC
-LIMIT 10
-"""
+    """The ten most frequent ``(ip, request)`` pairs answered 404; other lines
+    are dropped before repeats are."""
+    return ops.top_errors(_log(spark, data_dir))
 
 
 def requests_by_month_status(spark: SparkSession, data_dir: str) -> DataFrame:

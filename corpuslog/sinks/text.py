@@ -66,7 +66,7 @@ def write_buckets(
     lines = result_lines(df, keys, value)
     (
         lines.repartitionById(buckets, F.col("bucket"))
-        .sortWithinPartitions("_key")
+        .sortWithinPartitions("bucket", "_key")
         .select("value", "bucket")
         .write.mode("errorifexists")
         .partitionBy("bucket")

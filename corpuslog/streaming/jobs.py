@@ -144,8 +144,8 @@ def count_clients(
     """Keep per-client request counts over log line files landing in
     ``source``; returns the current counts ``(ip, requests)``."""
     _use_rocksdb(spark)
-    lines = _distinct_log_lines(line_stream(spark, source, ACCESS_LINES_SCHEMA, files_per_batch))
-    counts = log_ops.client_ips(lines).groupBy("ip").agg(F.count("*").alias("requests"))
+    lines = line_stream(spark, source, ACCESS_LINES_SCHEMA, files_per_batch)
+    counts = _distinct_log_lines(log_ops.client_ips(lines)).groupBy("ip").agg(F.count("*").alias("requests"))
     _run(counts, state_dir, _batch_writer(f"{state_dir}/updates"), "update")
     return latest_totals(spark, f"{state_dir}/updates", ["ip"], ["requests"], counts.schema)
 
@@ -155,11 +155,11 @@ def count_month_status(
 ) -> DataFrame:
     """Keep requests per month name and status over fully parsed lines."""
     _use_rocksdb(spark)
-    lines = _distinct_log_lines(line_stream(spark, source, ACCESS_LINES_SCHEMA, files_per_batch))
-    parsed = log_ops.parse_access_log(lines)
+    lines = line_stream(spark, source, ACCESS_LINES_SCHEMA, files_per_batch)
+    parsed = log_ops.parse_access_log(lines, keep=log_ops.LINE_KEY).where(F.col("ip").isNotNull())
     counts = (
-        parsed.where(F.col("ip").isNotNull())
-        .groupBy(W.request_month("request_time").alias("month"), "status")
+        _distinct_log_lines(parsed.select(*log_ops.LINE_KEY, W.request_month("request_time").alias("month"), "status"))
+        .groupBy("month", "status")
         .agg(F.count("*").alias("requests"))
     )
     _run(counts, state_dir, _batch_writer(f"{state_dir}/updates"), "update")
@@ -181,8 +181,6 @@ def count_words(
 
 # Lines loaded more than this long after their request instant are late.
 ON_TIME_SECONDS = 48 * 3600
-# How long the daily job remembers a line key to drop its re-deliveries.
-REDELIVERY_WINDOW = "7 days"
 
 
 def daily_requests_on_time(
@@ -190,24 +188,23 @@ def daily_requests_on_time(
     source: str,
     state_dir: str,
     files_per_batch: int = FILES_PER_BATCH,
-    redelivery_window: str | None = REDELIVERY_WINDOW,
+    redelivery_window: str | None = None,
 ) -> DataFrame:
     """Requests per UTC day of the request instant, split into lines stored
     at most 48 hours after their request (``requests``) and later ones
     (``late``). Lateness is judged per line from its own load stamp, so the
     result does not depend on the order or batching in which lines arrive;
-    the only state kept per day is two counters. Line keys are remembered
-    for ``redelivery_window`` of stream time (``None`` keeps them all), so
-    memory stays bounded however late lines arrive."""
+    the only state kept per day is two counters. Every line key is remembered,
+    so a line counts once however late it comes again; a feed that never
+    delivers again after ``redelivery_window`` can bound that state."""
     _use_rocksdb(spark)
-    lines = _distinct_log_lines(
-        line_stream(spark, source, ACCESS_LINES_SCHEMA, files_per_batch), redelivery_window
-    )
+    lines = line_stream(spark, source, ACCESS_LINES_SCHEMA, files_per_batch)
     parsed = log_ops.parse_access_log(lines, keep=[*log_ops.LINE_KEY, "loaded_at"])
     epoch = W.request_epoch_seconds("request_time")
     timed = parsed.where(F.col("ip").isNotNull()).select(
-        "loaded_at", epoch.alias("epoch")
+        *log_ops.LINE_KEY, "loaded_at", epoch.alias("epoch")
     ).where(F.col("epoch").isNotNull())
+    timed = _distinct_log_lines(timed, redelivery_window)
     delay_us = F.unix_micros("loaded_at") - F.col("epoch") * F.lit(1_000_000)
     on_time = F.col("loaded_at").isNotNull() & (delay_us <= F.lit(ON_TIME_SECONDS * 1_000_000))
     counts = timed.groupBy(

@@ -8,9 +8,9 @@ from corpuslog.functions import weblog as W
 # Made-up log lines: Combined and Common format, a leading tab, an impossible
 # date, a lower-case month, junk, a blank line and a pipe in the first field.
 LINES = [
-    '10.0.0.1 - - [01/Jan/2013:00:00:12 +0100] "GET /a HTTP/1.1" 200 512 "-" "ua"',
+    '10.0.0.1 - - [17/Jan/2013:08:45:31 +0100] "GET /a HTTP/1.1" 200 512 "-" "ua"',
     '10.0.0.1 - bob [09/Jan/2014:10:00:00 -0500] "GET /x HTTP/1.1" 404 - "" "ua"',
-    '10.0.0.10 - - [02/Jan/2013:01:31:00 -0500] "GET /a HTTP/1.1" 200 1234',
+    '10.0.0.10 - - [23/Jan/2013:19:02:44 -0500] "GET /a HTTP/1.1" 200 1234',
     '\t64.0.0.1 - - [03/Feb/2013:00:00:00 +0000] "GET /x HTTP/1.1" 404 7 "-" "ua"',
     '192.0.2.1 - - [99/Dec/x] "GET /big HTTP/1.1" 200 3000000000 "-" "ua"',
     '128.0.0.1 - - [04/jan/2013:00:00:00 +0000] "GET /a HTTP/1.1" 500 1 "-" "ua"',
