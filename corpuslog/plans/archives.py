@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from corpuslog.operators import text as text_ops
+from corpuslog.sinks.text import write_results
 from corpuslog.sources import archives as src
 from corpuslog.sources.tables import corpus_archives
 
@@ -27,3 +28,21 @@ def archive_word_count(spark: SparkSession, data_dir: str) -> DataFrame:
 def archive_avg_word_length(spark: SparkSession, data_dir: str) -> DataFrame:
     """Case-folded mean word length per initial over the archived corpus."""
     return text_ops.avg_word_length(corpus_archive_load(spark, data_dir), case_sensitive=False)
+
+
+def run_archive_word_count(spark: SparkSession, folder: str, table: str, output_path: str) -> DataFrame:
+    """Load the archives under ``folder`` into ``table`` and write
+    ``word<TAB>count`` lines of all it holds, sorted by word. Returns the
+    names of corrupt archives."""
+    corrupt = src.load_archive_folder(spark, folder, table)
+    write_results(text_ops.word_count(src.loaded_archive_lines(spark, table)), output_path, ["word"], "count")
+    return corrupt
+
+
+def run_archive_avg_word_length(spark: SparkSession, folder: str, table: str, output_path: str) -> DataFrame:
+    """As :func:`run_archive_word_count`, with ``letter<TAB>mean`` lines of
+    the case-folded mean word length."""
+    corrupt = src.load_archive_folder(spark, folder, table)
+    means = text_ops.avg_word_length(src.loaded_archive_lines(spark, table), case_sensitive=False)
+    write_results(means, output_path, ["letter"], "avg_length")
+    return corrupt

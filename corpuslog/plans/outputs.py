@@ -6,8 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from corpuslog.operators import outputs as ops
-from corpuslog.operators import weblog as log_ops
+from corpuslog.plans.totals import apply_log_lines
 from corpuslog.plans.weblog import CLIENT_REQUEST_COUNTS_DUCKDB
+from corpuslog.session import scratch_path
 from corpuslog.sources.tables import access_lines, result_files
 
 
@@ -49,17 +50,13 @@ def compare_runs(
     return ops.compare_runs(results, run_a, run_b)
 
 
-def ip_totals_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Running request totals per client: merged totals of earlier client
-    count runs plus the counts of the stored log lines."""
-    prior = (
-        ops.merge_run_counts(result_files(spark, data_dir), ["ipcount"])
-        .select(F.col("key").alias("ip"), F.col("total").alias("prior_requests"))
-    )
-    new = log_ops.ip_count(access_lines(spark, data_dir)).withColumnRenamed(
-        "requests", "new_requests"
-    )
-    return ops.upsert_totals(prior, new)
+def ip_totals_upsert(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
+    """Running request totals per client: the stored log lines applied to the
+    totals at ``store``, which start from the merged output of earlier client
+    count runs. Without ``store`` a new one is begun."""
+    earlier = ops.merge_run_counts(result_files(spark, data_dir), ["ipcount"])
+    start = earlier.select(F.col("key").alias("ip"), F.col("total").alias("requests"))
+    return apply_log_lines(spark, store or scratch_path(spark, "client-totals"), access_lines(spark, data_dir), start)
 
 
 # DuckDB statements of what the output jobs return, over ``result_files``

@@ -66,10 +66,10 @@ def tokens(spark: SparkSession, data_dir: str) -> DataFrame:
     return ops.tokens(lines)
 
 
-def letter_words(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Cleaned words with initial letter and length, case kept."""
+def letter_words(spark: SparkSession, data_dir: str, case_sensitive: bool = True) -> DataFrame:
+    """Cleaned words with initial letter and length, case kept unless told otherwise."""
     lines = corpus_lines(spark, data_dir).select("member", "line_no", "line")
-    return ops.letter_words(lines)
+    return ops.letter_words(lines, case_sensitive=case_sensitive)
 
 
 def alpha_words(spark: SparkSession, data_dir: str) -> DataFrame:

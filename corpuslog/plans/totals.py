@@ -38,34 +38,32 @@ def current_totals(spark: SparkSession, store: str) -> DataFrame:
     latest = _latest(spark, store)
     if latest is None:
         return spark.createDataFrame([], "ip string, requests bigint")
-    return spark.read.parquet(f"{latest[1]}/totals")
+    return spark.read.parquet(f"{latest[1]}/totals").select("ip", F.col("total_requests").alias("requests"))
 
 
-def apply_log_lines(spark: SparkSession, store: str, lines: DataFrame) -> DataFrame:
+def apply_log_lines(spark: SparkSession, store: str, lines: DataFrame, start: DataFrame | None = None) -> DataFrame:
     """Merge the request counts of stored log lines (``file_name,
     byte_offset, line``) of files not yet applied into the totals; returns
-    ``(ip, prior_requests, new_requests, total_requests)`` for this run.
+    the stored ``(ip, prior_requests, new_requests, total_requests)``.
 
-    The prior totals are read from the latest committed version, the new
-    version is written beside it, and only then does it become current.
+    A store without any version begins with the totals ``start`` (``ip,
+    requests``), such as merged output of earlier runs. Lines of applied
+    files only leave the latest version, and so every returned row, as it is.
     """
     latest = _latest(spark, store)
-    prior = current_totals(spark, store)
+    applied = spark.createDataFrame([], "applied_file string")
     if latest is not None:
         applied = spark.read.parquet(f"{latest[1]}/applied")
-        lines = lines.join(applied, "file_name", "left_anti")
-    else:
-        applied = spark.createDataFrame([], "file_name string")
-    new = log_ops.ip_count(lines)
+        lines = lines.join(applied, lines.file_name.eqNullSafe(applied.applied_file), "left_anti")
+        if lines.select("file_name").isEmpty():
+            return spark.read.parquet(f"{latest[1]}/totals")
+    prior = start if latest is None and start is not None else current_totals(spark, store)
     merged = ops.upsert_totals(
-        prior.withColumnRenamed("requests", "prior_requests"),
-        new.withColumnRenamed("requests", "new_requests"),
+        prior.select("ip", F.col("requests").alias("prior_requests")),
+        log_ops.ip_count(lines).withColumnRenamed("requests", "new_requests"),
     )
     target = f"{store}/v={(latest[0] + 1) if latest else 0}/{new_attempt()}"
-    merged.select("ip", F.col("total_requests").alias("requests")).write.mode(
-        "errorifexists"
-    ).parquet(f"{target}/totals")
-    applied.unionByName(lines.select("file_name")).distinct().write.mode("errorifexists").parquet(
-        f"{target}/applied"
-    )
-    return merged
+    merged.write.mode("errorifexists").parquet(f"{target}/totals")
+    files = applied.union(lines.select("file_name")).distinct()
+    files.write.mode("errorifexists").parquet(f"{target}/applied")
+    return spark.read.parquet(f"{target}/totals")

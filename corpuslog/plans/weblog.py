@@ -206,6 +206,15 @@ def run_ip_count(
     return counts
 
 
+def run_ip_count_combiner(spark: SparkSession, input_path: str, output_path: str) -> DataFrame:
+    """:func:`run_ip_count` by way of partial counts per input file."""
+    ips = ops.client_ips(read_lines(spark, input_path, with_file=True), keep=["file"])
+    partial = ips.groupBy("file", "ip").agg(F.count("*").alias("requests"))
+    counts = partial.groupBy("ip").agg(F.sum("requests").alias("requests"))
+    write_results(counts, output_path, ["ip"], "requests")
+    return counts
+
+
 def run_ip_month_count(
     spark: SparkSession, input_path: str, output_path: str, partitions: int | None = None
 ) -> DataFrame:

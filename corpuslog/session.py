@@ -37,6 +37,14 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hpath))
 
 
+def qualified_path(spark: SparkSession, path: str) -> str:
+    """``path`` with its file system, as Spark's readers name files below it."""
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return fs.makeQualified(hpath).toString()
+
+
 def committed_folders(spark: SparkSession, pattern: str) -> list[str]:
     """Folders matching the glob ``pattern`` whose Spark write committed,
     that is, that hold a ``_SUCCESS`` marker."""

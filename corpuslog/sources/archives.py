@@ -7,126 +7,113 @@ then unpacks each archive inside the task that holds it, so archives are
 read in parallel and nothing passes through the driver.
 
 An archive that cannot be read to its end is *corrupt*: it yields no line
-rows at all, only an inventory row of kind ``corrupt``. To know that before
-emitting any line, each archive is read twice - once to validate, once to
-emit lines in bounded batches - so memory stays bounded by the batch size
-and the archive's own bytes, never by its unpacked size.
+rows at all. Its end is that of the gzip stream, where the checksum stands,
+not the end mark of the tar inside it. To know that before emitting any line,
+each archive is read twice - once to validate, once to emit lines in bounded
+batches - so memory is bounded by the batch size, the longest line and the
+archive's own bytes, never by its unpacked size.
 """
 
 from __future__ import annotations
 
+import gzip
 import io
 import tarfile
-import uuid
 import zlib
 from collections.abc import Iterator
+from typing import IO
 
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from corpuslog.session import path_exists
+from corpuslog.sources import loads
 
 LINE_SCHEMA = "archive string, member string, line_no long, line string"
+ROW_SCHEMA = f"{LINE_SCHEMA}, part string"
 INVENTORY_SCHEMA = "archive string, entry string, kind string, size_bytes long, lines long"
 BATCH_ROWS = 10_000
 
 _READ_ERRORS = (tarfile.TarError, EOFError, zlib.error, OSError, ValueError)
 
 
-def _entry_name(info: tarfile.TarInfo) -> str:
-    # tarfile strips the trailing slash of directory names; keep the stored form.
-    return info.name + "/" if info.isdir() else info.name
+def _entries(blob: bytes | None) -> Iterator[tuple[tarfile.TarInfo, IO[bytes] | None]]:
+    """Every entry of an archive, regular files with their open content.
 
-
-def _split_lines(data: bytes) -> list[bytes]:
-    """LF-separated lines; a last line without LF counts, nothing follows a
-    final LF, and an empty member has no lines."""
-    if not data:
-        return []
-    parts = data.split(b"\n")
-    if parts[-1] == b"":
-        parts.pop()
-    return parts
+    Raises one of ``_READ_ERRORS`` where the archive cannot be read to its end.
+    """
+    if blob is None:
+        raise EOFError("no bytes")
+    stream = io.BufferedReader(gzip.GzipFile(fileobj=io.BytesIO(blob)), 1 << 20)
+    with tarfile.open(fileobj=stream, mode="r:") as tar:
+        for info in tar:
+            yield info, tar.extractfile(info) if info.isfile() else None
+        # The tar reader also stops at a header it can't read; only zeros may follow the last entry.
+        stream.seek(tar.offset)
+        while rest := stream.read(1 << 20):
+            if rest.count(0) < len(rest):
+                raise tarfile.ReadError("unreadable entry")
 
 
-def _validate(blob: bytes) -> bool:
+def _inventory(name: str, blob: bytes | None) -> list[tuple]:
+    rows = []
     try:
-        with tarfile.open(fileobj=io.BytesIO(blob), mode="r:gz") as tar:
-            for info in tar:
-                if info.isfile():
-                    f = tar.extractfile(info)
-                    while f is not None and f.read(1 << 20):
-                        pass
-        return True
+        for info, content in _entries(blob):
+            if info.isdir():
+                # tarfile strips the trailing slash of directory names; keep the stored form.
+                rows.append((name, info.name + "/", "dir", 0, None))
+            elif content is not None:
+                # Lines end at LF only; a last line without one counts.
+                rows.append((name, info.name, "file", info.size, sum(1 for _ in content)))
     except _READ_ERRORS:
-        return False
+        return [(name, None, "corrupt", None, None)]
+    return rows
 
 
-def _archive_lines(name: str, blob: bytes) -> Iterator[pd.DataFrame]:
-    rows: dict[str, list] = {"archive": [], "member": [], "line_no": [], "line": []}
+def _frame(rows: list[tuple]) -> pd.DataFrame:
+    return pd.DataFrame(rows, columns=["archive", "member", "line_no", "line", "part"]).astype({"line_no": "Int64"})
 
-    def flush() -> pd.DataFrame:
-        out = pd.DataFrame(rows)
-        for v in rows.values():
-            v.clear()
-        return out
 
-    with tarfile.open(fileobj=io.BytesIO(blob), mode="r:gz") as tar:
-        for info in tar:
-            if not info.isfile():
-                continue
-            f = tar.extractfile(info)
-            data = f.read() if f is not None else b""
-            for i, raw in enumerate(_split_lines(data), start=1):
-                rows["archive"].append(name)
-                rows["member"].append(info.name)
-                rows["line_no"].append(i)
-                rows["line"].append(raw.decode("utf-8", errors="replace"))
-                if len(rows["line"]) >= BATCH_ROWS:
-                    yield flush()
-    if rows["line"]:
-        yield flush()
-
-
-def _lines_of_batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+def _archive_rows(name: str, blob: bytes | None) -> Iterator[pd.DataFrame]:
+    if any(kind == "corrupt" for _, _, kind, _, _ in _inventory(name, blob)):
+        yield _frame([(name, None, None, None, loads.CORRUPT)])
+        return
+    rows = []
+    for info, content in _entries(blob):
+        for number, raw in enumerate(content or (), start=1):
+            rows.append((name, info.name, number, raw.removesuffix(b"\n").decode("utf-8", errors="replace"), loads.LINES))
+            if len(rows) >= BATCH_ROWS:
+                yield _frame(rows)
+                rows = []
+    yield _frame([*rows, (name, None, None, None, loads.LOADED)])
+
+
+def _rows_of_batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for batch in batches:
         for name, blob in zip(batch["archive_name"], batch["archive"]):
-            if blob is None or not _validate(blob):
-                continue
-            yield from _archive_lines(name, blob)
+            yield from _archive_rows(name, blob)
 
 
 def _inventory_of_batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for batch in batches:
         for name, blob in zip(batch["archive_name"], batch["archive"]):
-            rows = []
-            try:
-                if blob is None:
-                    raise EOFError("no bytes")
-                with tarfile.open(fileobj=io.BytesIO(blob), mode="r:gz") as tar:
-                    for info in tar:
-                        if info.isdir():
-                            rows.append((name, _entry_name(info), "dir", 0, None))
-                        elif info.isfile():
-                            f = tar.extractfile(info)
-                            data = f.read() if f is not None else b""
-                            rows.append(
-                                (name, info.name, "file", info.size, len(_split_lines(data)))
-                            )
-            except _READ_ERRORS:
-                rows = [(name, None, "corrupt", None, None)]
             yield pd.DataFrame(
-                rows, columns=["archive", "entry", "kind", "size_bytes", "lines"]
+                _inventory(name, blob), columns=["archive", "entry", "kind", "size_bytes", "lines"]
             ).astype({"size_bytes": "Int64", "lines": "Int64"})
 
 
+def archive_rows(archives: DataFrame) -> DataFrame:
+    """What a load stores of each archive (``archive_name, archive``): its
+    lines, and one row that says whether it was ``loaded`` or is ``corrupt``."""
+    return archives.select("archive_name", "archive").mapInPandas(_rows_of_batches, ROW_SCHEMA)
+
+
 def archive_lines(archives: DataFrame) -> DataFrame:
     """One row per line of every regular member of every readable archive:
     ``(archive, member, line_no, line)``. ``archives`` has ``archive_name``
     and ``archive`` (the bytes). Invalid UTF-8 becomes U+FFFD; corrupt
     archives contribute nothing (see ``archive_inventory``)."""
-    return archives.select("archive_name", "archive").mapInPandas(_lines_of_batches, LINE_SCHEMA)
+    return archive_rows(archives).where(F.col("part") == loads.LINES).drop("part")
 
 
 def archive_inventory(archives: DataFrame) -> DataFrame:
@@ -164,35 +151,20 @@ def read_archives(spark: SparkSession, folder: str) -> DataFrame:
     return archive_lines(read_archive_files(spark, folder))
 
 
-def load_archive_folder(spark: SparkSession, folder: str, table_path: str) -> DataFrame:
-    """Append the lines of archives under ``folder`` that are not yet in the
-    line table at ``table_path``; returns the names of corrupt archives.
+def load_archive_folder(spark: SparkSession, folder: str, table: str) -> DataFrame:
+    """Append the lines of the ``.tar.gz`` archives under ``folder`` that are
+    not yet in ``table``; returns the names of the corrupt ones.
 
-    The folder is listed first, without reading any file; only archives not
-    yet in the table are then read. Loading again, or resuming after a stop,
-    adds each line once. Each call commits its lines in a new
-    ``load=<id>`` folder through Spark's commit protocol; a load that fails
-    before its commit leaves nothing behind.
+    Loading again, or resuming after a stop, adds each line once. A corrupt
+    archive is tried again by every load, as a whole one may replace it.
     """
-    listing = (
-        spark.read.format("binaryFile")
-        .option("pathGlobFilter", "*.tar.gz")
-        .option("recursiveFileLookup", "true")
-        .load(folder)
-        .select("path", F.regexp_extract("path", r"([^/]+)$", 1).alias("archive_name"))
-    )
-    if path_exists(spark, table_path):
-        loaded = spark.read.parquet(table_path).select(F.col("archive").alias("archive_name"))
-        listing = listing.join(loaded.distinct(), "archive_name", "left_anti")
-    # The new paths are part of the listing Spark already holds on the driver.
-    new = [r.path for r in listing.select("path").collect()]
-    if not new:
-        return spark.createDataFrame([], "archive string")
-    files = spark.read.format("binaryFile").load(new).select(
-        F.regexp_extract("path", r"([^/]+)$", 1).alias("archive_name"),
-        F.col("content").alias("archive"),
-    )
-    archive_lines(files).write.mode("errorifexists").parquet(
-        f"{table_path.rstrip('/')}/load={uuid.uuid4().hex}"
-    )
-    return corrupt_archives(files)
+    files = loads.new_files(spark, folder, "*.tar.gz", table, "archive")
+    if files is not None:
+        loads.append_load(archive_rows(files.toDF("archive_name", "archive")), table)
+    loaded, corrupt = (loads.read_part(spark, table, p, "archive string") for p in (loads.LOADED, loads.CORRUPT))
+    return corrupt.distinct().join(loaded, "archive", "left_anti")
+
+
+def loaded_archive_lines(spark: SparkSession, table: str) -> DataFrame:
+    """The lines that :func:`load_archive_folder` has put into ``table``."""
+    return loads.read_part(spark, table, loads.LINES, LINE_SCHEMA)

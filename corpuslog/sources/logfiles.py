@@ -8,23 +8,20 @@ gzip file is decompressed by ``mapInPandas`` inside one task - a gzip stream
 cannot be split anyway - and its lines leave the task in bounded batches.
 
 A file name already in the store is never loaded again, so re-delivered
-files add nothing. Each load commits its lines in a new ``load=<id>`` folder
-through Spark's commit protocol; a load that stops before its commit leaves
-nothing, and running it again loads the same files once.
+files add nothing. A file that cannot be read fails its load, which then
+leaves nothing; running it again loads the same files once.
 """
 
 from __future__ import annotations
 
 import gzip
 import io
-import uuid
 from collections.abc import Iterator
 
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from corpuslog.session import path_exists
+from corpuslog.sources import loads
 
 STORE_SCHEMA = "file_name string, byte_offset bigint, line string"
 BATCH_ROWS = 20_000
@@ -59,50 +56,25 @@ def _file_lines(name: str, blob: bytes) -> Iterator[pd.DataFrame]:
         yield pd.DataFrame({"file_name": names, "byte_offset": offsets, "line": lines})
 
 
-def _lines_of_files(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+def _rows_of_files(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for batch in batches:
         for name, blob in zip(batch["file_name"], batch["content"]):
-            yield from _file_lines(name, blob)
+            for lines in _file_lines(name, blob):
+                yield lines.assign(part=loads.LINES)
+            yield pd.DataFrame({"file_name": [name], "byte_offset": [0], "line": [None], "part": [loads.LOADED]})
 
 
-def gzip_file_lines(files: DataFrame) -> DataFrame:
-    """Lines with byte offsets of gzip files given as ``(file_name, content)``."""
-    return files.select("file_name", "content").mapInPandas(_lines_of_files, STORE_SCHEMA)
-
-
-def _listing(spark: SparkSession, folder: str) -> DataFrame:
-    root = folder.rstrip("/")
-    files = (
-        spark.read.format("binaryFile")
-        .option("pathGlobFilter", "*.gz")
-        .option("recursiveFileLookup", "true")
-        .load(root)
-    )
-    rel = F.expr(f"substring(path, instr(path, '{root}/') + {len(root) + 1})")
-    return files.select("path", rel.alias("file_name"))
+def gzip_file_rows(files: DataFrame) -> DataFrame:
+    """What a load stores of gzip files given as ``(file_name, content)``:
+    their lines with byte offsets, and one ``loaded`` row each."""
+    return files.select("file_name", "content").mapInPandas(_rows_of_files, f"{STORE_SCHEMA}, part string")
 
 
 def load_log_files(spark: SparkSession, folder: str, store: str) -> DataFrame:
     """Load every ``.gz`` log file under ``folder`` whose name is not yet in
     the store at ``store``, and return the whole store. A folder that does
     not exist yet holds nothing to load."""
-    if not path_exists(spark, folder):
-        if not path_exists(spark, store):
-            return spark.createDataFrame([], STORE_SCHEMA)
-        return spark.read.parquet(store).select("file_name", "byte_offset", "line")
-    listing = _listing(spark, folder).dropDuplicates(["file_name"])
-    if path_exists(spark, store):
-        loaded = spark.read.parquet(store).select("file_name").distinct()
-        listing = listing.join(loaded, "file_name", "left_anti")
-    # The new paths are part of the listing Spark already holds on the driver.
-    new = listing.collect()
-    if new:
-        content = (
-            spark.read.format("binaryFile")
-            .load([r.path for r in new])
-            .join(spark.createDataFrame(new), "path")
-        )
-        gzip_file_lines(content).write.mode("errorifexists").parquet(
-            f"{store.rstrip('/')}/load={uuid.uuid4().hex}"
-        )
-    return spark.read.parquet(store).select("file_name", "byte_offset", "line")
+    files = loads.new_files(spark, folder, "*.gz", store, "file_name")
+    if files is not None:
+        loads.append_load(gzip_file_rows(files), store)
+    return loads.read_part(spark, store, loads.LINES, STORE_SCHEMA)

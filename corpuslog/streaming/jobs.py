@@ -30,7 +30,8 @@ from corpuslog.functions import weblog as W
 from corpuslog.operators import text as text_ops
 from corpuslog.operators import weblog as log_ops
 from corpuslog.session import committed_folders, new_attempt
-from corpuslog.sources.archives import LINE_SCHEMA, archive_lines, corrupt_archives
+from corpuslog.sources import loads
+from corpuslog.sources.archives import ROW_SCHEMA, archive_rows
 
 STATE_STORE_CONF = "spark.sql.streaming.stateStore.providerClass"
 ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -42,9 +43,9 @@ ACCESS_LINES_SCHEMA = (
 CORPUS_LINES_SCHEMA = "corpus string, member string, line_no bigint, line string"
 BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
 
-# Landing files taken into one micro-batch: bounds a batch's size while
-# keeping the fixed cost per batch (state commit, sink write) small.
-FILES_PER_BATCH = 64
+# Landing files taken into one micro-batch for each core, unless a job is told
+# their number: batches grow with the cluster, and their size stays bounded.
+FILES_PER_CORE = 8
 
 
 def _use_rocksdb(spark: SparkSession) -> None:
@@ -53,14 +54,19 @@ def _use_rocksdb(spark: SparkSession) -> None:
         spark.conf.set("spark.sql.streaming.stateStore.rocksdb.boundedMemoryUsage", "true")
 
 
+def _files_per_batch(spark: SparkSession) -> int:
+    return FILES_PER_CORE * spark.sparkContext.defaultParallelism
+
+
 def line_stream(
     spark: SparkSession, folder: str, schema: str | StructType, files_per_batch: int | None = None
 ) -> DataFrame:
     """Rows of Parquet files landing in ``folder``, as a stream."""
-    reader = spark.readStream.schema(schema)
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return reader.parquet(folder)
+    return (
+        spark.readStream.schema(schema)
+        .option("maxFilesPerTrigger", files_per_batch or _files_per_batch(spark))
+        .parquet(folder)
+    )
 
 
 def _run(
@@ -139,7 +145,7 @@ def _distinct_log_lines(stream: DataFrame, redelivery_window: str | None = None)
 
 
 def count_clients(
-    spark: SparkSession, source: str, state_dir: str, files_per_batch: int = FILES_PER_BATCH
+    spark: SparkSession, source: str, state_dir: str, files_per_batch: int | None = None
 ) -> DataFrame:
     """Keep per-client request counts over log line files landing in
     ``source``; returns the current counts ``(ip, requests)``."""
@@ -151,7 +157,7 @@ def count_clients(
 
 
 def count_month_status(
-    spark: SparkSession, source: str, state_dir: str, files_per_batch: int = FILES_PER_BATCH
+    spark: SparkSession, source: str, state_dir: str, files_per_batch: int | None = None
 ) -> DataFrame:
     """Keep requests per month name and status over fully parsed lines."""
     _use_rocksdb(spark)
@@ -169,7 +175,7 @@ def count_month_status(
 
 
 def count_words(
-    spark: SparkSession, source: str, state_dir: str, files_per_batch: int = FILES_PER_BATCH
+    spark: SparkSession, source: str, state_dir: str, files_per_batch: int | None = None
 ) -> DataFrame:
     """Keep whitespace token counts over corpus line files landing in ``source``."""
     _use_rocksdb(spark)
@@ -187,7 +193,7 @@ def daily_requests_on_time(
     spark: SparkSession,
     source: str,
     state_dir: str,
-    files_per_batch: int = FILES_PER_BATCH,
+    files_per_batch: int | None = None,
     redelivery_window: str | None = None,
 ) -> DataFrame:
     """Requests per UTC day of the request instant, split into lines stored
@@ -220,7 +226,7 @@ def daily_requests_on_time(
 
 
 def ingest_access_log(
-    spark: SparkSession, source: str, state_dir: str, files_per_batch: int = FILES_PER_BATCH
+    spark: SparkSession, source: str, state_dir: str, files_per_batch: int | None = None
 ) -> DataFrame:
     """Parse arriving log lines into the stored access log table
     ``<state_dir>/access_log``; lines that do not parse are also written,
@@ -233,42 +239,54 @@ def ingest_access_log(
 
     def write(batch: DataFrame, batch_id: int) -> None:
         batch.persist()
-        _write_attempt(batch.drop("line"), store, batch_id)
-        _write_attempt(
-            batch.where(F.col("ip").isNull()).select(*log_ops.LINE_KEY, "line"), quarantine, batch_id
-        )
-        batch.unpersist()
+        try:
+            _write_attempt(batch.drop("line"), store, batch_id)
+            _write_attempt(
+                batch.where(F.col("ip").isNull()).select(*log_ops.LINE_KEY, "line"), quarantine, batch_id
+            )
+        finally:
+            batch.unpersist()
 
     _run(parsed, state_dir, write)
     return read_batches(spark, store, parsed.drop("line").schema).drop("batch_id")
 
 
-def ingest_archives(spark: SparkSession, source: str, state_dir: str) -> DataFrame:
-    """Load ``.tar.gz`` archives dropped into ``source`` into the line table
-    ``<state_dir>/lines``; names of corrupt archives go to
-    ``<state_dir>/corrupt``. One archive per micro-batch, so a stop loses at
-    most the archive in progress, which is loaded again on resume."""
+def ingest_archives(
+    spark: SparkSession, source: str, state_dir: str, files_per_batch: int | None = None
+) -> DataFrame:
+    """Load ``.tar.gz`` archives dropped into ``source`` into the table
+    ``<state_dir>/archives`` and return its lines. Archives of a micro-batch
+    are unpacked in parallel, and each batch commits its lines together with
+    the names of its corrupt archives (see :func:`rejected_archives`)."""
     files = (
         spark.readStream.format("binaryFile")
         .schema(BINARY_FILE_SCHEMA)
         .option("pathGlobFilter", "*.tar.gz")
-        .option("maxFilesPerTrigger", 1)
+        .option("maxFilesPerTrigger", files_per_batch or _files_per_batch(spark))
         .load(source)
         .select(
             F.regexp_extract("path", r"([^/]+)$", 1).alias("archive_name"),
             F.col("content").alias("archive"),
         )
     )
-    table, corrupt = f"{state_dir}/lines", f"{state_dir}/corrupt"
+    table = f"{state_dir}/archives"
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.persist()
-        _write_attempt(archive_lines(batch), table, batch_id)
-        _write_attempt(corrupt_archives(batch), corrupt, batch_id)
-        batch.unpersist()
+        rows = archive_rows(batch).write.mode("errorifexists").partitionBy("part")
+        rows.parquet(f"{table}/batch_id={batch_id}/{new_attempt()}")
 
     _run(files, state_dir, write)
-    return read_batches(spark, table, StructType.fromDDL(LINE_SCHEMA)).drop("batch_id")
+    return _ingested(spark, state_dir, loads.LINES).drop("batch_id", "part")
+
+
+def _ingested(spark: SparkSession, state_dir: str, part: str) -> DataFrame:
+    rows = read_batches(spark, f"{state_dir}/archives", StructType.fromDDL(ROW_SCHEMA))
+    return rows.where(F.col("part") == part)
+
+
+def rejected_archives(spark: SparkSession, state_dir: str) -> DataFrame:
+    """Names of the archives that :func:`ingest_archives` could not read to their end."""
+    return _ingested(spark, state_dir, loads.CORRUPT).select("archive")
 
 
 # DuckDB statement of the final result of ``daily_requests_on_time`` over

@@ -196,5 +196,46 @@ def test_archive_folder_loads_each_archive_once(spark, workdir):
     corrupt = [r.archive for r in load_archive_folder(spark, folder, table).collect()]
     assert corrupt == ["bad.tar.gz"]
     load_archive_folder(spark, folder, table)
-    rows = sorted((r.archive, r.member, r.line_no, r.line) for r in spark.read.parquet(table).collect())
+    rows = sorted(map(tuple, archives.loaded_archive_lines(spark, table).collect()))
     assert rows == [("good.tar.gz", "root/a.txt", 1, "x"), ("good.tar.gz", "root/a.txt", 2, "y")]
+    # A load that never committed adds nothing; a whole archive replaces a corrupt one.
+    os.makedirs(os.path.join(table, "load=stopped", "part=lines"))
+    with open(os.path.join(folder, "bad.tar.gz"), "wb") as f:
+        f.write(_tar_gz([("root/b.txt", b"z")]))
+    assert load_archive_folder(spark, folder, table).count() == 0
+    rows += [("bad.tar.gz", "root/b.txt", 1, "z")]
+    assert sorted(map(tuple, archives.loaded_archive_lines(spark, table).collect())) == sorted(rows)
+
+
+def test_archives_damaged_anywhere_are_corrupt(spark):
+    good = _tar_gz([("root/a.txt", b"x\n" * 5000), ("root/b.txt", b"y\n")])
+    wrong_sum = good[:-8] + bytes([good[-8] ^ 1]) + good[-7:]
+    plain = bytearray(gzip.decompress(good))
+    second = plain.index(b"root/b.txt")
+    plain[second:second + 10] = b"root/c.txt"  # its header checksum no longer fits
+    damaged = {f"cut{n}": good[:-n] for n in (1, 8, 40)} | {"sum": wrong_sum, "header": gzip.compress(bytes(plain)), "empty": b"", "null": None}
+    df = spark.createDataFrame([*damaged.items(), ("good", good)], "archive_name string, archive binary")
+    assert {r.archive for r in archives.corrupt_archives(df).collect()} == set(damaged)
+    assert {r.archive: r["count"] for r in archives.archive_lines(df).groupBy("archive").count().collect()} == {"good": 5001}
+
+
+def test_log_files_are_read_without_moving_their_content(spark, workdir):
+    from corpuslog.sources import loads, logfiles
+
+    with gzip.open(os.path.join(workdir, "a.gz"), "wb") as f:
+        f.write(b"x\n")
+    files = loads.new_files(spark, workdir, "*.gz", os.path.join(workdir, "store"), "file_name")
+    plan = logfiles.gzip_file_rows(files)._jdf.queryExecution().executedPlan().toString()
+    assert "MapInPandas" in plan and "Exchange" not in plan and "Join" not in plan
+
+
+def test_totals_begin_with_earlier_counts(spark, workdir):
+    from corpuslog.plans.totals import apply_log_lines
+
+    # Made-up stored log lines; one file has no name.
+    lines = spark.createDataFrame([("a.gz", 0, "1.1.1.1 x"), (None, 0, "2.2.2.2 y")], "file_name string, byte_offset long, line string")
+    start = spark.createDataFrame([("1.1.1.1", 5), ("3.3.3.3", 1)], "ip string, requests long")
+    want = [("1.1.1.1", 5, 1, 6), ("2.2.2.2", 0, 1, 1), ("3.3.3.3", 1, 0, 1)]
+    for _ in range(2):
+        got = apply_log_lines(spark, os.path.join(workdir, "totals"), lines, start)
+        assert sorted(map(tuple, got.collect())) == want

@@ -5,7 +5,11 @@ import io
 import os
 import tarfile
 
+import pytest
+from pyspark.errors import AnalysisException
+
 from corpuslog.operators.results import sort_results
+from corpuslog.plans import archives as archive_plans
 from corpuslog.plans import text as text_plans
 from corpuslog.plans import weblog as log_plans
 from corpuslog.sources.archives import read_archives
@@ -43,6 +47,11 @@ def test_ip_count_and_octet_jobs_write_sorted_text(spark, workdir):
     out = os.path.join(workdir, "ip")
     log_plans.run_ip_count(spark, logs, out, partitions=4)
     assert [l for _, ls in _parts(out) for l in ls] == ["10.0.0.1\t2", "200.1.1.1\t1", "junk\t1"]
+    out = os.path.join(workdir, "combined")
+    log_plans.run_ip_count_combiner(spark, logs, out)
+    assert [l for _, ls in _parts(out) for l in ls] == ["10.0.0.1\t2", "200.1.1.1\t1", "junk\t1"]
+    with pytest.raises(AnalysisException):
+        log_plans.run_ip_count_combiner(spark, logs, out)
     out = os.path.join(workdir, "octet")
     log_plans.run_ip_octet_count(spark, logs, out)
     assert _parts(out) == [("bucket=0", ["10.0.0.1\t2", "junk\t1"]), ("bucket=3", ["200.1.1.1\t1"])]
@@ -74,6 +83,24 @@ def test_sort_results_orders_by_count(spark):
     assert [r.k for r in sort_results(df, ["n"], descending=True).collect()] == ["b", "c", "a"]
 
 
+def test_archive_jobs_load_then_write_sorted_text(spark, workdir):
+    folder, table = os.path.join(workdir, "in"), os.path.join(workdir, "table")
+    os.makedirs(folder)
+    data = b"Bee bees\nan Bee"
+    info = tarfile.TarInfo("t.txt")
+    info.size = len(data)
+    with tarfile.open(os.path.join(folder, "x.tar.gz"), "w:gz") as tar:
+        tar.addfile(info, io.BytesIO(data))
+    with open(os.path.join(folder, "broken.tar.gz"), "wb") as f:
+        f.write(b"no archive")
+    jobs = [(archive_plans.run_archive_word_count, ["Bee\t2", "an\t1", "bees\t1"]),
+            (archive_plans.run_archive_avg_word_length, ["a\t2.0", f"b\t{10 / 3}"])]
+    for k, (job, want) in enumerate(jobs):
+        out = os.path.join(workdir, f"out{k}")
+        assert [r.archive for r in job(spark, folder, table, out).collect()] == ["broken.tar.gz"]
+        assert [l for _, ls in _parts(out) for l in ls] == want
+
+
 def test_read_archives_from_a_folder(spark, workdir):
     folder = os.path.join(workdir, "arch")
     os.makedirs(folder)

@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from corpuslog.plans import sketches, text, weblog
+from corpuslog.sources import archives
 from corpuslog.streaming import jobs
 
 
@@ -118,3 +119,33 @@ def test_stream_over_an_empty_folder_gives_no_rows(spark, workdir):
     os.makedirs(landing)
     got = jobs.count_clients(spark, landing, os.path.join(workdir, "s"))
     assert got.columns == ["ip", "requests"] and got.count() == 0
+
+
+@pytest.mark.parametrize("table, job, exact", [
+    ("access_lines", jobs.count_month_status, weblog.requests_by_month_status),
+    ("corpus_lines", jobs.count_words, text.word_count_job),
+    ("access_lines", jobs.ingest_access_log, weblog.parse_access_log),
+])
+def test_streams_go_on_after_a_stop(spark, sf, workdir, table, job, exact):
+    rows = spark.read.parquet(os.path.join(sf, f"{table}.parquet"))
+    landing, state = os.path.join(workdir, "landing"), os.path.join(workdir, "state")
+    for part in rows.randomSplit([0.5, 0.5], seed=3):
+        _landing(spark, part, landing, 2)
+        got = job(spark, landing, state, files_per_batch=1)
+    want = exact(spark, sf)
+    assert got.select(*want.columns).exceptAll(want).isEmpty() and got.count() == want.count()
+
+
+def test_archive_stream_goes_on_after_a_stop(spark, sf, workdir):
+    uploads = spark.read.parquet(os.path.join(sf, "corpus_archives.parquet")).where("archive IS NOT NULL").collect()
+    uploads = sorted({r.archive_name: bytes(r.archive) for r in uploads}.items()) + [("broken.tar.gz", b"no archive")]
+    folder, state = os.path.join(workdir, "in"), os.path.join(workdir, "state")
+    os.makedirs(folder)
+    for some in (uploads[:1], uploads[1:]):
+        for name, content in some:
+            with open(os.path.join(folder, name), "wb") as f:
+                f.write(content)
+        got = jobs.ingest_archives(spark, folder, state)
+    want = archives.archive_lines(spark.createDataFrame(uploads, "archive_name string, archive binary"))
+    assert sorted(map(tuple, got.collect())) == sorted(map(tuple, want.collect()))
+    assert "broken.tar.gz" in {r.archive for r in jobs.rejected_archives(spark, state).collect()}
