@@ -159,6 +159,7 @@ _DUCK_LETTERS_FOLDED = (
 TOKEN_ROWS_DUCKDB = f"SELECT member, line_no, word_no, word FROM ({_DUCK_TOKENS})"
 ALPHA_WORD_ROWS_DUCKDB = f"SELECT member, line_no, word_no, word FROM ({_DUCK_ALPHA})"
 LETTER_WORD_ROWS_DUCKDB = f"SELECT member, line_no, word_no, word, letter, length FROM ({_DUCK_LETTERS})"
+FOLDED_WORD_ROWS_DUCKDB = _DUCK_LETTERS_FOLDED
 TOKEN_COUNTS_DUCKDB = f"SELECT word, count(*)::BIGINT AS count FROM ({_DUCK_TOKENS}) GROUP BY word"
 TOKEN_COUNTS_BY_CORPUS_DUCKDB = (
     f"SELECT corpus, word, count(*)::BIGINT AS count FROM ({_DUCK_TOKENS}) GROUP BY corpus, word"

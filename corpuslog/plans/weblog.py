@@ -419,10 +419,10 @@ _DUCK_DAY = (
     "['Jan','Feb','Mar','Apr','May','Jun','Jul','Aug','Sep','Oct','Nov','Dec'], substr(request_time, 4, 3)) AS VARCHAR), 2, '0') "
     "|| '-' || substr(request_time, 1, 2) AS DATE) END"
 )
+DATED_REQUESTS_DUCKDB = f"SELECT {_DUCK_DAY} AS day, ip, bytes FROM ({_DUCK_PARSED}) WHERE ip IS NOT NULL"
 DAILY_TRAFFIC_DUCKDB = (
     "SELECT day, count(*)::BIGINT AS requests, coalesce(sum(bytes), 0)::BIGINT AS bytes_total, "
-    "count(DISTINCT ip)::BIGINT AS clients FROM ("
-    f"SELECT {_DUCK_DAY} AS day, ip, bytes FROM ({_DUCK_PARSED}) WHERE ip IS NOT NULL) "
+    f"count(DISTINCT ip)::BIGINT AS clients FROM ({DATED_REQUESTS_DUCKDB}) "
     "WHERE day IS NOT NULL GROUP BY day"
 )
 MONTHLY_DISTINCT_CLIENTS_DUCKDB = (

@@ -17,6 +17,7 @@ archive's own bytes, never by its unpacked size.
 from __future__ import annotations
 
 import gzip
+import hashlib
 import io
 import tarfile
 import zlib
@@ -31,6 +32,7 @@ from corpuslog.sources import loads
 
 LINE_SCHEMA = "archive string, member string, line_no long, line string"
 ROW_SCHEMA = f"{LINE_SCHEMA}, part string"
+FILE_SCHEMA = "archive string, member string, size_bytes long, digest binary"
 INVENTORY_SCHEMA = "archive string, entry string, kind string, size_bytes long, lines long"
 BATCH_ROWS = 10_000
 
@@ -102,6 +104,23 @@ def _inventory_of_batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFr
             ).astype({"size_bytes": "Int64", "lines": "Int64"})
 
 
+def _files_of_batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    for batch in batches:
+        for name, blob in zip(batch["archive_name"], batch["archive"]):
+            try:
+                rows = [(name, info.name, info.size, hashlib.file_digest(content, "sha256").digest())
+                        for info, content in _entries(blob) if content is not None]
+            except _READ_ERRORS:
+                rows = [(name, None, None, None)]
+            yield pd.DataFrame(rows, columns=["archive", "member", "size_bytes", "digest"]).astype({"size_bytes": "Int64"})
+
+
+def archive_files(archives: DataFrame) -> DataFrame:
+    """Every regular file of every archive with its size and the SHA-256 of its
+    bytes; one row without a member for an archive that is corrupt."""
+    return archives.select("archive_name", "archive").mapInPandas(_files_of_batches, FILE_SCHEMA)
+
+
 def archive_rows(archives: DataFrame) -> DataFrame:
     """What a load stores of each archive (``archive_name, archive``): its
     lines, and one row that says whether it was ``loaded`` or is ``corrupt``."""

@@ -28,6 +28,11 @@ def corpus_archives(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "corpus_archives")
 
 
+def library_archives(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Uploaded archives of whole text libraries: ``archive_name, archive, uploaded_at``."""
+    return read_table(spark, data_dir, "library_archives")
+
+
 def result_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stored job output lines: ``run_id, job, run_at, part_file, line_no, line``."""
     return read_table(spark, data_dir, "result_files")

@@ -5,10 +5,11 @@ import math
 import os
 
 import duckdb
+import numpy as np
 import pandas as pd
 import pytest
 
-from corpuslog.plans import outputs, text, weblog
+from corpuslog.plans import outputs, text, visitors, vocabulary, weblog
 
 CASES = [
     (weblog.ip_count_job, weblog.CLIENT_REQUEST_COUNTS_DUCKDB),
@@ -60,12 +61,17 @@ CASES = [
     (outputs.read_results, outputs.OUTPUT_LINES_DUCKDB),
     (outputs.ip_totals_upsert, outputs.CLIENT_TOTALS_UPSERT_DUCKDB),
     (outputs.compare_runs, outputs.RUN_COMPARISON_DUCKDB),
+    (visitors.client_retention, visitors.CLIENT_RETENTION_DUCKDB),
+    (vocabulary.word_index, vocabulary.WORD_INDEX_DUCKDB),
+    (vocabulary.next_word_model, vocabulary.NEXT_WORDS_DUCKDB),
 ]
 
 
 def _norm(v):
     if v is None or v is pd.NA or v is pd.NaT or (isinstance(v, float) and math.isnan(v)):
         return None
+    if isinstance(v, (list, np.ndarray)):
+        return [int(x) for x in v]
     if hasattr(v, "item") and not isinstance(v, (str, bytes)):
         v = v.item()
     if isinstance(v, float):
