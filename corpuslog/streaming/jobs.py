@@ -14,8 +14,8 @@ for the RocksDB state store, which keeps that state on local disk with
 bounded memory and snapshots it to the checkpoint folder.
 
 Aggregating jobs run in update mode: a batch writes the new totals of the
-keys it touched. ``latest_totals`` reads the current result back as the
-newest row per key.
+keys it touched. ``latest_totals`` merges them into the current result, the
+newest row per key, and stores it.
 """
 
 from __future__ import annotations
@@ -115,15 +115,35 @@ def read_batches(spark: SparkSession, sink: str, schema: StructType) -> DataFram
 
 
 def latest_totals(
-    spark: SparkSession, sink: str, keys: Sequence[str], values: Sequence[str], schema: StructType
+    spark: SparkSession, state_dir: str, keys: Sequence[str], values: Sequence[str], schema: StructType
 ) -> DataFrame:
     """Current result of an update-mode job with output ``schema``: per key,
-    the row of the newest batch."""
-    updates = read_batches(spark, sink, schema)
-    newest = updates.groupBy(*keys).agg(
-        F.max_by(F.struct(*values), "batch_id").alias("_v")
+    the row of the newest batch.
+
+    The result is kept below ``<state_dir>/totals`` with the number of the last
+    batch in it, so each call reads only it and the updates made since,
+    however long the stream has run.
+    """
+    kept = committed_folders(spark, f"{state_dir}/totals/upto=*/attempt=*")
+    upto, folder = max(((int(f.rsplit("upto=", 1)[1].split("/")[0]), f) for f in kept), default=(-1, None))
+    totals = spark.read.schema(schema).parquet(folder) if folder else spark.createDataFrame([], schema)
+    updates, newest = [], upto
+    # Batches are numbered without gaps.
+    while attempts := committed_folders(spark, f"{state_dir}/updates/batch_id={newest + 1}/attempt=*"):
+        updates.append(attempts[0])
+        newest += 1
+    if not updates:
+        return totals
+    made = spark.read.option("basePath", f"{state_dir}/updates").parquet(*updates).drop("attempt")
+    latest = (
+        totals.withColumn("batch_id", F.lit(upto)).unionByName(made)
+        .groupBy(*keys)
+        .agg(F.max_by(F.struct(*values), "batch_id").alias("_v"))
+        .select(*keys, *[F.col(f"_v.{v}").alias(v) for v in values])
     )
-    return newest.select(*keys, *[F.col(f"_v.{v}").alias(v) for v in values])
+    target = f"{state_dir}/totals/upto={newest}/{new_attempt()}"
+    latest.write.mode("errorifexists").parquet(target)
+    return spark.read.schema(schema).parquet(target)
 
 
 def _distinct_log_lines(stream: DataFrame, redelivery_window: str | None = None) -> DataFrame:
@@ -153,7 +173,7 @@ def count_clients(
     lines = line_stream(spark, source, ACCESS_LINES_SCHEMA, files_per_batch)
     counts = _distinct_log_lines(log_ops.client_ips(lines)).groupBy("ip").agg(F.count("*").alias("requests"))
     _run(counts, state_dir, _batch_writer(f"{state_dir}/updates"), "update")
-    return latest_totals(spark, f"{state_dir}/updates", ["ip"], ["requests"], counts.schema)
+    return latest_totals(spark, state_dir, ["ip"], ["requests"], counts.schema)
 
 
 def count_month_status(
@@ -170,7 +190,7 @@ def count_month_status(
     )
     _run(counts, state_dir, _batch_writer(f"{state_dir}/updates"), "update")
     return latest_totals(
-        spark, f"{state_dir}/updates", ["month", "status"], ["requests"], counts.schema
+        spark, state_dir, ["month", "status"], ["requests"], counts.schema
     )
 
 
@@ -182,7 +202,7 @@ def count_words(
     lines = line_stream(spark, source, CORPUS_LINES_SCHEMA, files_per_batch)
     counts = text_ops.word_count(lines)
     _run(counts, state_dir, _batch_writer(f"{state_dir}/updates"), "update")
-    return latest_totals(spark, f"{state_dir}/updates", ["word"], ["count"], counts.schema)
+    return latest_totals(spark, state_dir, ["word"], ["count"], counts.schema)
 
 
 # Lines loaded more than this long after their request instant are late.
@@ -221,7 +241,7 @@ def daily_requests_on_time(
     )
     _run(counts, state_dir, _batch_writer(f"{state_dir}/updates"), "update")
     return latest_totals(
-        spark, f"{state_dir}/updates", ["day"], ["requests", "late"], counts.schema
+        spark, state_dir, ["day"], ["requests", "late"], counts.schema
     )
 
 

@@ -80,6 +80,10 @@ def test_stream_client_count_resumes_without_double_counting(spark, sf, workdir)
     got = {r.ip: r.requests for r in jobs.count_clients(spark, landing, state, files_per_batch=2).collect()}
     exact = {r.ip: r.requests for r in weblog.ip_count_job(spark, sf).collect()}
     assert got == exact
+    # Nothing new: the stored totals answer alone.
+    again = jobs.count_clients(spark, landing, state)
+    assert {r.ip: r.requests for r in again.collect()} == exact
+    assert all("/totals/" in f for f in again.inputFiles())
 
 
 def test_stream_word_count_matches_batch(spark, sf, workdir):
