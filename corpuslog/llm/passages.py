@@ -13,6 +13,11 @@ SENT = "chunk int, range int, hashes binary, marks binary"
 ANSWERED = "chunk int, range int, answer binary, memo binary"
 
 
+def _chunk(table: pa.Table) -> pa.Table:
+    # The rows of a chunk arrive in any order, but marks by word position need one.
+    return table.combine_chunks().sort_by([("id", "ascending"), ("text", "ascending")])
+
+
 def _ids(table: pa.Table) -> np.ndarray:
     return table["id"].combine_chunks().fill_null(NO_ID).to_numpy(zero_copy_only=False)
 
@@ -61,6 +66,7 @@ def _rows(chunk: int, cuts: np.ndarray, keys: np.ndarray, marks) -> pa.Table:
 
 
 def _send_blocks(size: int, width: int, ranges: int, table: pa.Table) -> pa.Table:
+    table = _chunk(table)
     words, rows = textscan.word_hashes(*textscan.column_bytes(table["text"]))
     blocks = _Blocks(words, rows, size, width)
     fixed, twice = blocks.marks()
@@ -126,6 +132,7 @@ class _Candidates:
 
 
 def _send_windows(window: int, size: int, width: int, ranges: int, table: pa.Table, replies: pa.Table) -> pa.Table:
+    table = _chunk(table)
     words, rows = textscan.word_hashes(*textscan.column_bytes(table["text"]))
     blocks = _Blocks(words, rows, size, width)
     hit = blocks.places(exchange.answers(replies, exchange.bounds(blocks.keys, ranges, width)))
@@ -143,6 +150,7 @@ def _send_windows(window: int, size: int, width: int, ranges: int, table: pa.Tab
 
 
 def _remove(window: int, ranges: int, table: pa.Table, replies: pa.Table) -> pa.Table:
+    table = _chunk(table)
     data, offsets = textscan.column_bytes(table["text"])
     words, rows = textscan.word_hashes(data, offsets)
     _, whole = _windows(words, rows, window)

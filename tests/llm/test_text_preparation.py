@@ -7,6 +7,7 @@ import string
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -61,6 +62,22 @@ def test_repeated_passages_equal_a_plain_search(docs, texts):
     assert sum(x[1] for x in want.values()) > 1000
 
 
+def test_repeated_passages_for_any_order_of_a_chunk():
+    texts = make_texts()
+    rows = pa.table({"chunk": pa.array([0] * len(texts), pa.int32()), "id": pa.array([None, *range(1, len(texts))], pa.int64()), "text": texts})
+
+    def run(orders):
+        first, second, third = (rows.take(pa.array(x)) for x in orders)
+        known = passages._answer(passages._send_blocks(7, 40, 1, first), passages._judge_blocks)
+        later = passages._answer(passages._send_windows(13, 7, 40, 1, second, known), passages._judge_windows)
+        return sorted(passages._remove(13, 1, third, later).to_pylist(), key=str)
+
+    straight, rng = list(range(len(texts))), random.Random(8)
+    want = run([straight] * 3)
+    assert sum(r["n_removed"] for r in want) > 1000
+    assert run([rng.sample(straight, len(straight)) for _ in range(3)]) == want
+
+
 def test_repeated_bytes_equal_a_plain_search(docs, texts):
     size, data = 400, {i: (t or "").encode() for i, t in texts.items()}
     seen = Counter(t[a:a + size] for t in data.values() for a in range(len(t) - size + 1))
