@@ -23,10 +23,8 @@ def drop_low_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The document with the least id of each near-duplicate group; documents without an id stay."""
-    groups = shingle_join.group_by_shingles(docs, words=5, percent=80)
-    first = groups.where("doc_id = component_id").select(F.col("doc_id").alias("first_id")).distinct()
-    return docs.where("doc_id IS NOT NULL").join(first, F.col("doc_id") == F.col("first_id"), "left_semi").union(docs.where("doc_id IS NULL"))
+    """One document of each near-duplicate group: the next stage cuts what two documents share from both."""
+    return shingle_join.keep_first(docs, words=5, percent=80)
 
 
 def cut_repeated_text(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

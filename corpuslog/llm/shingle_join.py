@@ -6,7 +6,7 @@ import math
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from corpuslog.llm import exchange, textscan
@@ -154,11 +154,16 @@ def _verify(words: int, percent: int, table: pa.Table) -> pa.Table:
             return fits
         label[a:b] = a + grow(b - a, linked)
     ids = table["least_id"].combine_chunks().fill_null(np.iinfo(np.int64).max).to_numpy(zero_copy_only=False)
-    order = np.lexsort((ids, label))
+    order = np.lexsort((table["member"].to_numpy(), ids, label))
     starts = exchange.runs(label[order])
-    least = np.empty(len(label), dtype=np.int64)
-    least[order] = np.repeat(ids[order][starts], np.diff(np.append(starts, len(order))))
-    return pa.table({"member": table["member"], "component_id": pa.array(least, mask=least == np.iinfo(np.int64).max)})
+    first = np.empty(len(label), dtype=np.int64)
+    first[order] = np.repeat(order[starts], np.diff(np.append(starts, len(order))))
+    return pa.table({"member": table["member"], "component_id": table["least_id"].take(pa.array(first)), "first": table["member"].take(pa.array(first))})
+
+
+def _member(id_col: str, text_col: str) -> Column:
+    """What names a row: rows with one id and text are the same."""
+    return F.xxhash64(id_col, text_col)
 
 
 def group_by_shingles(docs: DataFrame, words: int = 5, percent: int = 80, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -181,13 +186,32 @@ def group_by_shingles(docs: DataFrame, words: int = 5, percent: int = 80, id_col
     nothing. A null id is returned as null and names no group unless all ids of
     the group are null. Other columns are ignored.
     """
+    return _grouped(docs, words, percent, id_col, text_col).select(
+        F.col("id").alias("doc_id"), F.col("size").alias("n_shingles"),
+        F.when(F.col("size") == 0, F.col("id")).otherwise(F.col("component_id")).alias("component_id"))
+
+
+def keep_first(docs: DataFrame, words: int = 5, percent: int = 80, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """Exactly one row of each group of :func:`group_by_shingles`: one with the least id, or any if no row has an id.
+
+    Rows that repeat an id and text are one, whatever their other columns say.
+    Texts without words are only grouped with such repeats.
+    """
+    first = _grouped(docs, words, percent, id_col, text_col).where("size = 0 OR member = first").select("member").distinct()
+    # Repeats go before the join, so that a row with many of them doesn't fill one task.
+    single = docs.select(F.struct("*").alias("doc"), _member(id_col, text_col).alias("member")).dropDuplicates(["member"])
+    return single.join(first, "member", "left_semi").select("doc.*")
+
+
+def _grouped(docs: DataFrame, words: int, percent: int, id_col: str, text_col: str) -> DataFrame:
+    """Per row its id, member and size, and the least id and first member of its group."""
     keys = key_count(percent)
-    texts = docs.select(F.col(id_col).cast("long").alias("id"), F.xxhash64(id_col, text_col).alias("member"), F.col(text_col).alias("text"))
+    texts = docs.select(F.col(id_col).cast("long").alias("id"), _member(id_col, text_col).alias("member"), F.col(text_col).alias("text"))
     signed = texts.mapInArrow(lambda batches: _signatures(words, keys, batches),
                               "id long, member long, size long, content long, keys binary, bitmap binary").checkpoint()
     classes = (signed.where("size > 0").groupBy("size", "content")
-               .agg(F.min("id").alias("least_id"), F.min(F.struct("member", "keys", "bitmap")).alias("x"))
-               .select("size", "content", "least_id", "x.*"))
+               .agg(F.min(F.struct(F.col("id").isNull().alias("no_id"), F.col("id").alias("least_id"), "member", "keys", "bitmap")).alias("x"))
+               .select("size", "content", "x.*"))
     tiles = max(1, math.ceil(signed.count() * keys / TILE_ROWS))
     at = F.explode(F.sequence(F.lit(0), F.lit(keys - 1)))
     spread = (classes.select("member", "size", "bitmap", "keys", at.alias("k"))
@@ -199,9 +223,8 @@ def group_by_shingles(docs: DataFrame, words: int = 5, percent: int = 80, id_col
     size = docs.agg(F.sum(F.octet_length(text_col))).first()[0] or 0
     verified = (texts.select("member", "text").join(members, "member")
                 .groupBy(F.pmod(F.xxhash64("cluster"), F.lit(exchange.ranges(size))).alias("part"))
-                .applyInArrow(lambda t: _verify(words, percent, t), "member long, component_id long"))
-    verified = verified.groupBy("member").agg(F.min("component_id").alias("component_id"))
-    named = classes.join(verified, "member", "left").select("size", "content", F.coalesce("component_id", "least_id").alias("component_id"))
-    return signed.join(named, ["size", "content"], "left").select(
-        F.col("id").alias("doc_id"), F.col("size").alias("n_shingles"),
-        F.when(F.col("size") == 0, F.col("id")).otherwise(F.col("component_id")).alias("component_id"))
+                .applyInArrow(lambda t: _verify(words, percent, t), "member long, component_id long, first long"))
+    verified = verified.groupBy("member").agg(F.min("component_id").alias("component_id"), F.min("first").alias("first"))
+    named = classes.join(verified, "member", "left").select(
+        "size", "content", F.coalesce("component_id", "least_id").alias("component_id"), F.coalesce("first", "member").alias("first"))
+    return signed.join(named, ["size", "content"], "left").select("id", "member", "size", "component_id", "first")

@@ -292,3 +292,18 @@ def test_pipeline_keeps_the_columns_of_documents(spark, docs):
     result = corpus_pipeline.run(spark, folder)
     assert result.columns == ["doc_id", "text", "lang", "source", "n_chars", "epoch"]
     assert result.count() > 0
+
+
+def test_pipeline_keeps_one_of_repeated_rows_and_of_copies_without_id(spark):
+    import corpus_pipeline
+
+    rng = random.Random(6)
+    texts = [" ".join(f"w{rng.randrange(10**6)}" for _ in range(90)) for _ in range(6)]
+    # Rows repeated, copied without an id, without any id, and two texts under one id.
+    rows = [(1, texts[0]), (1, texts[0]), (2, texts[1]), (None, texts[1]), (None, texts[2]), (None, texts[2]), (None, texts[3]), (5, texts[4]), (5, texts[5])]
+    found = spark.createDataFrame([(i, t, len(t)) for i, t in rows], "doc_id long, text string, n_chars long")
+    stages = dict(corpus_pipeline.STAGES)
+    for name in ("near duplicates", "repeated text"):
+        found = stages[name](spark, found, "")
+    want = [(1, texts[0]), (2, texts[1]), (None, texts[2]), (None, texts[3]), (5, texts[4]), (5, texts[5])]
+    assert sorted(((r.doc_id, r.text) for r in found.collect()), key=str) == sorted(want, key=str)
