@@ -8,13 +8,16 @@ have equal anchors; all stretches of an anchor meet in one task:
 * an anchor that occurs once holds nothing that repeats;
 * if all stretches of an anchor are equal, all their strings repeat;
 * stretches that differ are sorted into suffix arrays, where a string repeats
-  if it shares ``length`` bytes with a neighbour.
+  if it shares ``length`` bytes with a neighbour;
+* where very many differ, as around a common passage with other text next to
+  it, each string goes by its own hash instead, so they spread over all tasks.
 """
 
 from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
 from corpuslog.llm import exchange, suffixes, textscan
@@ -23,7 +26,10 @@ GRAM_BYTES = 32
 #: Differing stretches are sorted in blocks of about this many bytes.
 SHARD_BYTES = 1 << 19
 
-ALONE, EQUAL, MIXED = 0, 1, 2
+#: From this many differing stretches on, the strings of an anchor are spread.
+CROWD = 4096
+
+ALONE, EQUAL, MIXED, CROWDED = 0, 1, 2, 3
 
 
 def sliding_least(values: np.ndarray, size: int) -> np.ndarray:
@@ -71,6 +77,32 @@ class _Stretches:
         self.copies = np.diff(np.append(self.first, len(self.order)))
         #: One stretch for each distinct one, by anchor and content.
         self.distinct = self.order[self.first]
+        #: Where each anchor begins among the distinct stretches, and how many it has.
+        self.opens = exchange.runs(self.anchor[self.distinct])
+        self.members = np.diff(np.append(self.opens, len(self.distinct)))
+
+
+class _Strings:
+    """The distinct strings of some of a chunk's distinct stretches, as hashes in rising order."""
+
+    def __init__(self, data: np.ndarray, found: _Stretches, chosen: np.ndarray, length: int):
+        at = found.distinct[chosen]
+        self.counts = found.count[at]
+        text = _joined(data, found.start[at], self.counts, length)
+        # Each stretch's text is longer than its list of strings by length - 1.
+        begin = np.arange(int(self.counts.sum())) + np.repeat(np.arange(len(at)) * (length - 1), self.counts)
+        hashes = textscan.range_hash(textscan.prefix_hash(text), begin, begin + length)
+        self.keys, self.inverse, times = np.unique(hashes, return_inverse=True, return_counts=True)
+        copied = np.bincount(self.inverse, weights=np.repeat(found.copies[chosen] > 1, self.counts), minlength=len(self.keys))
+        self.twice = (times > 1) | (copied > 0)
+
+    def per_stretch(self, per_key: np.ndarray) -> list[np.ndarray]:
+        return np.split(per_key[self.inverse], np.cumsum(self.counts)[:-1])
+
+
+def _joined(data: np.ndarray, start: np.ndarray, counts: np.ndarray, length: int) -> np.ndarray:
+    """The texts of stretches, one after the other."""
+    return np.concatenate([data[:0], *(data[a:a + n - 1 + length] for a, n in zip(start.tolist(), counts.tolist()))])
 
 
 def _row(chunk: int, part: int, **columns) -> dict:
@@ -84,26 +116,32 @@ def _table(rows: list[dict], columns: tuple[str, ...]) -> pa.Table:
 
 def _send_anchors(length: int, ranges: int, table: pa.Table) -> pa.Table:
     found = _Stretches(*textscan.column_bytes(table["text"]), length)
-    anchor, content = found.anchor[found.distinct], found.content[found.distinct]
+    if not len(found.opens):
+        return _table([], ("anchors", "contents", "members", "twice"))
+    first = found.distinct[found.opens]
+    anchor, content, members = found.anchor[first], found.content[first], found.members.astype(np.int32)
+    twice = np.logical_or.reduceat(found.copies > 1, found.opens)
     cuts = exchange.bounds(anchor, ranges, 64)
     chunk = table["chunk"][0].as_py()
     return _table([
-        _row(chunk, i, anchors=anchor[a:b], contents=content[a:b], twice=found.copies[a:b] > 1)
-        for i, (a, b) in enumerate(zip(cuts[:-1], cuts[1:])) if a < b], ("anchors", "contents", "twice"))
+        _row(chunk, i, anchors=anchor[a:b], contents=content[a:b], members=members[a:b], twice=twice[a:b])
+        for i, (a, b) in enumerate(zip(cuts[:-1], cuts[1:])) if a < b], ("anchors", "contents", "members", "twice"))
 
 
 def _judge_anchors(table: pa.Table) -> pa.Table:
-    """Per distinct stretch of a chunk: alone, equal to all others of its anchor, or not."""
+    """Per anchor of a chunk: whether it is alone, or its stretches are all equal, differ, or differ and are very many."""
     parts = [np.frombuffer(x, np.uint64) for x in table["anchors"].to_pylist()]
     anchor = np.concatenate(parts)
-    content = np.concatenate([np.frombuffer(x, np.uint64) for x in table["contents"].to_pylist()])
-    twice = np.concatenate([np.frombuffer(x, bool) for x in table["twice"].to_pylist()])
+    content, members, twice = (np.concatenate([np.frombuffer(x, kind) for x in table[name].to_pylist()])
+                               for name, kind in (("contents", np.uint64), ("members", np.int32), ("twice", bool)))
     order = np.lexsort((content, anchor))
     first = exchange.runs(anchor[order])
     sizes = np.diff(np.append(first, len(order)))
     changes = np.append(0, content[order][1:] != content[order][:-1])
     changes[first] = 0
-    kind = np.where(np.add.reduceat(changes, first) > 0, MIXED, np.where(
+    differ = (np.add.reduceat(changes, first) > 0) | (np.maximum.reduceat(members[order], first) > 1)
+    many = np.add.reduceat(members[order].astype(np.int64), first) >= CROWD
+    kind = np.where(differ, np.where(many, CROWDED, MIXED), np.where(
         (sizes > 1) | np.logical_or.reduceat(twice[order], first), EQUAL, ALONE)).astype(np.uint8)
     said = np.empty(len(order), dtype=np.uint8)
     said[order] = np.repeat(kind, sizes)
@@ -123,17 +161,24 @@ def _kinds(cuts: np.ndarray, replies: pa.Table) -> np.ndarray:
 def _send_mixed(length: int, ranges: int, table: pa.Table, replies: pa.Table) -> pa.Table:
     data, offsets = textscan.column_bytes(table["text"])
     found = _Stretches(data, offsets, length)
-    cuts = exchange.bounds(found.anchor[found.distinct], ranges, 64)
-    kinds = _kinds(cuts, replies)
+    anchors = found.anchor[found.distinct]
+    kinds = np.repeat(_kinds(exchange.bounds(anchors[found.opens], ranges, 64), replies), found.members)
+    cuts = exchange.bounds(anchors, ranges, 64)
     chunk, rows = table["chunk"][0].as_py(), []
     for i, (a, b) in enumerate(zip(cuts[:-1], cuts[1:])):
         if a == b:
             continue
         mixed = found.distinct[a:b][kinds[a:b] == MIXED]
-        text = b"".join(data[s:s + n - 1 + length].tobytes() for s, n in zip(found.start[mixed].tolist(), found.count[mixed].tolist()))
+        text = _joined(data, found.start[mixed], found.count[mixed], length)
         rows.append(_row(chunk, i, kinds=kinds[a:b], contents=found.content[mixed], counts=found.count[mixed].astype(np.int32),
                          twice=found.copies[a:b][kinds[a:b] == MIXED] > 1, text=text))
-    return _table(rows, ("kinds", "contents", "counts", "twice", "text"))
+    crowded = np.flatnonzero(kinds == CROWDED)
+    if len(crowded):
+        strings = _Strings(data, found, crowded, length)
+        cuts = exchange.bounds(strings.keys, ranges, 64)
+        rows += [_row(chunk, i, strings=exchange.pack(strings.keys[a:b]), twice=strings.twice[a:b])
+                 for i, (a, b) in enumerate(zip(cuts[:-1], cuts[1:])) if a < b]
+    return _table(rows, ("kinds", "contents", "counts", "twice", "text", "strings"))
 
 
 def repeated_in_shard(text: np.ndarray, begins: np.ndarray, length: int) -> np.ndarray:
@@ -154,8 +199,31 @@ def repeated_in_shard(text: np.ndarray, begins: np.ndarray, length: int) -> np.n
     return out
 
 
+def _judge_strings(table: pa.Table) -> pa.Table:
+    """One mark per string that came as a hash: whether it repeats."""
+    parts = [exchange.unpack(x) for x in table["strings"].to_pylist()]
+    keys = np.concatenate([np.zeros(0, np.uint64), *parts])
+    twice = np.concatenate([np.zeros(0, bool), *(np.frombuffer(x, bool) for x in table["twice"].to_pylist())])
+    order = np.argsort(keys)
+    first = exchange.runs(keys[order])
+    sizes = np.diff(np.append(first, len(order)))
+    said = np.empty(len(order), dtype=bool)
+    if len(order):
+        said[order] = np.repeat((sizes > 1) | np.logical_or.reduceat(twice[order], first), sizes)
+    ends = np.cumsum([len(x) for x in parts])
+    return _table([_row(chunk, part, answer=exchange.bit_bytes(own)) for chunk, part, own in zip(
+        table["chunk"].to_pylist(), table["range"].to_pylist(), np.split(said, ends[:-1]))], ("kinds", "marks", "answer"))
+
+
+def _judge(length: int, table: pa.Table) -> pa.Table:
+    spread = table["strings"].is_valid()
+    return pa.concat_tables([_judge_mixed(length, table.filter(pc.invert(spread))), _judge_strings(table.filter(spread))])
+
+
 def _judge_mixed(length: int, table: pa.Table) -> pa.Table:
     """One mark per string of the differing stretches: whether it repeats."""
+    if not len(table):
+        return _table([], ("kinds", "marks", "answer"))
     contents = [np.frombuffer(x, np.uint64) for x in table["contents"].to_pylist()]
     counts = np.concatenate([np.frombuffer(x, np.int32) for x in table["counts"].to_pylist()]).astype(np.int64)
     twice = np.concatenate([np.frombuffer(x, bool) for x in table["twice"].to_pylist()])
@@ -177,7 +245,7 @@ def _judge_mixed(length: int, table: pa.Table) -> pa.Table:
     for chunk, part, kinds, own in zip(table["chunk"].to_pylist(), table["range"].to_pylist(), table["kinds"].to_pylist(), contents):
         rows.append(_row(chunk, part, kinds=kinds, marks=b"".join(said[seen:seen + len(own)])))
         seen += len(own)
-    return _table(rows, ("kinds", "marks"))
+    return _table(rows, ("kinds", "marks", "answer"))
 
 
 def _found_twice(hashes: np.ndarray) -> np.ndarray:
@@ -254,6 +322,8 @@ def _remove(length: int, ranges: int, as_text: bool, table: pa.Table, replies: p
     data, offsets = textscan.column_bytes(table["text"])
     found = _Stretches(data, offsets, length)
     cuts = exchange.bounds(found.anchor[found.distinct], ranges, 64)
+    spread = replies["answer"].is_valid()
+    hashed, replies = replies.filter(spread), replies.filter(pc.invert(spread))
     kinds = _kinds(cuts, replies)
     per_stretch = np.empty(len(found.order), dtype=np.uint8)
     per_stretch[found.order] = np.repeat(kinds, found.copies)
@@ -263,19 +333,29 @@ def _remove(length: int, ranges: int, as_text: bool, table: pa.Table, replies: p
     begins += np.bincount(found.start[equal], minlength=len(begins)).astype(np.int32)
     begins -= np.bincount(found.start[equal] + found.count[equal] - 1 + length, minlength=len(begins)).astype(np.int32)
     members = np.split(found.order, found.first[1:])
+
+    def mark(k: int, repeats: np.ndarray) -> None:
+        at = np.flatnonzero(repeats)
+        if len(at):
+            breaks = np.flatnonzero(np.diff(at) > 1)
+            first, last = at[np.append(0, breaks + 1)], at[np.append(breaks, len(at) - 1)]
+            for m in members[k]:
+                begins[found.start[m] + first] += 1
+                np.subtract.at(begins, found.start[m] + last + length, 1)
+
     for part, packed in zip(replies["range"].to_pylist(), replies["marks"].to_pylist()):
         seen = 0
         for k in cuts[part] + np.flatnonzero(kinds[cuts[part]:cuts[part + 1]] == MIXED):
             count = int(found.count[found.distinct[k]])
             size = -(-count // 8)
-            at = np.flatnonzero(exchange.bits(packed[seen:seen + size], count))
+            mark(k, exchange.bits(packed[seen:seen + size], count))
             seen += size
-            if len(at):
-                breaks = np.flatnonzero(np.diff(at) > 1)
-                first, last = at[np.append(0, breaks + 1)], at[np.append(breaks, len(at) - 1)]
-                for m in members[k]:
-                    begins[found.start[m] + first] += 1
-                    np.subtract.at(begins, found.start[m] + last + length, 1)
+    crowded = np.flatnonzero(kinds == CROWDED)
+    if len(crowded):
+        strings = _Strings(data, found, crowded, length)
+        told = exchange.answers(hashed, exchange.bounds(strings.keys, ranges, 64))
+        for k, repeats in zip(crowded.tolist(), strings.per_stretch(told)):
+            mark(k, repeats)
     removed = np.cumsum(begins[:-1]) > 0
     before = np.append(0, np.cumsum(removed))
     opens = removed & ~np.append(False, removed[:-1])
@@ -304,12 +384,12 @@ def remove_repeated_bytes(docs: DataFrame, length: int = 400, id_col: str = "doc
     carried = f", carried {texts.schema['carried'].dataType.simpleString()}" if carry else ""
     ranges = exchange.ranges(total)
     by_chunk = texts.groupBy("chunk")
-    kinds = (by_chunk.applyInArrow(lambda t: _send_anchors(length, ranges, t), "chunk int, range int, anchors binary, contents binary, twice binary")
+    kinds = (by_chunk.applyInArrow(lambda t: _send_anchors(length, ranges, t), "chunk int, range int, anchors binary, contents binary, members binary, twice binary")
              .groupBy("range").applyInArrow(lambda t: _judge_anchors(t), "chunk int, range int, kinds binary"))
     marks = (by_chunk.cogroup(kinds.groupBy("chunk"))
              .applyInArrow(lambda t, replies: _send_mixed(length, ranges, t, replies),
-                           "chunk int, range int, kinds binary, contents binary, counts binary, twice binary, text binary")
-             .groupBy("range").applyInArrow(lambda t: _judge_mixed(length, t), "chunk int, range int, kinds binary, marks binary"))
+                           "chunk int, range int, kinds binary, contents binary, counts binary, twice binary, text binary, strings binary")
+             .groupBy("range").applyInArrow(lambda t: _judge(length, t), "chunk int, range int, kinds binary, marks binary, answer binary"))
     return by_chunk.cogroup(marks.groupBy("chunk")).applyInArrow(
         lambda t, replies: _remove(length, ranges, as_text, t, replies),
         f"doc_id long, n_bytes long, n_removed long, n_spans long, kept {'string' if as_text else 'binary'}{carried}")

@@ -113,6 +113,30 @@ def test_search_across_shards(monkeypatch):
     assert all(m[:101].all() and not m[101:].any() for m in marks)
 
 
+def test_text_around_a_common_passage_spreads_over_tasks(monkeypatch):
+    monkeypatch.setattr(byte_repeats, "CROWD", 20, raising=False)
+    rng, size, ranges = random.Random(9), 400, 16
+    invent = lambda n: "".join(rng.choices("abcdefgh ", k=n))
+    footer = invent(900)
+    texts = [invent(500) + footer + invent(500) for _ in range(60)]
+    texts += [texts[0], texts[1][:1000], footer[:450] + "é" + invent(300), None, ""]
+    chunks = [pa.table({"chunk": pa.array([k] * len(texts[k::3]), pa.int32()), "id": pa.array(range(k, len(texts), 3), pa.int64()), "text": texts[k::3]}) for k in range(3)]
+
+    def meet(rows, by):
+        return [rows.filter(pa.array([x == key for x in rows[by].to_pylist()])) for key in sorted(set(rows[by].to_pylist()))]
+
+    kinds = pa.concat_tables(byte_repeats._judge_anchors(t) for t in meet(pa.concat_tables(byte_repeats._send_anchors(size, ranges, c) for c in chunks), "range"))
+    sent = meet(pa.concat_tables(byte_repeats._send_mixed(size, ranges, c, r) for c, r in zip(chunks, meet(kinds, "chunk"))), "range")
+    assert max(t.nbytes for t in sent) < 3 * sum(t.nbytes for t in sent) / ranges
+    replies = meet(pa.concat_tables(byte_repeats._judge(size, t) for t in sent), "chunk")
+    found = {r["doc_id"]: r["kept"] for c, r in zip(chunks, replies) for r in byte_repeats._remove(size, ranges, False, c, r).to_pylist()}
+    data = [(t or "").encode() for t in texts]
+    seen = Counter(t[a:a + size] for t in data for a in range(len(t) - size + 1))
+    for i, t in enumerate(data):
+        gone = {a + k for a in range(len(t) - size + 1) if seen[t[a:a + size]] > 1 for k in range(size)}
+        assert found[i] == bytes(x for k, x in enumerate(t) if k not in gone)
+
+
 def plain_groups(texts, size, percent):
     sets, holders, group = {}, defaultdict(list), {i: i for i in texts}
     for i, t in texts.items():
