@@ -13,6 +13,7 @@ from corpuslog.llm import (
     decontamination,
     language_id,
     mixture,
+    packing,
     passages,
     pitman_yor,
     quality_votes,
@@ -65,6 +66,12 @@ def document_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
     return found.withColumn("over_limit", F.col("n_tokens") > 1024)
 
 
+def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's place in training sequences of 1,024 tokens, similar documents side by side."""
+    found = packing.pack_documents(_table(spark, data_dir, "documents"), os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"), size=1024)
+    return found.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset")
+
+
 def repeated_bytes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Documents without any string of 400 bytes that stands elsewhere too."""
     found = byte_repeats.remove_repeated_bytes(_table(spark, data_dir, "documents"), length=400)
