@@ -92,7 +92,7 @@ def _encode(definition, end_id: int, seed: int, batches):
     for batch in batches:
         ids, counts, places = [], [], np.zeros((batch.num_rows, DIMENSIONS))
         for row, text in enumerate(batch["text"]):
-            found = np.array([*encoding.encode(text.as_py() or "", allowed_special="all"), end_id], dtype=width)
+            found = np.append(encoding.encode_to_numpy(text.as_py() or "", allowed_special="all"), np.uint32(end_id)).astype(width)
             places[row] = table[found].mean(axis=0, dtype=np.float64)
             ids.append(found.tobytes())
             counts.append(len(found))
