@@ -1,7 +1,9 @@
 """Operators over stored ``key<TAB>value`` output of earlier job runs.
 
 A stored output line is identified by ``(run_id, part_file, line_no)``;
-rows sharing that key are copies of one line and count once.
+rows sharing that key are copies of one line, equal in all that is read here,
+and count once. Equal rows are dropped by hashing, after the line is cut into
+the fields that a job needs.
 """
 
 from __future__ import annotations
@@ -27,9 +29,7 @@ def output_lines(result_files: DataFrame, bucket: int | None = None) -> DataFram
     rows = result_files
     if bucket is not None:
         rows = rows.where(F.col("part_file") == R.part_file_name(bucket))
-    rows = rows.select("run_id", "job", "part_file", "line_no", "line").dropDuplicates(
-        OUTPUT_LINE_KEY
-    )
+    rows = rows.select("run_id", "job", "part_file", "line_no", "line").distinct()
     value = R.result_value("line")
     number = R.result_number(value)
     return rows.select(
@@ -54,15 +54,14 @@ def merge_run_counts(result_files: DataFrame, jobs: Sequence[str] = COUNT_JOBS)
     """
     lines = (
         result_files.where(F.col("job").isin(list(jobs)))
-        .select("run_id", "job", "part_file", "line_no", "line")
-        .dropDuplicates(OUTPUT_LINE_KEY)
         .select(
-            "run_id",
+            *OUTPUT_LINE_KEY,
             "job",
             R.count_line_key("line").alias("key"),
             R.count_line_value("line").alias("value"),
         )
         .where(F.col("key").isNotNull() & F.col("value").isNotNull())
+        .distinct()
     )
     per_run = lines.groupBy("job", "key", "run_id").agg(F.sum("value").alias("total"))
     return per_run.groupBy("job", "key").agg(
@@ -74,29 +73,23 @@ def compare_runs(result_files: DataFrame, run_a: int, run_b: int) -> DataFrame:
     """Key-by-key comparison of two runs' output: ``(key, value_a, value_b,
     outcome)`` with outcome ``same``, ``changed``, ``only_a`` or ``only_b``.
     A key on several lines of one run takes the value of its first line in
-    ``(part_file, line_no)`` order."""
-    lines = (
-        result_files.where(F.col("run_id").isin(run_a, run_b))
-        .select("run_id", "part_file", "line_no", "line")
-        .dropDuplicates(OUTPUT_LINE_KEY)
-        .select(
-            "run_id",
-            R.result_key("line").alias("key"),
-            R.result_value("line").alias("value"),
-            F.struct("part_file", "line_no").alias("pos"),
-        )
+    ``(part_file, line_no)`` order.
+
+    Both runs are compared in one aggregation: the first line of a key is the
+    same however often it is stored, so repeats need no removal, and no join
+    follows."""
+    first = F.struct("part_file", "line_no", R.result_value("line").alias("value"))
+    keys = result_files.where(F.col("run_id").isin(run_a, run_b)).groupBy(R.result_key("line").alias("key")).agg(
+        F.min(F.when(F.col("run_id") == run_a, first)).alias("a"),
+        F.min(F.when(F.col("run_id") == run_b, first)).alias("b"),
     )
-    firsts = lines.groupBy("run_id", "key").agg(F.min_by("value", "pos").alias("value"))
-    a = firsts.where(F.col("run_id") == run_a).select("key", F.col("value").alias("value_a"), F.lit(True).alias("_a"))
-    b = firsts.where(F.col("run_id") == run_b).select("key", F.col("value").alias("value_b"), F.lit(True).alias("_b"))
-    joined = a.join(b, "key", "full_outer")
     outcome = (
-        F.when(F.col("_a").isNull(), "only_b")
-        .when(F.col("_b").isNull(), "only_a")
-        .when(F.col("value_a").eqNullSafe(F.col("value_b")), "same")
+        F.when(F.col("a").isNull(), "only_b")
+        .when(F.col("b").isNull(), "only_a")
+        .when(F.col("a.value").eqNullSafe(F.col("b.value")), "same")
         .otherwise("changed")
     )
-    return joined.select("key", "value_a", "value_b", outcome.alias("outcome"))
+    return keys.select("key", F.col("a.value").alias("value_a"), F.col("b.value").alias("value_b"), outcome.alias("outcome"))
 
 
 def upsert_totals(prior: DataFrame, new: DataFrame) -> DataFrame:

@@ -148,8 +148,7 @@ def member_stats(df: DataFrame, col: str = "line") -> DataFrame:
     """Per text file (``member``): lines, blank lines, tokens, characters
     (code points) and the highest line number."""
     n = token_count(col)
-    return df.groupBy("member").agg(
-        F.any_value("corpus").alias("corpus"),
+    return df.groupBy("member", "corpus").agg(
         F.count("*").alias("lines"),
         F.sum(F.when(n == 0, 1).otherwise(0)).cast("long").alias("blank_lines"),
         F.sum(n).cast("long").alias("tokens"),

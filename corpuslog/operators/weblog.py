@@ -94,11 +94,9 @@ def parsed_log(access_lines: DataFrame) -> DataFrame:
     """The parsed access log, one row per distinct stored line.
 
     The line is parsed before repeats are removed, so only parsed fields
-    cross the shuffle. Repeats are removed by key, which keeps the fields
-    prunable: a query over this table that uses a few fields computes and
-    shuffles only those, and its filters on fields stay above the removal.
+    cross the shuffle.
     """
-    return parse_access_log_table(access_lines).dropDuplicates(LINE_KEY)
+    return once_per_line(parse_access_log_table(access_lines))
 
 
 def _once(log: DataFrame, *cols: Column | str) -> DataFrame:
@@ -379,9 +377,10 @@ def late_lines(access_lines: DataFrame) -> DataFrame:
 
 
 def dedupe_lines(access_lines: DataFrame) -> DataFrame:
-    """One row per stored line with its number of stored copies."""
-    return access_lines.groupBy(*LINE_KEY).agg(
-        F.any_value("line").alias("line"),
-        F.any_value("loaded_at", ignoreNulls=True).alias("loaded_at"),
-        F.count("*").alias("copies"),
-    )
+    """One row per stored line with its number of stored copies.
+
+    Copies have the same text, so it is part of the key: all that is left to
+    aggregate has a fixed width, and Spark does that by hashing."""
+    return access_lines.groupBy(*LINE_KEY, "line").agg(
+        F.max("loaded_at").alias("loaded_at"), F.count("*").alias("copies")
+    ).select(*LINE_KEY, "line", "loaded_at", "copies")

@@ -2,14 +2,19 @@
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from corpuslog.operators import text as text_ops
+from corpuslog.session import scratch_path
 from corpuslog.sinks.text import write_results
 from corpuslog.sources import archives as src
 from corpuslog.sources.tables import corpus_archives, library_archives
 
+LOG = logging.getLogger(__name__)
+
 
 def corpus_archive_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Lines of every regular member of every readable archive."""
@@ -47,9 +52,20 @@ def duplicate_files(archives: DataFrame) -> tuple[DataFrame, DataFrame]:
     return found, files.where("member IS NULL").select("archive")
 
 
-def archive_duplicate_files(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Files of the library archives that have copies, so that no load counts a text twice."""
-    return duplicate_files(library_archives(spark, data_dir))[0]
+def archive_duplicate_files(spark: SparkSession, data_dir: str, corrupt_table: str | None = None) -> DataFrame:
+    """Files of the library archives that have copies, so that no load counts a text twice.
+
+    The names of archives that can't be read to their end are written to the
+    Parquet table ``corrupt_table``, which must not exist; without one, to a
+    new folder below the session's checkpoint folder, which the log names.
+    """
+    found, corrupt = duplicate_files(library_archives(spark, data_dir))
+    target = corrupt_table or scratch_path(spark, "corrupt-archives")
+    corrupt.write.mode("errorifexists").parquet(target)
+    names = spark.read.parquet(target)
+    if count := names.count():
+        LOG.warning("%d archives are corrupt, such as %s; all names are in %s", count, names.first().archive, target)
+    return found
 
 
 def archive_inventory_dirs(spark: SparkSession, data_dir: str) -> DataFrame:

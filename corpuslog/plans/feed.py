@@ -40,7 +40,7 @@ def load_delay_by_file(spark: SparkSession, data_dir: str) -> DataFrame:
     files = lines.groupBy("file_name").agg(F.min("loaded_at").alias("loaded_at")).join(usual, "file_name", "left")
     zone = F.col("most.zone")
     ahead = (F.substring(zone, 2, 2).cast("int") * 60 + F.substring(zone, 4, 2).cast("int")) * 60 * F.when(zone.startswith("-"), -1).otherwise(1)
-    midnight = (F.unix_date(F.col("file_day")) + 1) * 24 * HOUR_SECONDS - ahead
+    midnight = (F.unix_date(F.col("file_day")).cast("long") + 1) * 24 * HOUR_SECONDS - ahead
     return files.withColumn("file_day", file_day("file_name")).select(
         "file_name", "file_day", zone.alias("zone"), "loaded_at",
         ((F.unix_micros("loaded_at") / 1_000_000 - midnight) / HOUR_SECONDS).alias("delay_hours"))

@@ -48,14 +48,13 @@ def top_words_raw(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def top_words_sql(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 20 most frequent lower-cased alphabetic words, through Spark SQL
-    over a table of those words."""
-    ops.alpha_words(corpus_lines(spark, data_dir).select("line")).createOrReplaceTempView("corpus_words")
-    return spark.sql(TOP_WORDS_SQL)
+    over those words."""
+    return spark.sql(TOP_WORDS_SQL, words=ops.alpha_words(corpus_lines(spark, data_dir).select("line")))
 
 
 # A vocabulary ranked by use; equally frequent words come in byte order.
 TOP_WORDS_SQL = """
-WITH vocabulary AS (SELECT word, count(1) AS freq FROM corpus_words GROUP BY ALL)
+WITH vocabulary AS (SELECT word, count(1) AS freq FROM {words} GROUP BY ALL)
 SELECT word, freq FROM vocabulary ORDER BY freq DESC, word LIMIT 20
 """
 
@@ -132,8 +131,7 @@ def top_words_from_table(spark: SparkSession, table: str, path: str) -> DataFram
     """The SQL word frequency report over text files at ``path``, registered
     as the one-column table ``table`` if no such table exists yet."""
     create_text_table(spark, table, path)
-    ops.alpha_words(spark.table(table).select("line")).createOrReplaceTempView("corpus_words")
-    return spark.sql(TOP_WORDS_SQL)
+    return spark.sql(TOP_WORDS_SQL, words=ops.alpha_words(spark.table(table).select("line")))
 
 
 # DuckDB statements of what the corpus jobs return, over the stored table

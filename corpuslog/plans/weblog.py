@@ -72,21 +72,17 @@ def _log(spark: SparkSession, data_dir: str) -> DataFrame:
     return ops.matching_log(_lines(spark, data_dir))
 
 
-def _log_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    return ops.parsed_log(_lines(spark, data_dir))
-
-
 def top_ips_sql(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The ten busiest clients of the parsed log, through Spark SQL over the
-    ``access_log`` table; unparsed lines form the NULL client."""
-    _log_table(spark, data_dir).createOrReplaceTempView("access_log")
-    return spark.sql(TOP_IPS_SQL)
+    """The ten busiest clients of the parsed log, through Spark SQL;
+    unparsed lines form the NULL client."""
+    return spark.sql(TOP_IPS_SQL, access_log=ops.parse_access_log(_lines(spark, data_dir)))
 
 
-# Busiest clients of the parsed log, NULL group included.
+# Busiest clients of the parsed log, NULL group included. Each stored line
+# counts once: its copies are equal in the three columns that are compared.
 TOP_IPS_SQL = """
 SELECT ip, count(*) AS requests
-FROM access_log
+FROM (SELECT DISTINCT file_name, byte_offset, ip FROM {access_log})
 GROUP BY ip
 ORDER BY requests DESC, ip ASC NULLS LAST
 LIMIT 10
@@ -95,14 +91,13 @@ LIMIT 10
 
 def status_distribution_sql(spark: SparkSession, data_dir: str) -> DataFrame:
     """Requests per status of the parsed log, largest first, through Spark SQL."""
-    _log_table(spark, data_dir).createOrReplaceTempView("access_log")
-    return spark.sql(STATUS_DISTRIBUTION_SQL)
+    return spark.sql(STATUS_DISTRIBUTION_SQL, access_log=ops.parse_access_log(_lines(spark, data_dir)))
 
 
 # Requests per status code of the parsed log, NULL for unparsed lines.
 STATUS_DISTRIBUTION_SQL = """
 SELECT status, count(*) AS total
-FROM access_log
+FROM (SELECT DISTINCT file_name, byte_offset, status FROM {access_log})
 GROUP BY status
 ORDER BY total DESC, status ASC NULLS LAST
 """

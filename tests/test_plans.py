@@ -48,6 +48,24 @@ def test_bucket_filter_reaches_the_scan(spark, sf):
     assert "PushedFilters: [IsNotNull(part_file), EqualTo(part_file,part-r-00003)]" in plan
 
 
+@pytest.mark.parametrize("job", [weblog.top_ips_sql, weblog.status_distribution_sql, outputs.merge_counts, outputs.read_results,
+                                 weblog.dedupe_redelivered_lines, text.corpus_member_stats, weblog.parse_access_log])
+def test_repeats_are_dropped_by_hashing(spark, sf, job):
+    plan = _plan(job(spark, sf))
+    assert "HashAggregate" in plan and "SortAggregate" not in plan
+
+
+def test_runs_are_compared_without_a_join(spark, sf):
+    assert "Join" not in _plan(outputs.compare_runs(spark, sf))
+
+
+def test_reports_leave_the_views_of_a_session_alone(spark, sf):
+    before = {t.name for t in spark.catalog.listTables()}
+    text.top_words_sql(spark, sf).collect()
+    weblog.top_ips_sql(spark, sf).collect()
+    assert {t.name for t in spark.catalog.listTables()} == before
+
+
 def test_top_k_is_not_a_full_sort(spark, sf):
     assert "TakeOrderedAndProject" in _plan(weblog.top_clients_raw(spark, sf))
 

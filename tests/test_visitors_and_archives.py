@@ -74,14 +74,16 @@ def _unpacked(spark, sf):
         yield r.archive_name, entries
 
 
-def test_copies_and_directories_of_archives(spark, sf):
+def test_copies_and_directories_of_archives(spark, sf, workdir):
     held = dict(_unpacked(spark, sf))
     files = {(a, m): data for a, entries in held.items() for m, data in (entries or {}).items() if data is not None}
     copies, first = Counter(files.values()), {}
     for place in sorted(files, key=lambda p: tuple(x.encode() for x in p)):
         first.setdefault(files[place], place)
     want = {(*place, len(data), copies[data], *first[data]) for place, data in files.items() if copies[data] > 1}
-    assert set(map(tuple, archives.archive_duplicate_files(spark, sf).collect())) == want and want
+    found = archives.archive_duplicate_files(spark, sf, f"{workdir}/corrupt")
+    assert set(map(tuple, found.collect())) == want and want
+    assert {r.archive for r in spark.read.parquet(f"{workdir}/corrupt").collect()} == {a for a, entries in held.items() if entries is None}
     want = {(a, None, None, None) for a, entries in held.items() if entries is None}
     for a, entries in held.items():
         for d in (x for x, data in (entries or {}).items() if data is None):
