@@ -115,6 +115,14 @@ def ipv4_prefix16(ip: Column | str) -> Column:
     return F.when(c.rlike(_IPV4), F.regexp_extract(c, r"^([0-9]{1,3}\.[0-9]{1,3})\.", 1))
 
 
+def ipv4_number(ip: Column | str) -> Column:
+    """An IPv4 address, as :func:`ipv4_prefix16` accepts it, as a number of 32
+    bits; leading zeros don't matter. NULL for anything else."""
+    c = _col(ip)
+    octets = F.split(c, r"\.")
+    return F.when(c.rlike(_IPV4), sum(F.get(octets, i).try_cast("long") * 256 ** (3 - i) for i in range(4)))
+
+
 # One to three ASCII digits with a value of at most 255.
 _OCTET = r"(25[0-5]|2[0-4][0-9]|[01]?[0-9]?[0-9])"
 _IPV4 = r"^" + r"\.".join([_OCTET] * 4) + r"\z"

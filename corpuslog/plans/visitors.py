@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from corpuslog.functions.weblog import request_day, request_epoch_seconds
+from corpuslog.functions.weblog import request_day, request_epoch_seconds, request_path
 from corpuslog.operators.weblog import LINE_KEY, distinct_lines, matching_log
 from corpuslog.plans.weblog import DATED_REQUESTS_DUCKDB
 from corpuslog.sources.tables import access_lines
@@ -37,6 +39,109 @@ def client_visits(spark: SparkSession, data_dir: str) -> DataFrame:
         F.col("first.request").alias("entry_request"), F.col("last.request").alias("exit_request"))
 
 
+def _timed_requests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Requests with a real time, each once, with the half-hour of the clock they fall in."""
+    log = matching_log(access_lines(spark, data_dir))
+    timed = distinct_lines(log, "ip", request_epoch_seconds("request_time").alias("at"), "status", request_path("request").alias("path"))
+    return timed.where("at IS NOT NULL").withColumn("slot", F.floor(F.col("at") / VISIT_GAP_SECONDS))
+
+
+def _visits_of_slots(requests: DataFrame) -> DataFrame:
+    """The number of the visit that each client's half-hour belongs to: ``(ip, slot, visit)``.
+
+    Requests of one half-hour are never further apart than a visit allows, so
+    a half-hour lies within one visit."""
+    spans = requests.groupBy("ip", "slot").agg(F.min("at").alias("first"), F.max("at").alias("last"))
+    by_time = Window.partitionBy("ip").orderBy("slot")
+    starts = F.when(F.col("first") - F.lag("last").over(by_time) <= VISIT_GAP_SECONDS, 0).otherwise(1)
+    return spans.withColumn("starts", starts).select("ip", "slot", F.sum("starts").over(by_time).alias("visit"))
+
+
+def missing_page_redirects(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each missing page, how often it was asked for and where its visitors got to next.
+
+    A miss lands on the first page that the same visit is served afterwards.
+    Landings are looked for within the half-hour first; what is left takes the
+    first page served in the next half-hour of the visit that has one. So no
+    client's requests are ever put in order as a whole.
+    """
+    requests = _timed_requests(spark, data_dir)
+    slots = _visits_of_slots(requests)
+    pages = requests.where("path IS NOT NULL")
+    place = F.struct("at", *LINE_KEY)
+    served = F.col("status").between(200, 299)
+    # In reverse order, the last page served so far is the next one.
+    later = Window.partitionBy("ip", "slot").orderBy(place.desc()).rowsBetween(Window.unboundedPreceding, -1)
+    misses = pages.withColumn("next", F.last(F.when(served, F.col("path")), ignorenulls=True).over(later)).where("status = 404")
+    firsts = pages.where(served).groupBy("ip", "slot").agg(F.min(F.struct("at", *LINE_KEY, "path")).alias("first"))
+    later = Window.partitionBy("ip", "visit").orderBy(F.desc("slot")).rowsBetween(Window.unboundedPreceding, -1)
+    slots = slots.join(firsts, ["ip", "slot"], "left").select("ip", "slot", F.last("first.path", ignorenulls=True).over(later).alias("later"))
+    landings = (misses.join(slots, ["ip", "slot"]).groupBy("path", F.coalesce("next", "later").alias("landing")).agg(F.count("*").alias("n")))
+    n = F.col("n")
+    landed = F.col("landing").isNotNull()
+    return landings.groupBy("path").agg(
+        F.sum("n").alias("misses"), F.coalesce(F.sum(F.when(landed, n)), F.lit(0).cast("long")).alias("landed"),
+        F.min(F.when(landed, F.struct((-n).alias("n"), "landing"))).alias("most"),
+    ).select("path", "misses", "landed", F.col("most.landing").alias("redirect_to"), F.coalesce(-F.col("most.n"), F.lit(0).cast("long")).alias("redirect_misses"))
+
+
+def _page_places(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every page request by visit and place in it: ``(visit, at, client, page, id)``, numbered by long integers.
+
+    The place is counted within each half-hour and then shifted by the visit's
+    earlier ones. A client is named by its first visit."""
+    requests = _timed_requests(spark, data_dir).checkpoint()
+    pages = requests.where("path IS NOT NULL")
+    sizes = pages.groupBy("ip", "slot").agg(F.count("*").alias("size"))
+    within = Window.partitionBy("ip", "visit").orderBy("slot").rowsBetween(Window.unboundedPreceding, -1)
+    slots = _visits_of_slots(requests).join(sizes, ["ip", "slot"]).withColumn("before", F.coalesce(F.sum("size").over(within), F.lit(0)))
+    visits = slots.select("ip", "visit").distinct().withColumn("visit_id", F.monotonically_increasing_id()).checkpoint()
+    visits = visits.withColumn("client", F.min("visit_id").over(Window.partitionBy("ip")))
+    slots = slots.join(visits, ["ip", "visit"]).select("ip", "slot", "before", "visit_id", "client")
+    order = Window.partitionBy("ip", "slot").orderBy("at", *LINE_KEY)
+    return (pages.withColumn("place", F.row_number().over(order)).join(slots, ["ip", "slot"])
+            .select(F.col("visit_id").alias("visit"), (F.col("before") + F.col("place")).alias("at"), "client", F.col("path").alias("page"))
+            .withColumn("id", F.monotonically_increasing_id()).checkpoint())
+
+
+def frequent_page_sequences(spark: SparkSession, data_dir: str, min_visits: int = 2) -> DataFrame:
+    """Pages that at least ``min_visits`` visits request directly one after the other.
+
+    Sequences grow by one page a turn: two that overlap in all but their ends
+    form a longer one, which can be frequent only if both are. A sequence is
+    known by the request that first begins it, so turns exchange numbers and no
+    texts. One whose visits all hold a longer one too is left out. There are as
+    many turns as the longest sequence has pages.
+    """
+    places = _page_places(spark, data_dir)
+
+    def frequent(found: DataFrame, *keys: str) -> DataFrame:
+        per_visit = found.groupBy(*keys, "client", "visit").agg(F.min("id").alias("id"))
+        per_client = per_visit.groupBy(*keys, "client").agg(F.count("*").alias("visits"), F.min("id").alias("id"))
+        return per_client.groupBy(*keys).agg(F.sum("visits").alias("visits"), F.count("*").alias("clients"), F.min("id").alias("sequence")).where(
+            F.col("visits") >= min_visits)
+
+    single = frequent(places, "page").checkpoint()
+    begun = places.join(single, "page").select("visit", "at", "client", "id", "sequence").checkpoint()
+    known = single.select("sequence", F.array("page").alias("pages"), "visits", "clients")
+    results, length = [known.limit(0)], 1
+    while True:
+        following = begun.select("visit", (F.col("at") - 1).alias("at"), F.col("sequence").alias("tail"))
+        longer = begun.withColumnRenamed("sequence", "head").join(following, ["visit", "at"])
+        counted = frequent(longer, "head", "tail").checkpoint()
+        if length > 1:
+            ends = counted.select(F.explode(F.array("head", "tail")).alias("sequence"), "visits").distinct()
+            results.append(known.join(ends, ["sequence", "visits"], "left_anti"))
+        if counted.isEmpty():
+            break
+        length += 1
+        begun = longer.join(counted.select("head", "tail", "sequence"), ["head", "tail"]).select("visit", "at", "client", "id", "sequence").checkpoint()
+        heads, tails = known.select(F.col("sequence").alias("head"), "pages"), known.select(F.col("sequence").alias("tail"), F.element_at("pages", -1).alias("last"))
+        known = counted.join(heads, "head").join(tails, "tail").select(
+            "sequence", F.concat("pages", F.array("last")).alias("pages"), "visits", "clients").checkpoint()
+    return reduce(DataFrame.unionByName, results).select("pages", "visits", "clients")
+
+
 def client_retention(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clients by the month they first appear, and how many of them have a
     request in each later month."""

@@ -9,7 +9,7 @@ import numpy as np
 import pandas as pd
 import pytest
 
-from corpuslog.plans import outputs, text, visitors, vocabulary, weblog
+from corpuslog.plans import comparison, feed, outputs, text, visitors, vocabulary, weblog
 
 CASES = [
     (weblog.ip_count_job, weblog.CLIENT_REQUEST_COUNTS_DUCKDB),
@@ -64,6 +64,10 @@ CASES = [
     (visitors.client_retention, visitors.CLIENT_RETENTION_DUCKDB),
     (vocabulary.word_index, vocabulary.WORD_INDEX_DUCKDB),
     (vocabulary.next_word_model, vocabulary.NEXT_WORDS_DUCKDB),
+    (feed.missing_log_files, feed.MISSING_LOG_FILES_DUCKDB),
+    (comparison.characteristic_words, comparison.CHARACTERISTIC_WORDS_DUCKDB),
+    (comparison.similar_texts, comparison.SIMILAR_TEXTS_DUCKDB),
+    (comparison.glossary_usage, comparison.GLOSSARY_USAGE_DUCKDB),
 ]
 
 
