@@ -12,6 +12,8 @@ Three readers of a log line coexist and deliberately disagree:
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -136,7 +138,8 @@ def access_log_matches(line: Column | str, allow_common: bool = False) -> Column
 
 def _typed(name: str, raw: Column) -> Column:
     if name == "status":
-        return raw.cast("int")
+        # Spark may evaluate a field ahead of the filter that its line matches.
+        return raw.try_cast("int")
     if name == "bytes":
         return F.when(raw.rlike(r"^[+-]?[0-9]+\z"), raw.try_cast("int"))
     return raw
@@ -226,6 +229,15 @@ def with_access_log_fields(df: DataFrame, col: str, keep: list[str]) -> DataFram
     )
 
 
+def taken_once(value: Column | str, use: Callable[[Column], Column]) -> Column:
+    """``use`` of a value that costs much to compute, such as a field of a line.
+
+    Spark copies a column's expression to every place that names it, and once
+    more into filters that it moves to the scan. As a lambda's argument the
+    value is computed once for each row there, however often ``use`` names it."""
+    return F.get(F.transform(F.array(_col(value)), use), 0)
+
+
 def request_month(request_time: Column | str) -> Column:
     """Text between the first and second ``/`` of the request time, as
     written; NULL when there are fewer than two ``/``."""
@@ -250,8 +262,8 @@ def request_day(request_time: Column | str) -> Column:
 
     The month must be spelled exactly (the date parser alone would accept
     any case), and an impossible date such as 31 February gives NULL."""
-    rt = _col(request_time)
-    return F.when(rt.rlike(_DATE_PREFIX), F.try_to_date(F.substring(rt, 1, 11), "dd/MMM/yyyy"))
+    return taken_once(request_time, lambda rt: F.when(
+        rt.rlike(_DATE_PREFIX), F.try_to_date(F.substring(rt, 1, 11), "dd/MMM/yyyy")))
 
 
 # dd/Mon/yyyy:HH:MM:SS followed by a space and a +hhmm or -hhmm zone, exactly.
@@ -268,19 +280,21 @@ def request_epoch_seconds(request_time: Column | str) -> Column:
     The text is fixed-width once it matches, so the parts are cut by
     position; the arithmetic leaves the session time zone out of play.
     """
-    rt = _col(request_time)
-
-    def part(start: int, length: int) -> Column:
-        return F.substring(rt, start, length).try_cast("int")
-
-    date = F.try_to_date(F.substring(rt, 1, 11), "dd/MMM/yyyy")
-    hh, mi, ss = part(13, 2), part(16, 2), part(19, 2)
-    offset = (part(23, 2) * 3600 + part(25, 2) * 60) * F.when(
-        F.substring(rt, 22, 1) == "-", F.lit(-1)
-    ).otherwise(F.lit(1))
-    local = F.unix_date(date).cast("long") * 86400 + hh * 3600 + mi * 60 + ss
-    valid = rt.rlike(_INSTANT) & (hh <= 23) & (mi <= 59) & (ss <= 59) & date.isNotNull()
-    return F.when(valid, local - offset)
+
+    def seconds(rt: Column) -> Column:
+        def part(start: int, length: int) -> Column:
+            return F.substring(rt, start, length).try_cast("int")
+
+        date = F.try_to_date(F.substring(rt, 1, 11), "dd/MMM/yyyy")
+        hh, mi, ss = part(13, 2), part(16, 2), part(19, 2)
+        offset = (part(23, 2) * 3600 + part(25, 2) * 60) * F.when(
+            F.substring(rt, 22, 1) == "-", F.lit(-1)
+        ).otherwise(F.lit(1))
+        local = F.unix_date(date).cast("long") * 86400 + hh * 3600 + mi * 60 + ss
+        valid = rt.rlike(_INSTANT) & (hh <= 23) & (mi <= 59) & (ss <= 59) & date.isNotNull()
+        return F.when(valid, local - offset)
+
+    return taken_once(request_time, seconds)
 
 
 def request_path(request: Column | str) -> Column:
