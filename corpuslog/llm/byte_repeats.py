@@ -91,7 +91,7 @@ class _Strings:
         text = _joined(data, found.start[at], self.counts, length)
         # Each stretch's text is longer than its list of strings by length - 1.
         begin = np.arange(int(self.counts.sum())) + np.repeat(np.arange(len(at)) * (length - 1), self.counts)
-        hashes = textscan.range_hash(textscan.prefix_hash(text), begin, begin + length)
+        hashes = textscan.mix(textscan.all_gram_hashes(text, length)[begin])
         self.keys, self.inverse, times = np.unique(hashes, return_inverse=True, return_counts=True)
         copied = np.bincount(self.inverse, weights=np.repeat(found.copies[chosen] > 1, self.counts), minlength=len(self.keys))
         self.twice = (times > 1) | (copied > 0)
@@ -250,14 +250,20 @@ def _judge_mixed(length: int, table: pa.Table) -> pa.Table:
 
 def _found_twice(hashes: np.ndarray) -> np.ndarray:
     """Marks every value that occurs twice or more, and a few others."""
-    size = max(16, (2 * len(hashes)).bit_length())
-    slot = (hashes >> np.uint64(64 - size)).astype(np.int64)
-    at = np.arange(len(hashes), dtype=np.int32)
-    last = np.zeros(1 << size, dtype=np.int32)
-    last[slot] = at
-    shared = np.zeros(1 << size, dtype=bool)
-    shared[slot[last[slot] != at]] = True
-    return shared[slot]
+    out = np.zeros(len(hashes), dtype=bool)
+    # By the first four bits, so that tables stay small.
+    group = hashes.view(np.uint8)[7::8] >> 4
+    for k in range(16):
+        chosen = np.flatnonzero(group == k)
+        size = max(12, (2 * len(chosen)).bit_length())
+        slot = (hashes[chosen] << np.uint64(4)) >> np.uint64(64 - size)
+        at = np.arange(len(chosen), dtype=np.int32)
+        last = np.zeros(1 << size, dtype=np.int32)
+        last[slot] = at
+        shared = np.zeros(1 << size, dtype=bool)
+        shared[slot[last[slot] != at]] = True
+        out[chosen] = shared[slot]
+    return out
 
 
 def _promising(text: np.ndarray, begins: np.ndarray, length: int) -> np.ndarray:
@@ -265,7 +271,7 @@ def _promising(text: np.ndarray, begins: np.ndarray, length: int) -> np.ndarray:
     gram = min(GRAM_BYTES, length)
     if len(text) < length:
         return np.zeros(len(text), dtype=bool)
-    once = np.append(0, np.cumsum(~_found_twice(textscan.gram_hashes(textscan.prefix_hash(text), gram)), dtype=np.int32))
+    once = np.append(0, np.cumsum(~_found_twice(textscan.all_gram_hashes(text, gram)), dtype=np.int32))
     span = length - gram + 1
     out = np.zeros(len(text), dtype=bool)
     out[:len(once) - span] = once[span:] == once[:-span]

@@ -16,6 +16,8 @@ import pyarrow.compute as pc
 
 #: Texts are hashed in slices of about this many bytes, to bound memory.
 SLICE_BYTES = 1 << 17
+#: Longer lists of powers are made anew instead of being kept in every worker.
+KEPT_POWERS = 1 << 18
 
 _rng = np.random.default_rng(20240229)
 _BYTE_VALUE = _rng.integers(1, 2**63, 256, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
@@ -72,7 +74,7 @@ def powers(n: int, base: np.uint64 = _BASE) -> np.ndarray:
         steps = np.full(max(n, 1 << 16), base, dtype=np.uint64)
         steps[0] = 1
         known = np.multiply.accumulate(steps)
-        if n <= 1 << 22:
+        if n <= KEPT_POWERS:
             _powers[int(base)] = known
     return known[:n]
 
@@ -99,6 +101,15 @@ def gram_hashes(prefix: np.ndarray, size: int) -> np.ndarray:
     return out
 
 
+def all_gram_hashes(data: np.ndarray, size: int) -> np.ndarray:
+    """:func:`gram_hashes` of any length of data, which is hashed slice by slice."""
+    out = np.empty(max(0, len(data) - size + 1), dtype=np.uint64)
+    for a in range(0, len(out), SLICE_BYTES):
+        part = data[a:a + SLICE_BYTES + size - 1]
+        out[a:a + SLICE_BYTES] = gram_hashes(prefix_hash(part), size)
+    return out
+
+
 def word_spans(data: np.ndarray, offsets: np.ndarray, word_bytes: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Start, end and row of every word."""
     padded = np.zeros(len(data) + 2, dtype=bool)
@@ -138,10 +149,9 @@ def window_hashes(words: np.ndarray, size: int) -> np.ndarray:
 def cover(starts: np.ndarray, lengths, size: int) -> np.ndarray:
     """Marks the positions below ``size`` that lie in any run given by start and length."""
     edges = np.zeros(size + 1, dtype=np.int32)
-    edges += np.bincount(starts, minlength=size + 1).astype(np.int32)
-    ends = np.minimum(starts + lengths, size)
-    edges -= np.bincount(ends, minlength=size + 1).astype(np.int32)
-    return np.cumsum(edges[:-1]) > 0
+    np.add.at(edges, starts, 1)
+    np.subtract.at(edges, np.minimum(starts + lengths, size), 1)
+    return np.cumsum(edges[:-1], out=edges[:-1]) > 0
 
 
 def join_words(data: np.ndarray, start: np.ndarray, end: np.ndarray) -> bytes:
