@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import re
-
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
@@ -12,8 +10,6 @@ from pyspark.sql import functions as F
 #: Texts are compressed in blocks of this many bytes, so that long ones don't outgrow the dictionaries.
 BLOCK_BYTES = 2048
 
-_LETTER = re.compile(r"[^\W\d_]")
-
 
 def learn_dictionaries(labelled: DataFrame, documents: int = 150, dictionary_bytes: int = 110_000,
                        id_col: str = "doc_id", text_col: str = "text", lang_col: str = "lang") -> dict[str, bytes]:
@@ -55,7 +51,7 @@ def _classify(shared, level: int, batches):
     for batch in batches:
         langs, scores = [], []
         for text in batch["text"].to_pylist():
-            if not names or text is None or not _LETTER.search(text):
+            if not names or text is None or not any(map(str.isalpha, text)):
                 langs.append(None)
                 scores.append(0.0)
                 continue

@@ -33,10 +33,14 @@ def held_out(folds: int, fold: int) -> Column:
     return F.crc32(F.coalesce(F.col("doc_id").cast("string"), F.lit(""))) % folds == fold
 
 
+#: Below this margin, fewer than half of the languages were right among labelled documents outside the fold that is kept back.
+LANGUAGE_MARGIN = 0.02
+
+
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Language of every document, learned from the labels of two thirds of them."""
+    """Language of every document, learned from the labels of two thirds of them; close calls are not accepted."""
     docs = _table(spark, data_dir, "documents").select("doc_id", "text", "lang")
-    found = language_id.identify_language(docs, language_id.learn_dictionaries(docs.where(~held_out(3, 1))))
+    found = language_id.identify_language(docs, language_id.learn_dictionaries(docs.where(~held_out(3, 1))), LANGUAGE_MARGIN)
     return found.select("doc_id", held_out(3, 1).alias("held_out"), F.coalesce("lang", F.lit("und")).alias("lang_pred"),
                         F.col("margin").alias("score"), "accepted")
 

@@ -227,11 +227,14 @@ def test_languages_are_told_apart(spark):
     # Two invented languages with syllables of their own.
     make = lambda parts: " ".join("".join(rng.choices(parts, k=3)) for _ in range(40))
     rows = [(i, make(["an", "the", "sh", "ing"] if i % 2 else ["ñe", "que", "ció", "ll"]), "ab"[i % 2]) for i in range(80)]
-    frame = spark.createDataFrame(rows + [(98, None, "a"), (99, "12 !", None)], "doc_id long, text string, lang string")
+    frame = spark.createDataFrame(rows + [(98, None, "a"), (99, "12 !", None), (97, "½ ② Ⅷ", None), (96, "the an que ció the ll", None)], "doc_id long, text string, lang string")
     known = language_id.learn_dictionaries(frame.where("doc_id < 40"))
     found = by_id(language_id.identify_language(frame, known, min_margin=0.01))
     assert all(found[i][0] == "ab"[i % 2] and found[i][2] for i in range(40, 80))
-    assert found[98][0] is None and found[99][0] is None and not found[99][2]
+    assert all(found[i][0] is None and not found[i][2] for i in (97, 98, 99))
+    # A mixture of both is told with a narrow margin, if at all.
+    strict = by_id(language_id.identify_language(frame, known, min_margin=0.3))
+    assert strict[96][0] == found[96][0] and not strict[96][2] and strict[40][2]
 
 
 def test_word_model_beats_word_frequencies_on_unseen_text(spark):
