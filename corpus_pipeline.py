@@ -18,7 +18,10 @@ def _with_text(changed: DataFrame, columns: list[str], text: Column) -> DataFram
 
 def drop_low_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that the weighed quality rules let pass."""
-    measured = quality_votes.measure(docs.select(F.struct("*").alias("doc"), "text"))
+    # Stored, so that the votes and the verdict don't each measure all texts.
+    store = scratch_path(spark, "measured")
+    quality_votes.measure(docs.select(F.struct("*").alias("doc"), "text")).drop("text").write.parquet(store)
+    measured = spark.read.parquet(store)
     return quality_votes.judge_quality(measured, quality_votes.learn_votes(measured)).where("kept").select("doc.*")
 
 
