@@ -85,11 +85,12 @@ def co_train(text: np.ndarray, page: np.ndarray, label: np.ndarray, turns: int =
 
     A fifth of the labelled rows is kept for calibration. In each turn, either
     view hands the other the unlabelled rows it is surest of, ``share`` of
-    them, good and bad in the proportion of the labels.
+    them, good and bad in the proportion of the labels. Without labels of both
+    classes nothing can be learned, and the model finds all rows equally likely.
     """
     known = np.flatnonzero(label >= 0)
     if len(np.unique(label[known])) < 2:
-        raise ValueError("co-training needs labelled rows of both classes")
+        return TwoViewModel(*(np.zeros(n + 1) for n in (text.shape[1], page.shape[1], 2)))
     apart, taught = known[::5], np.setdiff1d(known, known[::5])
     if len(np.unique(label[taught])) < 2 or len(np.unique(label[apart])) < 2:
         apart = taught = known
@@ -112,18 +113,22 @@ def co_train(text: np.ndarray, page: np.ndarray, label: np.ndarray, turns: int =
 
 def learn_quality(docs: DataFrame, page_cols: tuple[str, ...], label_col: str, labelled: int = 8000, unlabelled: int = 8000,
                   id_col: str = "doc_id", text_col: str = "text") -> TwoViewModel:
-    """A model from a bounded sample: the rows with the least hashes of their ids, with and without label."""
-    rows = docs.where(F.col(id_col).isNotNull()).select(F.col(id_col).alias("id"), F.col(label_col).cast("int").alias("label"))
+    """A model from a bounded sample: the rows with the least hashes of their ids, with and without label.
+
+    Columns that are not named are ignored. See :func:`co_train` for tables without labels.
+    """
+    docs = docs.select(F.col(id_col).cast("long").alias("id"), F.col(label_col).cast("int").alias("label"), F.col(text_col).alias("text"),
+                       *(F.col(c).alias(f"page_{k}") for k, c in enumerate(page_cols)))
+    rows = docs.where("id IS NOT NULL").select("id", "label")
     chosen = [rows.where(of).orderBy(F.xxhash64("id"), "id").limit(n) for of, n in (("label IS NOT NULL", labelled), ("label IS NULL", unlabelled))]
     ids = F.broadcast(chosen[0].union(chosen[1]).select("id").distinct())
-    sample = docs.join(ids, docs[id_col] == F.col("id"), "left_semi").select(
-        F.col(id_col).cast("long").alias("id"), F.coalesce(F.col(label_col).cast("int"), F.lit(-1)).alias("label"), F.col(text_col).alias("text"), *page_cols)
+    sample = docs.join(ids, "id", "left_semi").withColumn("label", F.coalesce("label", F.lit(-1)))
 
     def features(batches):
         for b in batches:
             yield pa.RecordBatch.from_arrays(
                 [b["id"], b["label"], *(pa.array([r.tobytes() for r in x], pa.binary()) for x in (
-                    text_features(b["text"]), page_features([b[c] for c in page_cols]).astype(bool)))], ["id", "label", "text", "page"])
+                    text_features(b["text"]), page_features([b[f"page_{k}"] for k in range(len(page_cols))]).astype(bool)))], ["id", "label", "text", "page"])
 
     found = sample.mapInArrow(features, "id long, label int, text binary, page binary").toArrow().sort_by("id")
     matrix = lambda name, kind, width: np.frombuffer(b"".join(found[name].to_pylist()), kind).reshape(-1, width).astype(np.float64)

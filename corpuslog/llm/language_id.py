@@ -20,12 +20,13 @@ def learn_dictionaries(labelled: DataFrame, documents: int = 150, dictionary_byt
     ``dictionary_bytes`` bytes.
     """
     # Only ids are ranked; the few chosen texts are fetched afterwards.
-    chosen = (labelled.where(F.col(lang_col).isNotNull() & F.col(text_col).isNotNull())
-              .select(F.col(lang_col).alias("lang"), F.xxhash64(id_col).alias("h"), F.col(id_col).alias("id"))
+    labelled = labelled.select(F.col(id_col).alias("doc"), F.col(text_col).alias("text"), F.col(lang_col).alias("lang"))
+    chosen = (labelled.where("lang IS NOT NULL AND text IS NOT NULL")
+              .select("lang", F.xxhash64("doc").alias("h"), "doc")
               .withColumn("rank", F.row_number().over(Window.partitionBy("lang").orderBy("h")))
-              .where(F.col("rank") <= documents).select("id").distinct())
-    rows = (labelled.join(F.broadcast(chosen), labelled[id_col] == F.col("id"))
-            .select(F.col(lang_col).alias("lang"), F.substring(text_col, 1, 8 * dictionary_bytes // documents).alias("text")).collect())
+              .where(F.col("rank") <= documents).select("doc").distinct())
+    rows = (labelled.join(F.broadcast(chosen), "doc")
+            .select("lang", F.substring("text", 1, 8 * dictionary_bytes // documents).alias("text")).collect())
     out: dict[str, bytes] = {}
     for lang in sorted({r.lang for r in rows if r.lang is not None}):
         texts = sorted({r.text.lower().encode() for r in rows if r.lang == lang and r.text})

@@ -267,6 +267,24 @@ def test_co_training_on_kept_back_labels(spark):
     assert all((found[i][2] > 0.5) == (i % 4 != 0) for i in range(0, 400, 3)) and len(found) == 402
 
 
+def test_learned_quality_of_odd_tables(spark):
+    from corpuslog.llm import queries
+
+    # Other columns share names with those that the job makes itself.
+    columns = "doc_id long, text string, lang string, source string, n_chars long, label string, id string, page string"
+    rows = [(i, "good words " * 9 if i % 2 else "$$ BAD $$ " * 9, "en", "s", 90, "x", "x", "x") for i in range(60)]
+    labels = [(i, i % 2, 0) for i in range(0, 60, 1)]
+    for docs, known in ((rows, labels), (rows, []), ([], []), ([], labels)):
+        folder = scratch_path(spark, "tables")
+        spark.createDataFrame(docs, columns).write.parquet(f"{folder}/documents.parquet")
+        spark.createDataFrame(known, "doc_id long, quality int, toxic int").write.parquet(f"{folder}/labels.parquet")
+        found = {r.doc_id: r.score for r in queries.learned_quality(spark, folder).collect()}
+        assert sorted(found) == [r[0] for r in docs]
+        assert all((s > 0.5) == (i % 2 == 1) if known else s == 0.5 for i, s in found.items())
+    frame = spark.createDataFrame(rows, columns)
+    assert set(language_id.learn_dictionaries(frame)) == {"en"}
+
+
 def test_shortages_go_to_siblings_first():
     tokens = {("a", "x"): 10, ("a", "y"): 100, ("b", "z"): 1000}
     assert mixture.leaf_budgets(100, tokens, {}, 1) == {("a", "x"): 10, ("a", "y"): 40, ("b", "z"): 50}
