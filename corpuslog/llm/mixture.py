@@ -37,19 +37,18 @@ def leaf_budgets(budget: float, tokens: Mapping[tuple, float], weights: Mapping[
     """
     out: dict[tuple, float] = {}
 
-    def descend(path: tuple, budget: float) -> None:
-        below = {leaf: n for leaf, n in tokens.items() if leaf[:len(path)] == path}
+    def descend(path: tuple, budget: float, below: Mapping[tuple, float]) -> None:
         if path in below:
             out[path] = budget
             return
-        room: dict[tuple, float] = {}
+        children: dict[tuple, dict[tuple, float]] = {}
         for leaf, n in below.items():
-            child = leaf[:len(path) + 1]
-            room[child] = room.get(child, 0) + n * max_epochs
-        for child, part in share_out(budget, {c: weights.get(c, 1.0) for c in room}, room).items():
-            descend(child, part)
+            children.setdefault(leaf[:len(path) + 1], {})[leaf] = n
+        room = {child: sum(leaves.values()) * max_epochs for child, leaves in children.items()}
+        for child, part in share_out(budget, {c: weights.get(c, 1.0) for c in children}, room).items():
+            descend(child, part, children[child])
 
-    descend((), budget)
+    descend((), budget, tokens)
     return out
 
 

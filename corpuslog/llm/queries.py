@@ -82,16 +82,36 @@ def repeated_bytes(spark: SparkSession, data_dir: str) -> DataFrame:
     return found.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
 
 
+#: Documents of at least this many tokens are long-form.
+LONG_TOKENS = 1024
+#: Target weights among siblings: three fifths of all tokens from long-form documents, and as much English as all else with four languages.
+MIXTURE_WEIGHTS = {("long",): 3.0, ("short",): 2.0, ("long", "en"): 3.0, ("short", "en"): 3.0}
+
+
 def source_mixture(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A mixture of half the corpus's tokens, equal over languages and, within each, over sources."""
+    """A mixture of half the corpus's tokens by :data:`MIXTURE_WEIGHTS`, equal over the sources of a language."""
     docs = _table(spark, data_dir, "documents")
-    return mix_by_source(docs, weights={}, share=0.5).select("doc_id", "lang", "source", "epoch")
+    counted = docs.select("doc_id", "lang", "source", _tokens(spark, F.col("text")).alias("n_tokens")).checkpoint()
+    return mix_by_weights(counted, F.col("lang"), F.col("source"), "doc_id", share=0.5)
+
+
+def _tokens(spark: SparkSession, text: Column) -> Column:
+    return token_counts.tokens_of(spark, text, os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+
+
+def mix_whole_documents(spark: SparkSession, docs: DataFrame, share: float) -> DataFrame:
+    """:func:`mix_by_weights` over documents with all their columns, and the epoch."""
+    store = scratch_path(spark, "counted")
+    docs.select(F.struct("*").alias("doc"), _tokens(spark, F.col("text")).alias("n_tokens")).write.parquet(store)
+    mixed = mix_by_weights(spark.read.parquet(store), F.col("doc.lang"), F.col("doc.source"), "doc.doc_id", share)
+    return mixed.select(*(F.col("doc").getField(c).alias(c) for c in docs.columns if c != "epoch"), "epoch")
 
 
-def mix_by_source(docs: DataFrame, weights: dict, share: float) -> DataFrame:
-    """:func:`mixture.mix_sources` over domain, language and source; a domain is a source's name without its number."""
-    levels = {"domain": F.regexp_replace("source", "[0-9]+$", ""), "lang": F.col("lang"), "source": F.col("source")}
-    return mixture.mix_sources(docs, levels, weights, share)
+def mix_by_weights(counted: DataFrame, lang: Column, source: Column, id_col: str, share: float) -> DataFrame:
+    """:func:`mixture.mix_sources` over domain (long-form or short documents), language and source, by counted ``n_tokens``."""
+    domain = F.when(F.col("n_tokens") >= LONG_TOKENS, "long").otherwise("short")
+    return mixture.mix_sources(counted, {"domain": domain, "lang": lang, "source": source}, MIXTURE_WEIGHTS, share,
+                               tokens=F.col("n_tokens"), id_col=id_col)
 
 
 def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,51 +4,86 @@ from __future__ import annotations
 
 import hashlib
 import re
+from collections.abc import Callable
 
+import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from corpuslog.llm.packing import byte_encoding
 from corpuslog.session import path_exists
 
 #: Pieces of text whose counts a worker remembers at most.
 REMEMBERED = 400_000
+#: Text that is split at once; a single longer text is still split whole.
+SPLIT_BYTES = 8 << 20
 
 #: A single space between two other characters always begins a new token.
 _PIECES = re.compile(r"(?<=\S) (?=\S)")
-_OTHER_SPACE = re.compile(r"[^\S \n]")
-
-
-def _pieces(text: str) -> list[str]:
-    plain = not ("  " in text or " \n" in text or "\n " in text or text[:1] == " " or text[-1:] == " " or _OTHER_SPACE.search(text))
-    return text.split(" ") if plain else _PIECES.split(text)
+#: Texts with white space other than line ends and single spaces inside them.
+_UNEVEN = "  | \\n|\\n |^ | $|[\t\r\v\f\x1c-\x1f\x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]"
 
 
 class _PieceCounts(dict):
-    """Tokens by piece of text; pieces after the first begin with the space that parted them."""
+    """Tokens by piece of text; a piece begins with the space that parted it from the one before."""
 
-    def __init__(self, tokenizer):
-        self.encode = tokenizer.encode
+    def __init__(self, encode):
+        self.encode = encode
 
     def __missing__(self, piece: str) -> int:
         if len(self) >= REMEMBERED:
             self.clear()
-        count = len(self.encode(" " + piece, add_special_tokens=False).ids)
+        count = self.encode(piece)
         if len(piece) < 64:
             self[piece] = count
         return count
 
 
-def text_counter(definition: str):
-    """A function that counts the tokens of a text as the byte-level BPE ``definition`` gives them."""
-    from tokenizers import Tokenizer
+def text_counter(definition: str) -> Callable[[pa.Array], np.ndarray]:
+    """A function that counts the tokens of texts as the byte-level BPE ``definition`` gives them; null has none.
 
-    tokenizer = Tokenizer.from_str(definition)
-    counts = _PieceCounts(tokenizer)
+    Texts are split at single spaces, and each distinct piece of a batch is encoded once.
+    """
+    from tokenizers import Tokenizer
 
-    def count(text: str) -> int:
-        first, *rest = _pieces(text)
-        return len(tokenizer.encode(first, add_special_tokens=False).ids) + sum(map(counts.__getitem__, rest))
+    tokenizer, quick = Tokenizer.from_str(definition), byte_encoding(definition)
+    # Without special tokens, a pattern that matches nothing.
+    special = re.compile("|".join(map(re.escape, quick.special_tokens_set)) or r"(?!)").search
+
+    def encode(piece: str) -> int:
+        # Long pieces go to the tokenizer itself, whose time grows in proportion to them.
+        if len(piece) < 64 and not special(piece):
+            return len(quick.encode_ordinary(piece))
+        return len(tokenizer.encode(piece, add_special_tokens=False).ids)
+
+    known = _PieceCounts(encode)
+
+    def uneven(text: str) -> int:
+        first, *rest = _PIECES.split(text)
+        return encode(first) + sum(known[" " + piece] for piece in rest)
+
+    def even(texts: pa.Array) -> np.ndarray:
+        pieces = pc.split_pattern(texts, " ")
+        firsts = pieces.offsets.to_numpy()[:-1] - pieces.offsets[0].as_py()
+        coded = pieces.flatten().dictionary_encode()
+        each = np.array([known[" " + piece] for piece in coded.dictionary.to_pylist()], dtype=np.int64)[coded.indices.to_numpy()]
+        each[firsts] = [encode(piece) for piece in coded.take(pa.array(firsts)).to_pylist()]
+        return np.add.reduceat(each, firsts)
+
+    def count(texts: pa.Array) -> np.ndarray:
+        texts = pc.fill_null(texts, "")
+        out = np.zeros(len(texts), dtype=np.int64)
+        spaced = pc.match_substring_regex(texts, _UNEVEN).to_numpy(zero_copy_only=False)
+        for i in np.flatnonzero(spaced):
+            out[i] = uneven(texts[i].as_py())
+        plain = np.flatnonzero(~spaced)
+        ends = np.cumsum(pc.binary_length(texts).to_numpy(zero_copy_only=False)[plain], dtype=np.int64)
+        for rows in np.split(plain, np.flatnonzero(np.diff(ends // SPLIT_BYTES)) + 1):
+            if len(rows):
+                out[rows] = even(texts.take(pa.array(rows)))
+        return out
 
     return count
 
@@ -56,8 +91,22 @@ def text_counter(definition: str):
 def _encode(definition, batches):
     count = text_counter(definition.value)
     for batch in batches:
-        yield pa.RecordBatch.from_arrays(
-            [batch["digest"], pa.array([count(t) for t in batch["text"].to_pylist()], pa.int64())], ["digest", "n_tokens"])
+        yield pa.RecordBatch.from_arrays([batch["digest"], pa.array(count(batch["text"]))], ["digest", "n_tokens"])
+
+
+def tokens_of(spark: SparkSession, text: Column, tokenizer_file: str) -> Column:
+    """The number of tokens of ``text``, for jobs that need it once; see :func:`count_tokens` for the tokenizer."""
+    with open(tokenizer_file, encoding="utf-8") as f:
+        definition = spark.sparkContext.broadcast(f.read())
+    counters: list = []
+
+    @F.arrow_udf("long")
+    def count(texts: pa.Array) -> pa.Array:
+        if not counters:
+            counters.append(text_counter(definition.value))
+        return pa.array(counters[0](texts))
+
+    return count(text)
 
 
 def count_tokens(docs: DataFrame, tokenizer_file: str, cache: str, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:

@@ -12,7 +12,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from corpuslog.llm import (
-    byte_repeats, components, cotraining, decontamination, language_id, mixture, passages, pitman_yor, quality_votes, shingle_join, suffixes, token_counts)
+    byte_repeats, components, cotraining, decontamination, language_id, mixture, passages, pitman_yor, quality_votes, queries, shingle_join, suffixes,
+    token_counts)
 from corpuslog.session import scratch_path
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
@@ -196,8 +197,10 @@ def test_token_counts_equal_the_tokenizer(spark, docs, texts):
     whole = Tokenizer.from_file(path)
     count = lambda t: len(whole.encode(t, add_special_tokens=False).ids)
     ours = token_counts.text_counter(open(path, encoding="utf-8").read())
-    for t in ("  a  b ", "a \n b", "a\n b", " \t q", "x<|endoftext|> y <|endoftext|>", "a\x1c b \x1cc", "é　z 12 3!! 's", "a\x85 b"):
-        assert ours(t) == count(t)
+    odd = ["  a  b ", "a \n b", "a\n b", " \t q", "x<|endoftext|> y <|endoftext|>", "<|endoftext|> z", "a\x1c b \x1cc", "é　z 12 3!! 's", "a\x85 b",
+           "", None, "a", "a\n\nb c\n", "y" * 5000, "a " + "b" * 5000 + " c"]
+    assert ours(pa.array(odd)).tolist() == [count(t or "") for t in odd]
+    assert ours(pa.array([], pa.string())).tolist() == []
     cache = scratch_path(spark, "token-counts")
     want = {i: (len((t or "").encode()), count(t or "")) for i, t in texts.items()}
     assert by_id(token_counts.count_tokens(docs, path, cache)) == want
@@ -308,6 +311,30 @@ def test_mixture_meets_budgets_to_one_document(docs, spark):
     assert mixture.mix_sources(docs.limit(0), levels, {}, 1.0).count() == 0
 
 
+def test_source_mixture_meets_its_target_weights_in_tokens(spark, monkeypatch):
+    """Each leaf gets its budget in counted tokens, exceeded by less than one document."""
+    from tokenizers import Tokenizer
+
+    monkeypatch.setattr(queries, "LONG_TOKENS", 60)
+    whole = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+    rng = random.Random(11)
+    rows = [(i, " ".join(rng.choice(["river", "Straße", "wald", "señor", "12", "x9q"]) for _ in range(rng.randrange(0, 70))),
+             rng.choice(["en", "en", "de", None]), rng.choice(["src0", "src0", "src1"])) for i in range(400)]
+    folder = scratch_path(spark, "tables")
+    spark.createDataFrame(rows, "doc_id long, text string, lang string, source string").write.parquet(f"{folder}/documents.parquet")
+    tokens = {i: len(whole.encode(text, add_special_tokens=False).ids) for i, text, _, _ in rows}
+    leaf = {i: ("long" if tokens[i] >= 60 else "short", lang, source) for i, _, lang, source in rows}
+    held, got = defaultdict(int), defaultdict(int)
+    for i, n in tokens.items():
+        held[leaf[i]] += n
+    for r in queries.source_mixture(spark, folder).collect():
+        got[leaf[r.doc_id]] += tokens[r.doc_id]
+    budgets = mixture.leaf_budgets(0.5 * sum(held.values()), held, queries.MIXTURE_WEIGHTS, 4)
+    assert len(budgets) == 12 and sum(budgets.values()) == pytest.approx(0.5 * sum(held.values()))
+    for path, budget in budgets.items():
+        assert budget - 1 <= got[path] < budget + max(tokens.values())
+
+
 def test_empty_tables_stay_empty(spark):
     none = spark.createDataFrame([], SCHEMA)
     items = spark.createDataFrame([], "item_id long, text string")
