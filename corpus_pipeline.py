@@ -44,8 +44,8 @@ def cut_benchmark_text(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """As many tokens as there are, equal over languages and their sources, with up to four epochs."""
-    return queries.mix_by_source(docs, weights={}, share=1.0)
+    """As many tokens as there are, by target weights of domains and languages, with up to four epochs."""
+    return queries.mix_whole_documents(spark, docs, share=1.0)
 
 
 STAGES = [
