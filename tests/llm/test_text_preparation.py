@@ -270,6 +270,29 @@ def test_co_training_on_kept_back_labels(spark):
     assert all((found[i][2] > 0.5) == (i % 4 != 0) for i in range(0, 400, 3)) and len(found) == 402
 
 
+def test_views_learn_from_all_documents_without_labels(spark):
+    """A mark that no labelled text has is learned from the page view, whatever part of the table bears it."""
+    rng = random.Random(8)
+    text = lambda mark: " ".join(mark + str(rng.randrange(90)) for _ in range(40))
+    known = [(i, text("word" if i % 2 else "WORD$$"), "fine" if i % 2 else "poor", i % 2) for i in range(200)]
+    others = [(i, text("word" if i % 2 else "|<>|"), "fine" if i % 2 else "poor", None) for i in range(200, 3000)]
+    unseen = [(i, text("|<>|"), None, None) for i in range(3000, 3020)]
+    frame = lambda rows: spark.createDataFrame(rows, "doc_id long, text string, source string, label int")
+    scores = [by_id(cotraining.score_documents(frame(unseen), cotraining.learn_quality(frame(rows), ("source",), "label"), ("source",)))
+              for rows in (known, known + others)]
+    assert all(scores[1][i][0] < scores[0][i][0] and scores[1][i][0] < 0.1 for i in scores[0])
+
+
+@pytest.mark.parametrize("bad, good", [(1, 1), (30, 200), (500, 500)])
+def test_surest_documents_by_quantile(bad, good):
+    odds = np.round(np.random.default_rng(2).normal(0, 4, 1000), 1) + 0.02
+    bins = cotraining._bins(odds)
+    low, high, below, above = cotraining.surest(np.bincount(bins, minlength=1202), bad, good)
+    ordered = np.sort(odds)
+    assert (below, above) == (np.count_nonzero(bins <= low), np.count_nonzero(bins >= high))
+    assert below == np.count_nonzero(odds <= min(ordered[bad - 1], -2)) and above == np.count_nonzero(odds >= max(ordered[-good], 2))
+
+
 def test_learned_quality_of_odd_tables(spark):
     from corpuslog.llm import queries
 
