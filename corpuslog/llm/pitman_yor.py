@@ -91,8 +91,8 @@ def _send_words(ranges: int, table: pa.Table) -> pa.Table:
     counts = np.bincount(pairs.inverse, weights=pairs.counts).astype(np.int64)
     contexts = np.bincount(pairs.inverse, weights=pairs.counts > 0).astype(np.int64)
     return _rows(table["chunk"][0].as_py(), exchange.bounds(pairs.words, ranges, 64),
-                 words=lambda a, b: exchange.pack(pairs.words[a:b]), counts=lambda a, b: _planes(counts[a:b], "<u4"),
-                 contexts=lambda a, b: _planes(contexts[a:b], "<u4"))
+                 words=lambda a, b: exchange.pack(pairs.words[a:b]), counts=lambda a, b: _planes(counts[a:b], "<u8"),
+                 contexts=lambda a, b: _planes(contexts[a:b], "<u8"))
 
 
 def _add_words(table: pa.Table) -> pa.Table:
@@ -104,11 +104,11 @@ def _add_words(table: pa.Table) -> pa.Table:
     sizes = np.diff(np.append(first, len(order)))
     ends, out, totals = np.cumsum([len(x) for x in lists])[:-1], {}, []
     for name in ("counts", "contexts"):
-        own = np.concatenate([_values(x, "<u4") for x in table[name].to_pylist()]).astype(np.int64)
+        own = np.concatenate([_values(x, "<u8") for x in table[name].to_pylist()]).astype(np.int64)
         sums = np.add.reduceat(own[order], first)
         back = np.empty(len(order), dtype=np.int64)
         back[order] = np.repeat(sums, sizes)
-        out[name] = pa.array([_planes(np.minimum(x, 2**32 - 1), "<u4") for x in np.split(back, ends)], pa.binary())
+        out[name] = pa.array([_planes(x, "<u8") for x in np.split(back, ends)], pa.binary())
         totals += [int(sums.sum()), int(np.count_nonzero(sums))]
     only_first = lambda n: pa.array([n] + [0] * (len(lists) - 1), pa.int64())
     return pa.table({"chunk": table["chunk"], "range": table["range"]} | out
@@ -120,7 +120,7 @@ def _corpus_counts(pairs: _Pairs, ranges: int, replies: pa.Table) -> tuple[np.nd
     out = np.zeros((2, len(pairs.words)), dtype=np.int64)
     for part, *both in zip(*(replies[c].to_pylist() for c in ("range", "counts", "contexts"))):
         for k in (0, 1):
-            out[k, cuts[part]:cuts[part + 1]] = _values(both[k], "<u4")
+            out[k, cuts[part]:cuts[part + 1]] = _values(both[k], "<u8")
     return out[0], out[1]
 
 
