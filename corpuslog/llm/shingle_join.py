@@ -16,6 +16,8 @@ BITMAP_BITS = 512
 #: Least hashes that make up one key, and the chance allowed for two linked documents to share no key.
 KEY_HASHES, MISS_CHANCE = 3, 1e-12
 TILE_ROWS = 1 << 17
+#: Documents of a cluster whose texts are compared in one task, and how many of them visit all its blocks.
+BLOCK_ROWS, VISITORS = 256, 16
 
 _multipliers = np.random.default_rng(7).integers(1, 2**62, 4096, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 
@@ -135,13 +137,13 @@ def _tile(percent: int, table: pa.Table) -> pa.Table:
 
 
 def _verify(words: int, percent: int, table: pa.Table) -> pa.Table:
-    """Exact components within each cluster of candidates."""
-    table = table.sort_by("cluster")
+    """Exact components within each cell of candidates."""
+    table = table.sort_by("cell")
     shingles, begin = shingle_sets(table["text"], words)
     sizes = np.diff(begin)
-    cluster = table["cluster"].to_numpy()
+    cell = table["cell"].to_numpy()
     label = np.zeros(len(table), dtype=np.int64)
-    for a, b in zip(exchange.runs(cluster).tolist(), np.append(exchange.runs(cluster)[1:], len(cluster)).tolist()):
+    for a, b in zip(exchange.runs(cell).tolist(), np.append(exchange.runs(cell)[1:], len(cell)).tolist()):
         def linked(x, others):
             own, n = shingles[begin[a + x]:begin[a + x + 1]], sizes[a + x]
             fits = 100 * np.minimum(sizes[a + others], n) >= percent * np.maximum(sizes[a + others], n)
@@ -158,7 +160,68 @@ def _verify(words: int, percent: int, table: pa.Table) -> pa.Table:
     starts = exchange.runs(label[order])
     first = np.empty(len(label), dtype=np.int64)
     first[order] = np.repeat(order[starts], np.diff(np.append(starts, len(order))))
-    return pa.table({"member": table["member"], "component_id": table["least_id"].take(pa.array(first)), "first": table["member"].take(pa.array(first))})
+    return pa.table({"member": table["member"], "component_id": table["least_id"].take(pa.array(first)), "first": table["member"].take(pa.array(first)),
+                     "least_id": table["least_id"], "cluster": table["cluster"], "blocks": table["blocks"]})
+
+
+def _own(count: str, salt: int) -> Column:
+    """A number below ``count`` for each member, another one for each salt."""
+    return F.pmod(F.xxhash64("member", F.lit(salt)), F.col(count))
+
+
+def _all(count: str) -> Column:
+    return F.sequence(F.lit(0).cast("long"), F.col(count) - 1)
+
+
+def _groups(texts: DataFrame, members: DataFrame, words: int, percent: int, parts: int) -> DataFrame:
+    """Per member of a cluster the least id and the first member of its exact group.
+
+    Large clusters are dealt into blocks, each compared in its own task. Some
+    members visit all blocks and so join what is linked across them. What is
+    still apart from a cluster's largest group is then compared with every
+    block, so that no link is missed.
+    """
+    def compare(cells: DataFrame) -> DataFrame:
+        return (texts.select("member", "text").join(cells, "member")
+                .select("member", "text", "least_id", "cluster", "blocks", F.explode("cells").alias("at"))
+                .withColumn("cell", F.xxhash64("cluster", "at")).drop("at")
+                .groupBy(F.pmod("cell", F.lit(parts)).alias("part"))
+                .applyInArrow(lambda t: _verify(words, percent, t),
+                              "member long, component_id long, first long, least_id long, cluster long, blocks long"))
+
+    large = members.groupBy("cluster").agg(F.ceil(F.count("*") / BLOCK_ROWS).alias("blocks")).where("blocks > 1")
+    placed = members.join(large, "cluster", "left").withColumn("blocks", F.coalesce("blocks", F.lit(1).cast("long")))
+    visits = (F.col("blocks") > 1) & (F.pmod(F.xxhash64("member", F.lit(1)), F.col("blocks") * BLOCK_ROWS) < VISITORS)
+    found = compare(placed.withColumn("cells", F.when(visits, _all("blocks")).otherwise(F.array(_own("blocks", 0))))).checkpoint()
+    whole = found.where("blocks = 1").groupBy("member").agg(F.min("component_id").alias("component_id"), F.min("first").alias("first"))
+    split = found.where("blocks > 1")
+    if split.isEmpty():
+        return whole
+
+    dealt = split.select("member", "least_id", "cluster", "blocks").distinct()
+    links = split.select(F.col("member").alias("a"), F.col("first").alias("b"))
+    labelled = _labelled(dealt, links).checkpoint()
+    apart = (labelled.groupBy("cluster", "label").count().groupBy("cluster")
+             .agg(F.max(F.struct("count", "label")).alias("main"), F.sum("count").alias("count"))
+             .select("cluster", F.col("main.label").alias("main"), F.ceil((F.col("count") - F.col("main.count")) / BLOCK_ROWS).alias("slices"))
+             .where("slices > 0"))
+    home = F.transform(_all("slices"), lambda k: F.xxhash64(_own("blocks", 0), k))
+    away = F.transform(_all("blocks"), lambda k: F.xxhash64(k, _own("slices", 2)))
+    again = (labelled.join(apart, "cluster")
+             .withColumn("cells", F.when(F.col("label") != F.col("main"), F.array_union(home, away)).otherwise(home))
+             .select("member", "least_id", "cluster", "blocks", "cells"))
+    links = links.union(compare(again).select("member", "first"))
+    labelled = _labelled(dealt, links)
+    least = (labelled.groupBy("label").agg(F.min(F.struct(F.col("least_id").isNull().alias("no_id"), "least_id", "member")).alias("x"))
+             .select("label", F.col("x.least_id").alias("component_id"), F.col("x.member").alias("first")))
+    return whole.union(labelled.join(least, "label").select("member", "component_id", "first"))
+
+
+def _labelled(members: DataFrame, links: DataFrame) -> DataFrame:
+    """Members with the component that links give them, or their own name if there are none."""
+    joined = connected_components(links)
+    return members.join(joined, members.member == joined.node, "left").select(
+        members["*"], F.coalesce("component", "member").alias("label"))
 
 
 def _member(id_col: str, text_col: str) -> Column:
@@ -178,7 +241,8 @@ def group_by_shingles(docs: DataFrame, words: int = 5, percent: int = 80, id_col
     each key they share; in a tile, ordered by size, only those within a size
     band of each other are compared, through bitmaps whose unequal bits bound
     the overlap from above. What may be linked forms clusters, in which sorted
-    shingle arrays are intersected exactly. Keys are joint least hashes; two
+    shingle arrays are intersected exactly, block by block where a cluster is
+    large. Keys are joint least hashes; two
     documents at the threshold share none with a chance below 1e-12.
 
     Returns doc_id, n_shingles and component_id, the least id that links lead
@@ -221,10 +285,7 @@ def _grouped(docs: DataFrame, words: int, percent: int, id_col: str, text_col: s
     clusters = connected_components(links)
     members = clusters.join(classes.select("member", "least_id"), clusters.node == F.col("member")).select("member", "least_id", F.col("component").alias("cluster"))
     size = docs.agg(F.sum(F.octet_length(text_col))).first()[0] or 0
-    verified = (texts.select("member", "text").join(members, "member")
-                .groupBy(F.pmod(F.xxhash64("cluster"), F.lit(exchange.ranges(size))).alias("part"))
-                .applyInArrow(lambda t: _verify(words, percent, t), "member long, component_id long, first long"))
-    verified = verified.groupBy("member").agg(F.min("component_id").alias("component_id"), F.min("first").alias("first"))
+    verified = _groups(texts, members, words, percent, exchange.ranges(size))
     named = classes.join(verified, "member", "left").select(
         "size", "content", F.coalesce("component_id", "least_id").alias("component_id"), F.coalesce("first", "member").alias("first"))
     return signed.join(named, ["size", "content"], "left").select("id", "member", "size", "component_id", "first")

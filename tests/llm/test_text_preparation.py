@@ -164,6 +164,22 @@ def test_near_duplicate_groups_equal_all_pairs(docs, texts, size, percent):
     assert by_id(shingle_join.group_by_shingles(docs, size, percent)) == plain_groups(texts, size, percent)
 
 
+@pytest.mark.parametrize("visitors", [0, 1, 6])
+def test_groups_of_large_clusters_equal_all_pairs(spark, monkeypatch, visitors):
+    monkeypatch.setattr(shingle_join, "BLOCK_ROWS", 5)
+    monkeypatch.setattr(shingle_join, "VISITORS", visitors)
+    words = [f"w{k * k % 977}x{k}" for k in range(400)]
+    # Made up: a path of texts that are only linked to their neighbours, near copies of one text, and its distant relatives.
+    texts = {(k * 17) % 40: " ".join(words[4 * k:4 * k + 100]) for k in range(40)}
+    texts |= {100 + k: " ".join(words[300:360] + [f"end{k}"]) for k in range(30)}
+    texts |= {200 + k: " ".join(words[300:300 + 43 + k] + [f"other{k}"] * 2) for k in range(12)}
+    docs = spark.createDataFrame([*texts.items(), (None, texts[100]), (101, texts[101])], "doc_id long, text string")
+    found = shingle_join.group_by_shingles(docs, 4, 85).collect()
+    assert {r.doc_id: (r.n_shingles, r.component_id) for r in found if r.doc_id is not None} == plain_groups(texts, 4, 85)
+    assert [r.component_id for r in found if r.doc_id is None] == [100]
+    assert len(found) == len(texts) + 2
+
+
 def test_components_of_a_long_path(spark):
     links = spark.range(200).selectExpr("id AS a", "id + 1 AS b").union(spark.createDataFrame([(500, 501)], "a long, b long"))
     assert by_id(components.connected_components(links)) == {i: (0,) for i in range(201)} | {500: (500,), 501: (500,)}
