@@ -6,6 +6,7 @@ import math
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -161,7 +162,8 @@ def _verify(words: int, percent: int, table: pa.Table) -> pa.Table:
     first = np.empty(len(label), dtype=np.int64)
     first[order] = np.repeat(order[starts], np.diff(np.append(starts, len(order))))
     return pa.table({"member": table["member"], "component_id": table["least_id"].take(pa.array(first)), "first": table["member"].take(pa.array(first)),
-                     "least_id": table["least_id"], "cluster": table["cluster"], "blocks": table["blocks"]})
+                     "least_id": table["least_id"], "cluster": table["cluster"], "blocks": table["blocks"],
+                     "text": pc.if_else(table["keep"], table["text"], pa.scalar(None, table["text"].type))})
 
 
 def _own(count: str, salt: int) -> Column:
@@ -181,18 +183,20 @@ def _groups(texts: DataFrame, members: DataFrame, words: int, percent: int, part
     still apart from a cluster's largest group is then compared with every
     block, so that no link is missed.
     """
-    def compare(cells: DataFrame) -> DataFrame:
+    def compare(texts: DataFrame, cells: DataFrame, keep: Column) -> DataFrame:
         return (texts.select("member", "text").join(cells, "member")
                 .select("member", "text", "least_id", "cluster", "blocks", F.explode("cells").alias("at"))
-                .withColumn("cell", F.xxhash64("cluster", "at")).drop("at")
+                .withColumn("cell", F.xxhash64("cluster", "at")).withColumn("keep", keep).drop("at")
                 .groupBy(F.pmod("cell", F.lit(parts)).alias("part"))
                 .applyInArrow(lambda t: _verify(words, percent, t),
-                              "member long, component_id long, first long, least_id long, cluster long, blocks long"))
+                              "member long, component_id long, first long, least_id long, cluster long, blocks long, text string"))
 
     large = members.groupBy("cluster").agg(F.ceil(F.count("*") / BLOCK_ROWS).alias("blocks")).where("blocks > 1")
     placed = members.join(large, "cluster", "left").withColumn("blocks", F.coalesce("blocks", F.lit(1).cast("long")))
     visits = (F.col("blocks") > 1) & (F.pmod(F.xxhash64("member", F.lit(1)), F.col("blocks") * BLOCK_ROWS) < VISITORS)
-    found = compare(placed.withColumn("cells", F.when(visits, _all("blocks")).otherwise(F.array(_own("blocks", 0))))).checkpoint()
+    cells = placed.withColumn("cells", F.when(visits, _all("blocks")).otherwise(F.array(_own("blocks", 0))))
+    # Texts of large clusters are kept, so that comparing them again doesn't shuffle all others too.
+    found = compare(texts, cells, (F.col("blocks") > 1) & (F.col("at") == _own("blocks", 0))).checkpoint()
     whole = found.where("blocks = 1").groupBy("member").agg(F.min("component_id").alias("component_id"), F.min("first").alias("first"))
     split = found.where("blocks > 1")
     if split.isEmpty():
@@ -210,7 +214,7 @@ def _groups(texts: DataFrame, members: DataFrame, words: int, percent: int, part
     again = (labelled.join(apart, "cluster")
              .withColumn("cells", F.when(F.col("label") != F.col("main"), F.array_union(home, away)).otherwise(home))
              .select("member", "least_id", "cluster", "blocks", "cells"))
-    links = links.union(compare(again).select("member", "first"))
+    links = links.union(compare(split.where("text IS NOT NULL"), again, F.lit(False)).select("member", "first"))
     labelled = _labelled(dealt, links)
     least = (labelled.groupBy("label").agg(F.min(F.struct(F.col("least_id").isNull().alias("no_id"), "least_id", "member")).alias("x"))
              .select("label", F.col("x.least_id").alias("component_id"), F.col("x.member").alias("first")))
