@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from corpuslog.functions.weblog import request_day, request_epoch_seconds, request_path
@@ -46,15 +46,15 @@ def _timed_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     return timed.where("at IS NOT NULL").withColumn("slot", F.floor(F.col("at") / VISIT_GAP_SECONDS))
 
 
-def _visits_of_slots(requests: DataFrame) -> DataFrame:
-    """The number of the visit that each client's half-hour belongs to: ``(ip, slot, visit)``.
+def _visits_of_slots(requests: DataFrame, *sums: Column) -> DataFrame:
+    """The number of the visit that each client's half-hour belongs to: ``(ip, slot, visit)``, and ``sums`` over its requests.
 
     Requests of one half-hour are never further apart than a visit allows, so
     a half-hour lies within one visit."""
-    spans = requests.groupBy("ip", "slot").agg(F.min("at").alias("first"), F.max("at").alias("last"))
+    spans = requests.groupBy("ip", "slot").agg(F.min("at").alias("first"), F.max("at").alias("last"), *sums)
     by_time = Window.partitionBy("ip").orderBy("slot")
     starts = F.when(F.col("first") - F.lag("last").over(by_time) <= VISIT_GAP_SECONDS, 0).otherwise(1)
-    return spans.withColumn("starts", starts).select("ip", "slot", F.sum("starts").over(by_time).alias("visit"))
+    return spans.withColumn("starts", starts).withColumn("visit", F.sum("starts").over(by_time)).drop("first", "last", "starts")
 
 
 def missing_page_redirects(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -86,21 +86,21 @@ def missing_page_redirects(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _page_places(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every page request by visit and place in it: ``(visit, at, client, page, id)``, numbered by long integers.
+    """Page requests of visits with several, by visit and place in it: ``(visit, at, client, page, id)``, numbered by long integers.
 
     The place is counted within each half-hour and then shifted by the visit's
-    earlier ones. A client is named by its first visit."""
-    requests = _timed_requests(spark, data_dir).checkpoint()
-    pages = requests.where("path IS NOT NULL")
-    sizes = pages.groupBy("ip", "slot").agg(F.count("*").alias("size"))
-    within = Window.partitionBy("ip", "visit").orderBy("slot").rowsBetween(Window.unboundedPreceding, -1)
-    slots = _visits_of_slots(requests).join(sizes, ["ip", "slot"]).withColumn("before", F.coalesce(F.sum("size").over(within), F.lit(0)))
-    visits = slots.select("ip", "visit").distinct().withColumn("visit_id", F.monotonically_increasing_id()).checkpoint()
-    visits = visits.withColumn("client", F.min("visit_id").over(Window.partitionBy("ip")))
-    slots = slots.join(visits, ["ip", "visit"]).select("ip", "slot", "before", "visit_id", "client")
+    earlier ones. A client is named by the first half-hour of its visits with
+    several pages. Most visits ask for one page only; they are left out before
+    any request is put in order."""
+    requests = _timed_requests(spark, data_dir).select("ip", "slot", "at", *LINE_KEY, "path").checkpoint()
+    visit = Window.partitionBy("ip", "visit")
+    before = F.sum("size").over(visit.orderBy("slot").rowsBetween(Window.unboundedPreceding, -1))
+    slots = (_visits_of_slots(requests, F.count("path").alias("size")).withColumn("pages", F.sum("size").over(visit)).where("pages > 1")
+             .withColumn("before", F.coalesce(before, F.lit(0))).withColumn("number", F.monotonically_increasing_id()).checkpoint())
+    slots = slots.select("ip", "slot", "before", F.min("number").over(visit).alias("visit"), F.min("number").over(Window.partitionBy("ip")).alias("client"))
     order = Window.partitionBy("ip", "slot").orderBy("at", *LINE_KEY)
-    return (pages.withColumn("place", F.row_number().over(order)).join(slots, ["ip", "slot"])
-            .select(F.col("visit_id").alias("visit"), (F.col("before") + F.col("place")).alias("at"), "client", F.col("path").alias("page"))
+    return (requests.where("path IS NOT NULL").join(slots, ["ip", "slot"]).withColumn("place", F.row_number().over(order))
+            .select("visit", (F.col("before") + F.col("place")).alias("at"), "client", F.col("path").alias("page"))
             .withColumn("id", F.monotonically_increasing_id()).checkpoint())
 
 

@@ -77,6 +77,17 @@ def test_page_sequences_equal_a_plain_count(spark, sf, visits, least):
     assert {(tuple(r.pages), r.visits, r.clients) for r in visitors.frequent_page_sequences(spark, sf, least).collect()} == want
 
 
+def test_visits_of_one_page_are_not_put_in_order(spark, workdir):
+    # Made-up requests: one client asks for two pages in a visit, returns much later for one, and others ask once.
+    asked = [("10.0.0.1", "10:00:00", "/a"), ("10.0.0.1", "10:40:00", "/c"), ("10.0.0.1", "10:20:00", "/b"), ("10.0.0.1", "20:00:00", "/a")]
+    asked += [(f"10.0.1.{i}", "10:00:00", "/a") for i in range(50)]
+    lines = [("f", i, f'{ip} - - [01/Mar/2020:{at} +0000] "GET {path} HTTP/1.1" 200 5 "-" "x"') for i, (ip, at, path) in enumerate(asked)]
+    spark.createDataFrame(lines, "file_name string, byte_offset long, line string").write.parquet(f"{workdir}/access_lines.parquet")
+    assert sorted((r.at, r.page) for r in visitors._page_places(spark, workdir).collect()) == [(1, "/a"), (2, "/b"), (3, "/c")]
+    found = visitors.frequent_page_sequences(spark, workdir, 1).collect()
+    assert [tuple(r) for r in found] == [(["/a", "/b", "/c"], 1, 1)]
+
+
 @pytest.mark.parametrize("percent", [1, 0.05, 30, 100])
 def test_heavy_ranges_equal_a_plain_walk(spark, sf, percent):
     addresses = []
