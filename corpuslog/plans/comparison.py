@@ -7,13 +7,12 @@ from pyspark.sql import functions as F
 
 from corpuslog.functions.text import whitespace_tokens
 from corpuslog.operators import text as ops
+from corpuslog.operators.similarity import nearest_vectors
 from corpuslog.plans.text import FOLDED_WORD_ROWS_DUCKDB
 from corpuslog.sources.tables import corpus_lines
 
 #: Similarities that differ by no more count as equal.
 TIE = 1e-9
-#: Words that at most so many files hold give a first estimate of the best similarity.
-RARE = 20
 
 
 def word_weights(lines: DataFrame) -> DataFrame:
@@ -40,31 +39,17 @@ def characteristic_words(spark: SparkSession, data_dir: str, k: int = 10) -> Dat
 def similar_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each text file the one whose word weights have the highest cosine with its own.
 
-    Comparing all files with each other would not scale, so a file looks for
-    partners by few of its words. Rare words, which lead to few files, give a
-    similarity that its best partner reaches at least. Then its words are taken
-    from the rarest on, until those left are too light to reach that similarity
-    alone: whoever shares none of the words taken can't be nearest. Only files
-    that share one are compared in full, so the result is exact.
+    Every pair of files is compared, in blocks; see :func:`nearest_vectors`.
     """
-    weights = word_weights(corpus_lines(spark, data_dir))
+    weights = word_weights(corpus_lines(spark, data_dir)).checkpoint()
     norms = weights.groupBy("member").agg(F.sqrt(F.sum(F.col("weight") * F.col("weight"))).alias("norm"))
-    vectors = weights.join(norms, "member").select("member", "word", "members", (F.col("weight") / F.col("norm")).alias("unit")).checkpoint()
-    others = vectors.select(F.col("member").alias("other"), "word", F.col("unit").alias("other_unit"))
-    product = F.sum(F.col("unit") * F.col("other_unit"))
-
-    rare = vectors.where(F.col("members") <= RARE).join(others, "word").where("member != other")
-    reached = rare.groupBy("member", "other").agg(product.alias("shared")).groupBy("member").agg(F.max("shared").alias("reached"))
-    rest = F.sqrt(F.sum(F.col("unit") * F.col("unit")).over(Window.partitionBy("member").orderBy(F.desc("members"), "word")))
-    probes = vectors.withColumn("rest", rest).join(reached, "member", "left").where(F.col("rest") + 2 * TIE >= F.coalesce("reached", F.lit(0.0)))
-    pairs = probes.select("member", "word").join(others, "word").where("member != other").select("member", "other").distinct()
-
-    compared = pairs.join(vectors, "member").join(others, ["other", "word"]).groupBy("member", "other").agg(product.alias("similarity"))
-    best = F.max("similarity").over(Window.partitionBy("member"))
-    nearest = (compared.withColumn("best", best).where(F.col("similarity") >= F.col("best") - TIE)
-               .groupBy("member").agg(F.min(F.struct("other", "similarity")).alias("nearest")))
+    # No other file has the words that only one holds.
+    shared = weights.where("members > 1")
+    words = shared.select("word").distinct().withColumn("cell", F.monotonically_increasing_id()).checkpoint()
+    entries = shared.join(norms, "member").join(words, "word").select(F.col("member").alias("name"), "cell", (F.col("weight") / F.col("norm")).alias("unit")).checkpoint()
+    nearest = nearest_vectors(entries, TIE).withColumnRenamed("name", "member")
     return norms.select("member").join(nearest, "member", "left").select(
-        "member", F.col("nearest.other").alias("nearest"), F.least(F.coalesce("nearest.similarity", F.lit(0.0)), F.lit(1.0)).alias("similarity"))
+        "member", F.col("other").alias("nearest"), F.least(F.coalesce("similarity", F.lit(0.0)), F.lit(1.0)).alias("similarity"))
 
 
 def _words(text: Column) -> Column:
