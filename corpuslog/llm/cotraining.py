@@ -185,18 +185,19 @@ def co_train(text: np.ndarray, page: np.ndarray, label: np.ndarray, unlabelled:
 
 
 def learn_quality(docs: DataFrame, page_cols: tuple[str, ...], label_col: str, labelled: int = 8000,
-                  id_col: str = "doc_id", text_col: str = "text") -> TwoViewModel:
+                  id_col: str = "doc_id", text_col: str = "text", labels: DataFrame | None = None) -> TwoViewModel:
     """A model from at most ``labelled`` documents with a label, those with the least hashes of their ids, and all without one.
 
-    The features of documents without a label are stored once, in about 300
-    bytes each, and every turn reads them again. Columns that are not named
-    are ignored. See :func:`co_train` for tables without labels.
+    Labels are a column of ``docs`` or, if given, of the table ``labels``,
+    which has the same ids. That table meets the documents' features, about 300
+    bytes each, and never their texts. The features are stored once, and every
+    turn reads them again. Columns that are not named are ignored. See
+    :func:`co_train` for tables without labels.
     """
     spark = docs.sparkSession
-    docs = docs.select(F.col(id_col).cast("long").alias("id"), F.col(label_col).cast("int").alias("label"), F.col(text_col).alias("text"),
-                       *(F.col(c).alias(f"page_{k}") for k, c in enumerate(page_cols)))
-    ids = docs.where("id IS NOT NULL AND label IS NOT NULL").select("id").distinct().orderBy(F.xxhash64("id"), "id").limit(labelled)
-    sample = docs.where("label IS NOT NULL").join(F.broadcast(ids), "id", "left_semi")
+    label = F.col(label_col).cast("int").alias("label")
+    docs = docs.select(F.col(id_col).cast("long").alias("id"), label if labels is None else F.lit(None).cast("int").alias("label"),
+                       F.col(text_col).alias("text"), *(F.col(c).alias(f"page_{k}") for k, c in enumerate(page_cols)))
 
     def features(batches):
         for b in batches:
@@ -206,10 +207,16 @@ def learn_quality(docs: DataFrame, page_cols: tuple[str, ...], label_col: str, l
                                              ["id", "label", "text", "page"])
 
     schema = "id long, label int, text binary, page binary"
-    found = sample.mapInArrow(features, schema).toArrow().sort_by([("id", "ascending"), ("label", "ascending")])
+    packed = docs.mapInArrow(features, schema)
+    if labels is not None:
+        packed = packed.drop("label").join(labels.select(F.col(id_col).cast("long").alias("id"), label), "id", "left")
     store = scratch_path(spark, "page-features")
-    docs.where("label IS NULL").mapInArrow(features, schema).select("text", "page").write.parquet(store)
-    return co_train(*_unpacked(found), found["label"].to_numpy(), spark.read.schema("text binary, page binary").parquet(store))
+    packed.write.parquet(store)
+    packed = spark.read.schema(schema).parquet(store)
+    marked = packed.where("label IS NOT NULL")
+    ids = marked.where("id IS NOT NULL").select("id").distinct().orderBy(F.xxhash64("id"), "id").limit(labelled)
+    found = marked.join(F.broadcast(ids), "id", "left_semi").toArrow().sort_by([("id", "ascending"), ("label", "ascending")])
+    return co_train(*_unpacked(found), found["label"].to_numpy(), packed.where("label IS NULL").select("text", "page"))
 
 
 def score_documents(docs: DataFrame, model: TwoViewModel, page_cols: tuple[str, ...], id_col: str = "doc_id", text_col: str = "text") -> DataFrame:

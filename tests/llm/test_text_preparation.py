@@ -327,6 +327,33 @@ def test_learned_quality_of_odd_tables(spark):
     assert set(language_id.learn_dictionaries(frame)) == {"en"}
 
 
+def test_labels_meet_features_and_not_texts(spark):
+    """A table of labels too large to broadcast costs less disk than the texts take, and teaches as a column does."""
+    rng = random.Random(3)
+    text = lambda i: " ".join(("word" if i % 2 else "$$") + str(rng.randrange(10**9)) for _ in range(1500))
+    rows = [(i, text(i), "s", i % 2 if i % 3 else None) for i in range(600)]
+    frame = spark.createDataFrame(rows, "doc_id long, text string, source string, label int")
+    folder = scratch_path(spark, "tables")
+    frame.drop("label").write.parquet(f"{folder}/documents")
+    docs, labels = spark.read.parquet(f"{folder}/documents"), frame.select("doc_id", "label").where("label IS NOT NULL")
+
+    def stored():
+        files = spark._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager().getAllFiles()
+        return sum(files.apply(i).length() for i in range(files.size()))
+
+    settings = ("spark.sql.autoBroadcastJoinThreshold", "spark.sql.adaptive.autoBroadcastJoinThreshold")
+    for name in settings:
+        spark.conf.set(name, "-1")
+    try:
+        before = stored()
+        model = cotraining.learn_quality(docs, ("source",), "label", labels=labels)
+        assert stored() - before < 2e6 < sum(len(r[1]) for r in rows) / 5
+    finally:
+        for name in settings:
+            spark.conf.unset(name)
+    assert np.allclose(model.text, cotraining.learn_quality(frame, ("source",), "label").text, atol=1e-6)
+
+
 def test_shortages_go_to_siblings_first():
     tokens = {("a", "x"): 10, ("a", "y"): 100, ("b", "z"): 1000}
     assert mixture.leaf_budgets(100, tokens, {}, 1) == {("a", "x"): 10, ("a", "y"): 40, ("b", "z"): 50}
