@@ -104,7 +104,8 @@ def nearest_vectors(entries: DataFrame, tie: float) -> DataFrame:
     All vectors are compared, as no bound on the products helps where texts
     are hardly alike. They are stored in blocks of bounded size, and every pair
     of blocks is read and compared by itself. What leaves a task is a row or
-    two for each of its vectors, so neither memory nor disk grow with the pairs.
+    two for each of its vectors: memory is bounded, and disk takes a row for each
+    vector and block, not for each pair of vectors.
     """
     spark = entries.sparkSession
     size = entries.agg(F.count("*").alias("entries"), F.count_distinct("name").alias("vectors")).first()
