@@ -149,7 +149,7 @@ def _send_windows(window: int, size: int, width: int, ranges: int, table: pa.Tab
     return pa.concat_tables([memo, _rows(chunk, cuts, found.keys, lambda a, b: found.least[a:b].tobytes())])
 
 
-def _remove(window: int, ranges: int, table: pa.Table, replies: pa.Table) -> pa.Table:
+def _remove(window: int, ranges: int, table: pa.Table, replies: pa.Table, layout: bool = False) -> pa.Table:
     table = _chunk(table)
     data, offsets = textscan.column_bytes(table["text"])
     words, rows = textscan.word_hashes(data, offsets)
@@ -159,13 +159,14 @@ def _remove(window: int, ranges: int, table: pa.Table, replies: pa.Table) -> pa.
     told = exchange.answers(replies.filter(replies["answer"].is_valid()), exchange.bounds(found.keys, ranges, 64))
     removed = textscan.cover(found.repeats(told), window, len(words))
     count = lambda marks: np.bincount(rows, weights=marks, minlength=len(table)).astype(np.int64)
-    return pa.table({
-        "doc_id": table["id"], "n_words": count(None), "n_removed": count(removed),
-        "text": textscan.keep_words(data, offsets, textscan.SPACE_SEPARATED, ~removed).cast(pa.string()),
-    })
+    write = textscan.cut_words if layout else textscan.keep_words
+    out = {"doc_id": table["id"], "n_words": count(None), "n_removed": count(removed),
+           "text": write(data, offsets, textscan.SPACE_SEPARATED, ~removed).cast(pa.string())}
+    return pa.table(out | ({"carried": table["carried"]} if "carried" in table.column_names else {}))
 
 
-def remove_repeated_passages(docs: DataFrame, window: int = 13, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+def remove_repeated_passages(docs: DataFrame, window: int = 13, id_col: str = "doc_id", text_col: str = "text",
+                             layout: bool = False, carry: tuple[str, ...] = ()) -> DataFrame:
     """Every document without the words of passages that a document with a smaller id holds.
 
     Words are runs of characters other than ASCII white space. Each word
@@ -179,12 +180,15 @@ def remove_repeated_passages(docs: DataFrame, window: int = 13, id_col: str = "d
     longest repeats.
 
     Returns doc_id, n_words, n_removed and text, the kept words with one space
-    between neighbours. A null or empty text has no words and gives an empty
-    text. Rows with one id count as one document and are not removed for each
-    other; a null id counts as larger than any other. Other columns of
-    ``docs`` are ignored.
+    between neighbours. With ``layout``, text keeps its white space, and only
+    what follows a removed word goes with it. A null or empty text has no words
+    and gives an empty text. Rows with one id count as one document and are not
+    removed for each other; a null id counts as larger than any other. The
+    columns named in ``carry`` are returned as a struct, ``carried``; others
+    are ignored.
     """
-    texts, total = exchange.deal(docs, id_col, text_col)
+    texts, total = exchange.deal(docs, id_col, text_col, carry)
+    carried = f", carried {texts.schema['carried'].dataType.simpleString()}" if carry else ""
     size, ranges = (window + 1) // 2, exchange.ranges(total)
     width = min(64, max(32, total.bit_length() + 12))
     by_chunk = texts.groupBy("chunk")
@@ -194,5 +198,5 @@ def remove_repeated_passages(docs: DataFrame, window: int = 13, id_col: str = "d
              .applyInArrow(lambda t, replies: _send_windows(window, size, width, ranges, t, replies), SENT)
              .groupBy("range").applyInArrow(lambda t: _answer(t, _judge_windows), ANSWERED))
     return by_chunk.cogroup(later.groupBy("chunk")).applyInArrow(
-        lambda t, replies: _remove(window, ranges, t, replies),
-        "doc_id long, n_words long, n_removed long, text string")
+        lambda t, replies: _remove(window, ranges, t, replies, layout),
+        f"doc_id long, n_words long, n_removed long, text string{carried}")

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from corpuslog.llm import exchange, textscan
 from corpuslog.llm.components import connected_components
+from corpuslog.session import release_shuffles
 
 BITMAP_BITS = 512
 #: Least hashes that make up one key, and the chance allowed for two linked documents to share no key.
@@ -266,6 +267,7 @@ def keep_first(docs: DataFrame, words: int = 5, percent: int = 80, id_col: str =
     Texts without words are only grouped with such repeats.
     """
     first = _grouped(docs, words, percent, id_col, text_col).where("size = 0 OR member = first").select("member").distinct()
+    release_shuffles(docs.sparkSession)
     # Repeats go before the join, so that a row with many of them doesn't fill one task.
     single = docs.select(F.struct("*").alias("doc"), _member(id_col, text_col).alias("member")).dropDuplicates(["member"])
     return single.join(first, "member", "left_semi").select("doc.*")

@@ -63,6 +63,23 @@ def test_repeated_passages_equal_a_plain_search(docs, texts):
     assert sum(x[1] for x in want.values()) > 1000
 
 
+def test_repeated_passages_with_their_layout_kept(docs, texts, monkeypatch):
+    size, seen = 13, {}
+    # Each word with the white space after it, and what stands before the first word.
+    split = {i: re.findall(WORD.pattern + r"[\x20\x09-\x0D]*", t or "") for i, t in texts.items()}
+    want = {}
+    for i in sorted(split):
+        w = [x.rstrip(" \t\n") for x in split[i]]
+        windows = [tuple(w[a:a + size]) for a in range(len(w) - size + 1)]
+        gone = {a + k for a, x in enumerate(windows) if seen.setdefault(x, i) < i for k in range(size)}
+        text = texts[i] or ""
+        want[i] = text[:len(text) - len("".join(split[i]))] + "".join(x for k, x in enumerate(split[i]) if k not in gone)
+    found = passages.remove_repeated_passages(docs, size, layout=True, carry=("source", "n_words")).collect()
+    assert {r.doc_id: r.text for r in found} == want
+    assert all(r.carried.source == f"src{r.doc_id % 3}" and r.carried.n_words == "clash" for r in found)
+    assert any("\n" in x for x in want.values()) and sum(want[i] != (t or "") for i, t in texts.items()) > 20
+
+
 def test_repeated_passages_for_any_order_of_a_chunk():
     texts = make_texts()
     rows = pa.table({"chunk": pa.array([0] * len(texts), pa.int32()), "id": pa.array([None, *range(1, len(texts))], pa.int64()), "text": texts})
@@ -445,3 +462,23 @@ def test_pipeline_keeps_one_of_repeated_rows_and_of_copies_without_id(spark):
         found = stages[name](spark, found, "")
     want = [(1, texts[0]), (2, texts[1]), (None, texts[2]), (None, texts[3]), (5, texts[4]), (5, texts[5])]
     assert sorted(((r.doc_id, r.text) for r in found.collect()), key=str) == sorted(want, key=str)
+
+
+@pytest.mark.parametrize("letters, fewer", [(2, 50), (9, 39)])
+def test_pipeline_keeps_one_copy_of_a_passage_of_over_50_words(spark, letters, fewer):
+    import corpus_pipeline
+
+    # Invented words; 51 short ones take fewer than 400 bytes, 51 long ones more.
+    rng = random.Random(letters)
+    passage, *own = (" ".join("".join(rng.choices(string.ascii_lowercase, k=letters)) for _ in range(n)) for n in (51, 80, 80, 80, 80, 80))
+    holders = [f"{a}\n{passage}\n{a[::-1]}\n" for a in own[:4]]
+    # What is no longer than 50 words and 400 bytes may stand elsewhere.
+    clean = f" {own[4]}\n\n{' '.join(passage.split()[:fewer])}\t"
+    # One document without an id, and two texts under one.
+    docs = spark.createDataFrame([(i, t, len(t)) for i, t in zip((7, 7, None, 3, 4), [*holders, clean])], "doc_id long, text string, n_chars long")
+    rows = dict(corpus_pipeline.STAGES)["repeated text"](spark, docs, "").collect()
+    assert all(r.n_chars == len(r.text) for r in rows)
+    found = {r.text for r in rows}
+    kept = [t for t in holders if t in found]
+    assert len(kept) == 1
+    assert found == {clean, *kept, *(t.replace(passage + "\n", "") for t in holders if t not in kept)}
