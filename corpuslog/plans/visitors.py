client_visits: shuffle requests once instead of twice

Symptom: client_visits wrote and read 356 MB of shuffle for 80 MB of log lines.
Evidence: The plan had three shuffles that each carried request texts: to drop repeated lines (98 MB), to sum up half-hours (130 MB) and to order a client's half-hours (128 MB).
Fix: Requests are dealt out by client and half-hour first. Copies of a line agree in both, so repeats are dropped and half-hours summed up without another shuffle. The last shuffle leaves out file names and offsets.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 891 -> 810 s, shuffle 3.62 -> 2.06 GB, spill 0.00 -> 0.00 GB, read 0.84 -> 0.84 GB, longest task 38 -> 39 s, peak JVM execution memory of a task 503 -> 604 MB; at 6 GB of input CPU 4144 -> 3531 s, shuffle 22.03 -> 12.51 GB, spill 0.00 -> 0.00 GB, read 4.99 -> 4.99 GB, longest task 51 -> 47 s, peak JVM execution memory of a task 403 -> 604 MB; with hot keys, at 1 GB of input CPU 906 -> 770 s, shuffle 3.62 -> 2.06 GB, spill 0.00 -> 0.00 GB, read 0.84 -> 0.84 GB, longest task 45 -> 36 s, peak JVM execution memory of a task 503 -> 604 MB.

@@ -15,19 +15,32 @@ from corpuslog.sources.tables import access_lines
 VISIT_GAP_SECONDS = 30 * 60
 
 
+def _by_half_hour(log: DataFrame, *cols: Column | str) -> DataFrame:
+    """Requests with a real time, each once, with the half-hour of the clock they fall in: the line key, ``ip, at, slot`` and ``cols``.
+
+    Copies of a line agree in client and time. So one shuffle by client and
+    half-hour is enough to drop repeats and to group by the two afterwards."""
+    timed = log.select(*LINE_KEY, "ip", request_epoch_seconds("request_time").alias("at"), *cols).where("at IS NOT NULL")
+    slots = timed.withColumn("slot", F.floor(F.col("at") / VISIT_GAP_SECONDS)).repartition("ip", "slot")
+    return distinct_lines(slots, *[c for c in slots.columns if c not in LINE_KEY])
+
+
 def client_visits(spark: SparkSession, data_dir: str) -> DataFrame:
     """Visits of each client: its requests up to a pause of over 30 minutes.
 
     Requests within one half-hour of the clock never lie further apart than
-    that, so they are first combined per client and half-hour, in part before
-    the shuffle. Only these sums, at most 48 a day, are put in order per
-    client, however many requests it makes.
+    that, so they are first combined per client and half-hour. Only these
+    sums, at most 48 a day, are put in order per client, however many requests
+    it makes.
     """
     log = matching_log(access_lines(spark, data_dir))
-    timed = distinct_lines(log, "ip", request_epoch_seconds("request_time").alias("at"), "bytes", "request").where("at IS NOT NULL")
+    requests = _by_half_hour(log, "bytes", "request")
     line = F.struct("at", *LINE_KEY, "request")
-    spans = timed.groupBy("ip", F.floor(F.col("at") / VISIT_GAP_SECONDS).alias("slot")).agg(
+    spans = requests.groupBy("ip", "slot").agg(
         F.min(line).alias("first"), F.max(line).alias("last"), F.count("*").alias("requests"), F.sum("bytes").alias("bytes"))
+    # Half-hours don't overlap, so from here on the time alone puts them in order.
+    first, last = (F.struct(f"{x}.at", f"{x}.request").alias(x) for x in ("first", "last"))
+    spans = spans.select("ip", "slot", first, last, "requests", "bytes")
     by_time = Window.partitionBy("ip").orderBy("slot")
     pause = F.col("first.at") - F.lag("last.at").over(by_time)
     visits = spans.withColumn("starts", F.when(pause <= VISIT_GAP_SECONDS, 0).otherwise(1)).withColumn("visit", F.sum("starts").over(by_time))

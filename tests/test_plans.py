@@ -4,7 +4,7 @@ import os
 
 import pytest
 
-from corpuslog.plans import archives, outputs, text, weblog
+from corpuslog.plans import archives, outputs, text, visitors, weblog
 
 
 @pytest.fixture(scope="module")
@@ -72,3 +72,7 @@ def test_top_k_is_not_a_full_sort(spark, sf):
 
 def test_per_group_top_k_is_cut_before_the_shuffle(spark, sf):
     assert "WindowGroupLimit" in _plan(text.top_words_by_corpus(spark, sf))
+
+
+def test_visits_shuffle_requests_once_and_half_hours_once(spark, sf):
+    assert _plan(visitors.client_visits(spark, sf)).count("Exchange hashpartitioning") == 2

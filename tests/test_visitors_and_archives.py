@@ -55,6 +55,17 @@ def test_only_more_than_half_an_hour_ends_a_visit(spark, workdir):
     assert found == [(2, 1, "GET /0 HTTP/1.1", "GET /1 HTTP/1.1"), (1, 2, "GET /2 HTTP/1.1", "GET /2 HTTP/1.1")]
 
 
+def test_visits_over_repeated_and_odd_lines(spark, workdir):
+    # Made-up requests: stored copies in other files of the table, one key with two texts, no key, an impossible time and no line.
+    line = '1.1.1.1 - - [{}/Jan/2013:10:{}:00 +0000] "GET /{} HTTP/1.1" 200 {} "-" "ua"'
+    rows = [("a", 0, line.format("05", "00", 0, 3)), ("a", 1, line.format("05", "10", 1, "-")), ("a", 1, line.format("05", "20", 2, 4)),
+            (None, None, line.format("05", "40", 3, 5)), ("a", 2, line.format("32", "00", 4, 6)), ("b", 0, None), ("b", 1, "")]
+    for part in (rows, rows[:4]):
+        spark.createDataFrame(part, "file_name string, byte_offset long, line string").write.mode("append").parquet(f"{workdir}/access_lines.parquet")
+    found = _visits(visitors.client_visits(spark, workdir))
+    assert [(x[0], *x[3:]) for x in found] == [("1.1.1.1", 4, 12, "GET /0 HTTP/1.1", "GET /3 HTTP/1.1")]
+
+
 def test_a_stored_index_is_searched_by_word(spark, sf, workdir):
     index = vocabulary.word_index(spark, sf)
     word = index.orderBy("occurrences", ascending=False).first().word
