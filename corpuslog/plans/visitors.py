frequent_page_sequences: keep requests where they are dealt out

Symptom: frequent_page_sequences wrote and read 339 MB of shuffle for 80 MB of log lines.
Evidence: Requests were shuffled to drop repeats (87 MB), summed up by half-hour in a second shuffle (47 MB) and shuffled whole again to join them with the half-hours of visits (96 MB), because a checkpoint forgets how rows are dealt out.
Fix: One shuffle by client and half-hour drops repeats. The requests are then kept on disk with that layout, so half-hours are summed up in place and only those of visits move for the join.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1125 -> 1182 s, shuffle 3.51 -> 2.10 GB, spill 0.00 -> 0.00 GB, read 0.84 -> 2.13 GB, longest task 52 -> 44 s, peak JVM execution memory of a task 304 -> 304 MB; at 6 GB of input CPU 4543 -> 4557 s, shuffle 21.84 -> 13.00 GB, spill 0.00 -> 0.00 GB, read 4.99 -> 12.60 GB, longest task 52 -> 54 s, peak JVM execution memory of a task 472 -> 472 MB; with hot keys, at 1 GB of input CPU 1093 -> 1080 s, shuffle 3.51 -> 2.10 GB, spill 0.00 -> 0.00 GB, read 0.84 -> 2.13 GB, longest task 41 -> 36 s, peak JVM execution memory of a task 304 -> 304 MB.

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from functools import reduce
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -52,9 +53,15 @@ def client_visits(spark: SparkSession, data_dir: str) -> DataFrame:
         F.col("first.request").alias("entry_request"), F.col("last.request").alias("exit_request"))
 
 
-def _timed_requests(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Requests with a real time, each once, with the half-hour of the clock they fall in."""
+def _timed_requests(spark: SparkSession, data_dir: str, together: bool = False) -> DataFrame:
+    """Requests with a real time, each once, with the half-hour of the clock they fall in.
+
+    ``together`` brings those of a client's half-hour to one task while repeats
+    are dropped. That saves a shuffle if they are grouped next, but takes more
+    memory where sorts and joins follow in the same task."""
     log = matching_log(access_lines(spark, data_dir))
+    if together:
+        return _by_half_hour(log, "status", request_path("request").alias("path"))
     timed = distinct_lines(log, "ip", request_epoch_seconds("request_time").alias("at"), "status", request_path("request").alias("path"))
     return timed.where("at IS NOT NULL").withColumn("slot", F.floor(F.col("at") / VISIT_GAP_SECONDS))
 
@@ -104,17 +111,21 @@ def _page_places(spark: SparkSession, data_dir: str) -> DataFrame:
     The place is counted within each half-hour and then shifted by the visit's
     earlier ones. A client is named by the first half-hour of its visits with
     several pages. Most visits ask for one page only; they are left out before
-    any request is put in order."""
-    requests = _timed_requests(spark, data_dir).select("ip", "slot", "at", *LINE_KEY, "path").checkpoint()
+    any request is put in order. The requests are kept on disk as they were
+    dealt out, so only the half-hours of visits move to them."""
+    requests = _timed_requests(spark, data_dir, together=True).select("ip", "slot", "at", *LINE_KEY, "path").persist(StorageLevel.DISK_ONLY)
     visit = Window.partitionBy("ip", "visit")
     before = F.sum("size").over(visit.orderBy("slot").rowsBetween(Window.unboundedPreceding, -1))
-    slots = (_visits_of_slots(requests, F.count("path").alias("size")).withColumn("pages", F.sum("size").over(visit)).where("pages > 1")
-             .withColumn("before", F.coalesce(before, F.lit(0))).withColumn("number", F.monotonically_increasing_id()).checkpoint())
-    slots = slots.select("ip", "slot", "before", F.min("number").over(visit).alias("visit"), F.min("number").over(Window.partitionBy("ip")).alias("client"))
     order = Window.partitionBy("ip", "slot").orderBy("at", *LINE_KEY)
-    return (requests.where("path IS NOT NULL").join(slots, ["ip", "slot"]).withColumn("place", F.row_number().over(order))
-            .select("visit", (F.col("before") + F.col("place")).alias("at"), "client", F.col("path").alias("page"))
-            .withColumn("id", F.monotonically_increasing_id()).checkpoint())
+    try:
+        slots = (_visits_of_slots(requests, F.count("path").alias("size")).withColumn("pages", F.sum("size").over(visit)).where("pages > 1")
+                 .withColumn("before", F.coalesce(before, F.lit(0))).withColumn("number", F.monotonically_increasing_id()).checkpoint())
+        slots = slots.select("ip", "slot", "before", F.min("number").over(visit).alias("visit"), F.min("number").over(Window.partitionBy("ip")).alias("client"))
+        return (requests.where("path IS NOT NULL").join(slots, ["ip", "slot"]).withColumn("place", F.row_number().over(order))
+                .select("visit", (F.col("before") + F.col("place")).alias("at"), "client", F.col("path").alias("page"))
+                .withColumn("id", F.monotonically_increasing_id()).checkpoint())
+    finally:
+        requests.unpersist()
 
 
 def frequent_page_sequences(spark: SparkSession, data_dir: str, min_visits: int = 2) -> DataFrame:

@@ -88,6 +88,27 @@ def test_visits_of_one_page_are_not_put_in_order(spark, workdir):
     assert [tuple(r) for r in found] == [(["/a", "/b", "/c"], 1, 1)]
 
 
+def test_requests_stay_where_their_half_hour_was_dealt(spark, sf, monkeypatch):
+    plans, frame = [], type(spark.range(1))
+    checkpoint = frame.checkpoint
+
+    def noted(self):
+        done = checkpoint(self)
+        plans.append(self._jdf.queryExecution().executedPlan().toString().split("\n+- == Initial Plan ==")[0])
+        return done
+
+    monkeypatch.setattr(frame, "checkpoint", noted)
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        visitors._page_places(spark, sf)
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+    # Half-hours are summed up in place; only those of visits are shuffled for the join, and no request again.
+    moved = [len(re.findall(r"Exchange hashpartitioning\(ip#\d+, slot#\d+L, \d+\), ENSURE_REQUIREMENTS", plan)) for plan in plans]
+    assert moved == [0, 1] and "SortMergeJoin" in plans[1]
+
+
 @pytest.mark.parametrize("percent", [1, 0.05, 30, 100])
 def test_heavy_ranges_equal_a_plain_walk(spark, sf, percent):
     addresses = []
